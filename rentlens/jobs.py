@@ -12,9 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentlens.operators import bronze, gold, silver, snapshot
+from rentlens.operators import bronze, fetchlog, gold, prices, quality, series, silver, sketches, snapshot
 from rentlens.sources.landing import Landing
 
+# Yearly household income, the denominator of rent affordability.
+HOUSEHOLD_INCOME_INDICATOR = 1702
+
 
 # ---------------------------------------------------------------- snapshot
 
@@ -131,3 +134,250 @@ def gold_inflation_adjusted_rent(spark: SparkSession, root: str) -> DataFrame:
     return gold.inflation_adjusted_rent(
         silver_annual_rent_unordered(spark, root), silver_consumer_index_unordered(spark, root)
     )
+
+
+# ---------------------------------------------------------------- panel history
+
+def panel_as_of(spark: SparkSession, root: str, as_of: str = "2023-07-01 00:00:00+00:00") -> DataFrame:
+    """The newest value of each cell among fetches made by ``as_of`` (UTC)."""
+    return snapshot.panel_as_of(Landing(spark, root).indicator_rows, as_of)
+
+
+def cell_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Every change of a cell's value between successive fetches."""
+    return snapshot.cell_revisions(Landing(spark, root).indicator_rows)
+
+
+def exact_duplicate_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Rows repeated verbatim inside one fetch, with copy counts."""
+    return snapshot.exact_duplicate_rows(Landing(spark, root).indicator_rows)
+
+
+def late_published_cells(spark: SparkSession, root: str) -> DataFrame:
+    """Cells first published after an earlier fetch had already passed their period end."""
+    return snapshot.late_published_cells(Landing(spark, root).indicator_rows)
+
+
+# ---------------------------------------------------------------- data quality
+
+def cell_parse_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Cells per indicator failing the silver parsing rules."""
+    land = Landing(spark, root)
+    return quality.parse_audit(land.indicator_rows, land.indicators)
+
+
+def annual_quarter_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Published annual counts that differ from the sum of their quarters."""
+    return quality.annual_quarter_conflicts(current_snapshot(spark, root), Landing(spark, root).indicators)
+
+
+def quarter_completeness(spark: SparkSession, root: str) -> DataFrame:
+    """Quarters present per quarterly series and year."""
+    return quality.quarter_completeness(current_snapshot(spark, root), Landing(spark, root).indicators)
+
+
+def indicator_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Geographies, rows, years and annual share per indicator."""
+    return quality.indicator_coverage(current_snapshot(spark, root), Landing(spark, root).indicators)
+
+
+def series_year_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Years missing inside each current series."""
+    return series.year_gaps(annual_series_all_indicators(spark, root), ["indicator_id", "area", "sub_area"])
+
+
+def value_anomaly_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Annual figures far from their series' median by the robust z-score."""
+    return series.robust_outliers(annual_series_all_indicators(spark, root), ["indicator_id", "area", "sub_area"])
+
+
+# ---------------------------------------------------------------- sketches and samples
+
+def approx_distinct_cells(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct cells ever published per indicator."""
+    return sketches.approx_distinct_cells(Landing(spark, root).indicator_rows)
+
+
+def heavy_geographies(spark: SparkSession, root: str) -> DataFrame:
+    """Geographies holding at least 1% of the landed panel."""
+    return sketches.heavy_geographies(Landing(spark, root).indicator_rows)
+
+
+def stratified_cell_sample(spark: SparkSession, root: str) -> DataFrame:
+    """A reproducible 1% sample of the current cells, drawn per indicator."""
+    cells = snapshot.newest_cells(Landing(spark, root).indicator_rows)
+    return sketches.stratified_sample(cells, fraction=0.01, seed=7)
+
+
+def approx_rent_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th percentile of municipal rents per year."""
+    rents = silver.indicator_values(annual_series_all_indicators(spark, root), bronze.RENT_INDICATOR)
+    municipal = rents.where(F.col("area") == "105")
+    return sketches.approx_quantiles(municipal, ["year"], "value", {"p50": 0.5, "p90": 0.9})
+
+
+# ---------------------------------------------------------------- rent and building analytics
+
+def _indicator(spark: SparkSession, root: str, indicator_id: int) -> DataFrame:
+    return silver.indicator_values(annual_series_all_indicators(spark, root), indicator_id)
+
+
+def rent_growth_yoy(spark: SparkSession, root: str) -> DataFrame:
+    """Year-over-year rent change per geography."""
+    return series.growth_yoy(series.yearly_mean_rent(silver_annual_rent_unordered(spark, root)))
+
+
+def missing_year_interpolation(spark: SparkSession, root: str) -> DataFrame:
+    """Annual rent with inner gaps filled by linear interpolation."""
+    return series.interpolate_missing_years(_indicator(spark, root, bronze.RENT_INDICATOR))
+
+
+def exponential_rent_smoothing(spark: SparkSession, root: str) -> DataFrame:
+    """Exponentially smoothed annual rent (alpha 0.5)."""
+    return series.exponential_smoothing(_indicator(spark, root, bronze.RENT_INDICATOR), alpha=0.5)
+
+
+def rolling_homes_finished(spark: SparkSession, root: str) -> DataFrame:
+    """Three-year trailing mean of homes finished."""
+    return series.trailing_mean(_indicator(spark, root, bronze.HOMES_FINISHED_INDICATOR), years=3)
+
+
+def rent_trend_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Linear trend over the latest ten rent years and next year's forecast."""
+    return series.linear_trend_forecast(_indicator(spark, root, bronze.RENT_INDICATOR))
+
+
+def construction_completion_ratio(spark: SparkSession, root: str) -> DataFrame:
+    """Homes finished per home started, per geography and year."""
+    return series.ratio_of(
+        _indicator(spark, root, bronze.HOMES_FINISHED_INDICATOR),
+        _indicator(spark, root, bronze.HOMES_STARTED_INDICATOR),
+        "finished", "started", "ratio",
+    ).select("area", "sub_area", "year", "started", "finished", "ratio")
+
+
+def rent_affordability(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly rent as a percentage of household income."""
+    return series.ratio_of(
+        _indicator(spark, root, bronze.RENT_INDICATOR),
+        _indicator(spark, root, HOUSEHOLD_INCOME_INDICATOR),
+        "rent", "income", "burden_pct", scale=1200.0,
+    ).select("area", "sub_area", "year", "rent", "income", "burden_pct")
+
+
+def top_rent_municipalities(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most expensive municipalities of each year, ties kept."""
+    rents = _indicator(spark, root, bronze.RENT_INDICATOR).where(F.col("area") == "105")
+    return series.top_k_per_year(rents, k=10).select("year", "sub_area", F.col("value").alias("amount"), "rank")
+
+
+def lagged_supply_rent_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Correlation of homes finished k years earlier with rent, k = 0..3."""
+    return series.lagged_correlation(
+        _indicator(spark, root, bronze.HOMES_FINISHED_INDICATOR),
+        _indicator(spark, root, bronze.RENT_INDICATOR),
+        lags=[0, 1, 2, 3],
+        first_year=gold.FIRST_YEAR,
+    )
+
+
+# ---------------------------------------------------------------- prices
+
+def _merged_months(spark: SparkSession, root: str) -> DataFrame:
+    return prices.merged_months(Landing(spark, root).price_records)
+
+
+def price_annual_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly mean and December value of every price series."""
+    return prices.annual_summary(_merged_months(spark, root))
+
+
+def price_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Every change of a monthly price value between successive fetches."""
+    return prices.revisions(Landing(spark, root).price_records)
+
+
+def price_window_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Month window of each price fetch: bounds, count, gaps, repeats."""
+    return prices.window_coverage(Landing(spark, root).price_records)
+
+
+def cumulative_price_index(spark: SparkSession, root: str) -> DataFrame:
+    """Compounded price level from December rates, 2005 = 100, per series."""
+    return prices.cumulative_index(prices.december_rates(_merged_months(spark, root)), base_year=gold.FIRST_YEAR)
+
+
+def rent_component_gap(spark: SparkSession, root: str) -> DataFrame:
+    """National rent component minus headline inflation, each December."""
+    dec = prices.annual_summary(_merged_months(spark, root)).select("series", "year", "december")
+    rent = dec.where(F.col("series") == bronze.NATIONAL_RENT_SERIES).select("year", F.col("december").alias("rent_rate"))
+    head = dec.where(F.col("series") == bronze.NATIONAL_HEADLINE_SERIES).select(
+        "year", F.col("december").alias("headline_rate")
+    )
+    both = rent.join(head, "year").where(F.col("rent_rate").isNotNull() & F.col("headline_rate").isNotNull())
+    return both.select("year", "rent_rate", "headline_rate", (F.col("rent_rate") - F.col("headline_rate")).alias("gap"))
+
+
+def real_rent(spark: SparkSession, root: str) -> DataFrame:
+    """Annual rent in constant 2005 money, deflated by the national headline index."""
+    index = cumulative_price_index(spark, root).where(F.col("series") == bronze.NATIONAL_HEADLINE_SERIES)
+    rent = series.yearly_mean_rent(silver_annual_rent_unordered(spark, root))
+    joined = rent.join(F.broadcast(index.select("year", "index")), "year")
+    return joined.select(
+        "area", "sub_area", "year", "amount", "index", (F.col("amount") * 100 / F.col("index")).alias("real_amount")
+    )
+
+
+def rent_vs_inflation_gap(spark: SparkSession, root: str) -> DataFrame:
+    """How often and by how much rent growth beat December inflation since 2005."""
+    growth = rent_growth_yoy(spark, root)
+    rates = gold.year_end_inflation(silver_consumer_index_unordered(spark, root)).select("year", "value")
+    joined = growth.join(F.broadcast(rates), "year").where(
+        F.col("growth_pct").isNotNull() & F.col("value").isNotNull()
+    )
+    return joined.groupBy("area", "sub_area").agg(
+        F.count(F.lit(1)).alias("years"),
+        F.count(F.when(F.col("growth_pct") > F.col("value"), F.lit(1))).alias("years_above"),
+        F.avg(F.col("growth_pct") - F.col("value")).alias("mean_gap"),
+    )
+
+
+# ---------------------------------------------------------------- fetch log
+
+def _requests(spark: SparkSession, root: str) -> DataFrame:
+    return fetchlog.distinct_requests(Landing(spark, root).fetches)
+
+
+def fetch_health_report(spark: SparkSession, root: str) -> DataFrame:
+    """Daily request outcomes, retries and latency per source."""
+    return fetchlog.health_report(_requests(spark, root))
+
+
+def approx_fetch_latency_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and p99 answer latency per source and month."""
+    return fetchlog.latency_quantiles(_requests(spark, root))
+
+
+def unanswered_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Failed requests never followed by a success for the same target."""
+    return fetchlog.unanswered(_requests(spark, root))
+
+
+def stale_series(spark: SparkSession, root: str) -> DataFrame:
+    """Indicator extracts whose newest landed fetch is over 180 days old."""
+    land = Landing(spark, root)
+    used = land.indicator_rows.select("fetch_id").unionByName(land.landed_docs.select("fetch_id"))
+    return fetchlog.stale_extracts(_requests(spark, root), used, limit_days=180)
+
+
+def orphan_fetch_references(spark: SparkSession, root: str) -> DataFrame:
+    """Fetch ids used by landed data that the fetch log does not know."""
+    land = Landing(spark, root)
+    return fetchlog.orphan_references(
+        land.fetches,
+        {
+            "indicator_rows": land.indicator_rows,
+            "price_records": land.price_records,
+            "landed_docs": land.landed_docs,
+        },
+    )

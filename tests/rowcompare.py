@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 
 import duckdb
@@ -26,6 +27,10 @@ def _norm(v):
         if math.isnan(v):
             return None
         return round(v, 6)
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        v = pd.Timestamp(v)
+    if isinstance(v, datetime.datetime) and not isinstance(v, pd.Timestamp):
+        v = pd.Timestamp(v)
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is None:
             v = v.tz_localize("UTC")
