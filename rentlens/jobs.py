@@ -12,8 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentlens.operators import bronze, fetchlog, gold, prices, quality, series, silver, sketches, snapshot
+from rentlens.operators import bronze, codes, fetchlog, gold, prices, quality, series, silver, sketches, snapshot
+from rentlens.plans.ingest import ingest_documents
+from rentlens.sources import documents
 from rentlens.sources.landing import Landing
+from rentlens.sources.storage import fresh_root
 
 # Yearly household income, the denominator of rent affordability.
 HOUSEHOLD_INCOME_INDICATOR = 1702
@@ -381,3 +384,62 @@ def orphan_fetch_references(spark: SparkSession, root: str) -> DataFrame:
             "landed_docs": land.landed_docs,
         },
     )
+
+
+# ---------------------------------------------------------------- landed documents
+
+def _classified(spark: SparkSession, root: str) -> DataFrame:
+    return documents.classify(documents.parse(Landing(spark, root).landed_docs))
+
+
+def document_validation_report(spark: SparkSession, root: str) -> DataFrame:
+    """Status, copies and row counts of every landed document."""
+    return documents.validation_report(_classified(spark, root))
+
+
+def bronze_ingest_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Flatten landed indicator documents into the stored bronze panel; quarantine the rest."""
+    result = ingest_documents(Landing(spark, root).landed_docs, fresh_root(spark, "ingest"))
+    return result.panel(spark).select("fetch_id", "indicator_id", *documents.PANEL_CELLS)
+
+
+def malformed_document_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Positional rows of indicator documents without exactly five cells."""
+    result = ingest_documents(Landing(spark, root).landed_docs, fresh_root(spark, "ingest"))
+    return result.quarantine_rows(spark)
+
+
+def bronze_price_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Price documents flattened into series, year, month and value records."""
+    result = ingest_documents(Landing(spark, root).landed_docs, fresh_root(spark, "ingest"))
+    return result.price_documents(spark).select("fetch_id", "series", "year", "month", "value")
+
+
+def _code_entries(spark: SparkSession, root: str) -> DataFrame:
+    return documents.code_list_entries(_classified(spark, root))
+
+
+def bronze_neighborhoods(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct (code, name) pairs of the neighbourhood level of all code lists."""
+    return codes.level_codes(_code_entries(spark, root), documents.NEIGHBOURHOOD_LEVEL)
+
+
+def code_list_all_levels(spark: SparkSession, root: str) -> DataFrame:
+    """One canonical name per level and code across all landed code lists."""
+    return codes.canonical_names(_code_entries(spark, root))
+
+
+def labelled_rent_panel(spark: SparkSession, root: str) -> DataFrame:
+    """Annual rent rows with the geography's canonical name."""
+    rent = silver_annual_rent_unordered(spark, root)
+    named = codes.attach_names(rent, code_list_all_levels(spark, root), level_col="area")
+    return named.select("area", "sub_area", "name", "year", "amount")
+
+
+def neighbourhood_rent_panel(spark: SparkSession, root: str) -> DataFrame:
+    """Annual rent of every neighbourhood with its canonical name."""
+    rent = annual_series_all_indicators(spark, root).where(
+        (F.col("indicator_id") == bronze.RENT_INDICATOR) & (F.col("area") == documents.NEIGHBOURHOOD_LEVEL)
+    )
+    named = codes.attach_names(rent, code_list_all_levels(spark, root), level_col=None, level=documents.NEIGHBOURHOOD_LEVEL)
+    return named.select("sub_area", "name", "year", F.col("value").alias("amount"), "source")
