@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlens.operators import bronze, codes, fetchlog, gold, prices, quality, series, silver, sketches, snapshot
+from rentlens.plans import layers
 from rentlens.plans.ingest import ingest_documents
 from rentlens.sources import documents
 from rentlens.sources.landing import Landing
-from rentlens.sources.storage import fresh_root
+from rentlens.sources.storage import fresh_root, read_dataset
 
 # Yearly household income, the denominator of rent affordability.
 HOUSEHOLD_INCOME_INDICATOR = 1702
@@ -443,3 +444,30 @@ def neighbourhood_rent_panel(spark: SparkSession, root: str) -> DataFrame:
     )
     named = codes.attach_names(rent, code_list_all_levels(spark, root), level_col=None, level=documents.NEIGHBOURHOOD_LEVEL)
     return named.select("sub_area", "name", "year", F.col("value").alias("amount"), "source")
+
+
+# ---------------------------------------------------------------- layered builds
+
+def silver_build(spark: SparkSession, root: str) -> DataFrame:
+    """Write the four silver datasets from the landed panel and price records; return their rows."""
+    land = Landing(spark, root)
+    store = fresh_root(spark, "silver-build")
+    layers.build_silver(spark, store, land.indicator_rows, land.price_records)
+    return layers.silver_rows(spark, store)
+
+
+def gold_build(spark: SparkSession, root: str) -> DataFrame:
+    """Build silver, then store the gold answer tables; return the per-geography answers."""
+    land = Landing(spark, root)
+    store = fresh_root(spark, "gold-build")
+    layers.build_silver(spark, store, land.indicator_rows, land.price_records)
+    layers.build_gold(spark, store)
+    return read_dataset(spark, store, "gold", "answers")
+
+
+def end_to_end_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Run bronze (landed rows plus documents), silver and gold; return the adjusted rent table."""
+    store = layers.refresh(spark, root, fresh_root(spark, "refresh"))
+    return read_dataset(spark, store, "gold", "inflation_adjusted_rent").select(
+        "area", "sub_area", "year", "amount", "adjusted_price"
+    )
