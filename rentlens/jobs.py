@@ -14,10 +14,14 @@ from pyspark.sql import functions as F
 
 from rentlens.operators import bronze, codes, fetchlog, gold, prices, quality, series, silver, sketches, snapshot
 from rentlens.plans import layers
+from rentlens.plans.merge import NewestTable, newest_price_months
 from rentlens.plans.ingest import ingest_documents
 from rentlens.sources import documents
 from rentlens.sources.landing import Landing
 from rentlens.sources.storage import fresh_root, read_dataset
+from rentlens.streaming.cells import CELL_TABLE_COLUMNS, maintain_latest_cells
+from rentlens.streaming.documents import ingest_document_stream
+from rentlens.streaming.monitor import monitor_fetch_stream
 
 # Yearly household income, the denominator of rent affordability.
 HOUSEHOLD_INCOME_INDICATOR = 1702
@@ -471,3 +475,73 @@ def end_to_end_refresh(spark: SparkSession, root: str) -> DataFrame:
     return read_dataset(spark, store, "gold", "inflation_adjusted_rent").select(
         "area", "sub_area", "year", "amount", "adjusted_price"
     )
+
+
+# ---------------------------------------------------------------- incremental merges
+
+def incremental_panel_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Upsert the landed panel, then newly landed documents, into the stored newest-cell panel.
+
+    The documents are merged twice; the second merge finds every fetch in the
+    ledger and changes nothing.
+    """
+    land = Landing(spark, root)
+    table = NewestTable(spark, f"{fresh_root(spark, 'panel-merge')}/state/panel", snapshot.CELL, snapshot.newest_cells)
+    docs = layers.document_panel_rows(land.landed_docs).select(*CELL_TABLE_COLUMNS)
+    table.upsert(land.indicator_rows.select(*CELL_TABLE_COLUMNS))
+    table.upsert(docs)
+    table.upsert(docs)
+    return table.read().select(*CELL_TABLE_COLUMNS)
+
+
+PRICE_MONTH_COLUMNS = ["series", "year", "month", "value", "type", "fetch_id", "fetched_at"]
+
+
+def incremental_price_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Upsert landed price records, then price documents, into the stored monthly table."""
+    land = Landing(spark, root)
+    table = NewestTable(
+        spark, f"{fresh_root(spark, 'price-merge')}/state/price_months", ["series", "year", "month"], newest_price_months
+    )
+    records = land.price_records.select(
+        "series",
+        F.col("anyo").alias("year"),
+        F.col("fk_periodo").alias("month"),
+        F.col("valor").alias("value"),
+        F.col("fk_tipodato").alias("type"),
+        "fetch_id",
+        "fetched_at",
+    )
+    docs = layers.document_price_rows(land.landed_docs).select(
+        "series",
+        F.col("anyo").alias("year"),
+        F.col("fk_periodo").alias("month"),
+        F.col("valor").alias("value"),
+        F.col("fk_tipodato").alias("type"),
+        "fetch_id",
+        "fetched_at",
+    )
+    table.upsert(records)
+    table.upsert(docs)
+    table.upsert(docs)
+    return table.read().select(*PRICE_MONTH_COLUMNS)
+
+
+# ---------------------------------------------------------------- streams
+
+def streaming_latest_cells(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the landed panel into the upserted table of newest cell values."""
+    table = maintain_latest_cells(spark, Landing(spark, root).path("indicator_rows"), fresh_root(spark, "cells-stream"))
+    return table.read().select(*CELL_TABLE_COLUMNS)
+
+
+def streaming_document_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Stream landed documents into the bronze panel, once per fetch."""
+    ingest = ingest_document_stream(spark, Landing(spark, root).path("landed_docs"), fresh_root(spark, "docs-stream"))
+    return ingest.panel().select("fetch_id", "indicator_id", *documents.PANEL_CELLS)
+
+
+def streaming_fetch_monitor(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the request log into hourly counts per outcome."""
+    monitor = monitor_fetch_stream(spark, Landing(spark, root).path("fetches"), fresh_root(spark, "fetch-stream"))
+    return monitor.report()
