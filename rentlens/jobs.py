@@ -12,7 +12,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentlens.operators import bronze, codes, fetchlog, gold, prices, quality, series, silver, sketches, snapshot
+from rentlens.operators import (
+    bronze,
+    codes,
+    fetchlog,
+    gold,
+    modelling,
+    prices,
+    quality,
+    series,
+    silver,
+    sketches,
+    snapshot,
+)
 from rentlens.plans import layers
 from rentlens.plans.merge import NewestTable, newest_price_months
 from rentlens.plans.ingest import ingest_documents
@@ -545,3 +557,47 @@ def streaming_fetch_monitor(spark: SparkSession, root: str) -> DataFrame:
     """Stream the request log into hourly counts per outcome."""
     monitor = monitor_fetch_stream(spark, Landing(spark, root).path("fetches"), fresh_root(spark, "fetch-stream"))
     return monitor.report()
+
+
+# ---------------------------------------------------------------- models
+
+def rent_drivers_regression(spark: SparkSession, root: str) -> DataFrame:
+    """Rent growth regressed on last year's homes finished and December inflation."""
+    growth = rent_growth_yoy(spark, root)
+    finished = _indicator(spark, root, bronze.HOMES_FINISHED_INDICATOR)
+    december = gold.year_end_inflation(silver_consumer_index_unordered(spark, root)).select("year", "value")
+    return modelling.rent_drivers(growth, finished, december, first_year=gold.FIRST_YEAR)
+
+
+def geography_clustering(spark: SparkSession, root: str, first_year: int = 2005, last_year: int = 2023,
+                         k: int = 4) -> DataFrame:
+    """K-means segments of municipalities by the shape of their yearly rent changes.
+
+    Gaps inside a municipality's series are filled by interpolation first;
+    municipalities not covering the whole window are left out.
+    """
+    rents = series.interpolate_missing_years(_indicator(spark, root, bronze.RENT_INDICATOR)).where(
+        F.col("area") == "105"
+    )
+    return modelling.cluster_trajectories(modelling.rent_trajectories(rents, first_year, last_year), k=k)
+
+
+def structural_break_years(spark: SparkSession, root: str) -> DataFrame:
+    """The year where each annual series' trend changes most."""
+    return modelling.structural_breaks(annual_series_all_indicators(spark, root), ["indicator_id", "area", "sub_area"])
+
+
+def hierarchical_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Municipal counts scaled to their region's total, and neighbourhood counts
+    to their (reconciled) municipality's total, per quantity indicator and year."""
+    land = Landing(spark, root)
+    quantity_ids = F.broadcast(land.indicators.where(F.col("measure") == "quantity").select("indicator_id"))
+    values = annual_series_all_indicators(spark, root).join(quantity_ids, "indicator_id").select(
+        "indicator_id", "area", "sub_area", "year", "value"
+    )
+    regions = modelling.region_membership(land.indicator_rows, _requests(spark, root))
+    municipal = modelling.proportional_reconciliation(values.where(F.col("area") == "105"), values, regions)
+    towns = municipal.select("indicator_id", "area", "sub_area", "year", F.col("reconciled").alias("value"))
+    hoods = modelling.prefix_membership(values, values)
+    neighbourhood = modelling.proportional_reconciliation(values.where(F.col("area") == "107"), towns, hoods)
+    return municipal.unionByName(neighbourhood)
