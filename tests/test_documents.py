@@ -94,7 +94,9 @@ def test_code_lists(spark):
 
 def test_canonical_names_merge_variants(spark):
     # Made-up spellings of one code: case, spacing and decomposed accents vary.
-    names = ["Barri Gòtic", "BARRI GÒTIC", "  Barri   Gòtic ", "Barri Gòtic", "Barri Gòtic", "Other"]
+    composed = "Barri G\u00f2tic"
+    decomposed = "Barri Go\u0300tic"
+    names = [composed, "BARRI G\u00d2TIC", "  Barri   G\u00f2tic ", decomposed, composed, "Other"]
     bodies = [(i, "application/json", json.dumps({"Àmbits": {"107": {"1": n}}, "valors": []}, ensure_ascii=i % 2 == 0))
               for i, n in enumerate(names[:5], start=1)]
     bodies.append((9, "application/json", json.dumps({"Àmbits": {"107": {"2": names[5]}}, "valors": []})))
