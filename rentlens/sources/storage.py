@@ -49,6 +49,19 @@ def dataset_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when anything exists at ``path``.
+
+    Datasets written with dynamic partition overwrite carry no ``_SUCCESS``
+    marker; their partitions only appear once committed, so existence of the
+    folder is the test for them.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
+
+
 def shared_scratch(spark: SparkSession) -> str:
     """The session's shared checkpoint folder.
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlens.sources import documents
-from rentlens.sources.storage import dataset_exists
+from rentlens.sources.storage import path_exists
 from rentlens.streaming.runner import file_stream, run_to_completion
 
 
@@ -43,7 +43,7 @@ class DocumentIngest:
 
     def _earlier_ids(self, batch_id: int) -> DataFrame | None:
         p = self.path("ingested")
-        if not dataset_exists(self.spark, p):
+        if not path_exists(self.spark, p):
             return None
         return self.spark.read.parquet(p).where(F.col("batch_id") < batch_id).select("fetch_id")
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlens.operators.fetchlog import hourly_outcomes
-from rentlens.sources.storage import dataset_exists
+from rentlens.sources.storage import path_exists
 from rentlens.streaming.runner import file_stream, run_to_completion
 
 
@@ -39,7 +39,7 @@ class FetchMonitor:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         seen = self.path("seen")
         fresh = batch.dropDuplicates(["fetch_id"])
-        if dataset_exists(self.spark, seen):
+        if path_exists(self.spark, seen):
             earlier = self.spark.read.parquet(seen).where(F.col("batch_id") < batch_id).select("fetch_id")
             fresh = fresh.join(earlier.distinct(), "fetch_id", "left_anti")
         fresh = fresh.checkpoint(eager=True)
