@@ -411,7 +411,8 @@ def _classified(spark: SparkSession, root: str) -> DataFrame:
 
 def document_validation_report(spark: SparkSession, root: str) -> DataFrame:
     """Status, copies and row counts of every landed document."""
-    return documents.validation_report(_classified(spark, root))
+    docs = Landing(spark, root).landed_docs
+    return documents.validation_report(documents.classify(documents.parse(docs)), documents.landing_copies(docs))
 
 
 def bronze_ingest_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -494,15 +495,14 @@ def end_to_end_refresh(spark: SparkSession, root: str) -> DataFrame:
 def incremental_panel_merge(spark: SparkSession, root: str) -> DataFrame:
     """Upsert the landed panel, then newly landed documents, into the stored newest-cell panel.
 
-    The documents are merged twice; the second merge finds every fetch in the
-    ledger and changes nothing.
+    Documents whose fetch is already in the table's ledger are skipped before
+    they are parsed, so merging the same documents again does no work.
     """
     land = Landing(spark, root)
     table = NewestTable(spark, f"{fresh_root(spark, 'panel-merge')}/state/panel", snapshot.CELL, snapshot.newest_cells)
-    docs = layers.document_panel_rows(land.landed_docs).select(*CELL_TABLE_COLUMNS)
     table.upsert(land.indicator_rows.select(*CELL_TABLE_COLUMNS))
-    table.upsert(docs)
-    table.upsert(docs)
+    docs = table.unmerged(land.landed_docs)
+    table.upsert(layers.document_panel_rows(docs).select(*CELL_TABLE_COLUMNS))
     return table.read().select(*CELL_TABLE_COLUMNS)
 
 
@@ -524,7 +524,8 @@ def incremental_price_merge(spark: SparkSession, root: str) -> DataFrame:
         "fetch_id",
         "fetched_at",
     )
-    docs = layers.document_price_rows(land.landed_docs).select(
+    table.upsert(records)
+    docs = layers.document_price_rows(table.unmerged(land.landed_docs)).select(
         "series",
         F.col("anyo").alias("year"),
         F.col("fk_periodo").alias("month"),
@@ -533,8 +534,6 @@ def incremental_price_merge(spark: SparkSession, root: str) -> DataFrame:
         "fetch_id",
         "fetched_at",
     )
-    table.upsert(records)
-    table.upsert(docs)
     table.upsert(docs)
     return table.read().select(*PRICE_MONTH_COLUMNS)
 

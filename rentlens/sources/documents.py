@@ -7,9 +7,10 @@ wrong shape simply reads as NULL. This keeps JSON cells exactly as written
 (strings untouched, numbers as decimal text, nulls as NULL), which a fixed
 ``ARRAY<ARRAY<STRING>>`` schema cannot do when rows have the wrong length.
 
-Parsing is a narrow, per-document step. Repeated landings of one fetch are
-identical, so flattened rows are deduplicated on (fetch_id, position): a large
-document's rows spread over many tasks instead of one.
+Repeated landings of one fetch are identical, so documents are first reduced
+to one per fetch_id. That single shuffle also spreads the CPU-heavy parsing
+over all shuffle partitions however few files the bodies were landed in;
+after it, parsing and flattening are narrow, per-document steps.
 """
 
 from __future__ import annotations
@@ -44,9 +45,21 @@ def cell_text(cell: Column) -> Column:
     return F.try_variant_get(cell, "$", "string")
 
 
+def distinct_documents(docs: DataFrame) -> DataFrame:
+    """One landed row per fetch_id (repeated landings are identical copies)."""
+    return docs.dropDuplicates(["fetch_id"])
+
+
+def landing_copies(docs: DataFrame) -> DataFrame:
+    """How many times each fetch_id landed, from the narrow id column only."""
+    return docs.groupBy("fetch_id").agg(F.count(F.lit(1)).alias("copies"))
+
+
 def parse(docs: DataFrame) -> DataFrame:
-    """Landed rows with the parsed body as ``doc`` (NULL when not one JSON value)."""
-    return docs.select("fetch_id", "received_at", "content_type", F.try_parse_json("body").alias("doc"))
+    """Distinct landed documents with the parsed body as ``doc`` (NULL when not one JSON value)."""
+    return distinct_documents(docs).select(
+        "fetch_id", "received_at", "content_type", F.try_parse_json("body").alias("doc")
+    )
 
 
 def classify(parsed: DataFrame) -> DataFrame:
@@ -84,14 +97,17 @@ def _is_five_cells(element: Column) -> Column:
     return F.coalesce(F.size(_as_cells(element)) == 5, F.lit(False))
 
 
-def validation_report(classified: DataFrame) -> DataFrame:
-    """One row per fetch_id: status, copies, row counts and code-list presence."""
+def validation_report(classified: DataFrame, copies: DataFrame) -> DataFrame:
+    """One row per fetch_id: status, copies, row counts and code-list presence.
+
+    ``copies`` is :func:`landing_copies` of the landed rows.
+    """
     status = F.col("status")
     indicator = status == STATUS_INDICATOR
     n_rows = F.when(indicator, F.size("rows")).when(status == STATUS_PRICE, F.size("data"))
     n_bad = F.when(indicator, F.size(F.filter("rows", lambda e: ~_is_five_cells(e))))
     has_code_list = F.when(indicator | (status == STATUS_MISSING_ROWS), F.col("code_list_is_object"))
-    per_copy = classified.select(
+    per_doc = classified.select(
         "fetch_id",
         "content_type",
         "status",
@@ -99,21 +115,13 @@ def validation_report(classified: DataFrame) -> DataFrame:
         n_bad.cast("bigint").alias("n_bad_rows"),
         has_code_list.alias("has_code_list"),
     )
-    return per_copy.groupBy("fetch_id").agg(
-        F.first("content_type").alias("content_type"),
-        F.count(F.lit(1)).alias("copies"),
-        F.first("status").alias("status"),
-        F.first("n_rows").alias("n_rows"),
-        F.first("n_bad_rows").alias("n_bad_rows"),
-        F.first("has_code_list").alias("has_code_list"),
+    return per_doc.join(copies, "fetch_id").select(
+        "fetch_id", "content_type", "copies", "status", "n_rows", "n_bad_rows", "has_code_list"
     )
 
 
 def positional_elements(classified: DataFrame) -> DataFrame:
-    """Every element of ``valors`` of indicator documents with its position.
-
-    Repeated landings collapse on (fetch_id, position).
-    """
+    """Every element of ``valors`` of indicator documents with its position."""
     ind = classified.where(F.col("status") == STATUS_INDICATOR)
     exploded = ind.select(
         "fetch_id",
@@ -127,7 +135,7 @@ def positional_elements(classified: DataFrame) -> DataFrame:
         "indicator_id",
         F.col("position").cast("int").alias("position"),
         F.transform(_as_cells(F.col("element")), cell_text).alias("cells"),
-    ).dropDuplicates(["fetch_id", "position"])
+    )
 
 
 def panel_rows(elements: DataFrame) -> DataFrame:
@@ -156,9 +164,7 @@ def malformed_rows(elements: DataFrame) -> DataFrame:
 def unreadable_documents(classified: DataFrame) -> DataFrame:
     """Landed documents that yield no indicator rows, with the reason, one per fetch_id."""
     bad = classified.where(F.col("status").isin(STATUS_NOT_JSON, STATUS_MISSING_ROWS, STATUS_OTHER))
-    return bad.select("fetch_id", "received_at", "content_type", F.col("status").alias("reason")).dropDuplicates(
-        ["fetch_id"]
-    )
+    return bad.select("fetch_id", "received_at", "content_type", F.col("status").alias("reason"))
 
 
 PRICE_RECORD = "array<struct<Anyo:bigint,FK_Periodo:bigint,FK_TipoDato:bigint,Valor:double>>"
@@ -168,15 +174,15 @@ def price_records(classified: DataFrame) -> DataFrame:
     """Records of price documents (members COD and array Data), one per element of Data.
 
     Read with a declared record type; ``Notas`` and the other dropped fields
-    are never read, so their shape cannot affect the result. Repeated landings
-    collapse on (fetch_id, position); repeated records inside a document stay.
+    are never read, so their shape cannot affect the result. Repeated records
+    inside a document stay.
     """
     series = member("doc", "COD", "string")
     records = member("doc", PRICE_DATA, PRICE_RECORD)
     priced = classified.where(F.col("data").isNotNull() & series.isNotNull() & (F.col("status") == STATUS_PRICE))
     exploded = priced.select(
         "fetch_id", "received_at", series.alias("series"), F.posexplode(records).alias("position", "r")
-    ).dropDuplicates(["fetch_id", "position"])
+    )
     return exploded.select(
         "fetch_id",
         "series",
@@ -189,10 +195,9 @@ def price_records(classified: DataFrame) -> DataFrame:
 
 
 def code_list_entries(classified: DataFrame) -> DataFrame:
-    """Every (level, code, name) entry of the code lists, one landing per fetch."""
+    """Every (level, code, name) entry of the code lists of distinct documents."""
     lists = classified.where(F.col("code_list_is_object")).select(
         "fetch_id", member("doc", CODE_LIST, "map<string,map<string,string>>").alias("levels")
     )
     levels = lists.select("fetch_id", F.explode("levels").alias("level", "codes"))
-    entries = levels.select("fetch_id", "level", F.explode("codes").alias("code", "name"))
-    return entries.dropDuplicates(["fetch_id", "level", "code"])
+    return levels.select("fetch_id", "level", F.explode("codes").alias("code", "name"))

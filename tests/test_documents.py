@@ -52,7 +52,9 @@ def sample(spark):
 
 
 def test_validation_report(spark):
-    report = {r.fetch_id: r for r in documents.validation_report(documents.classify(documents.parse(sample(spark)))).collect()}
+    docs = sample(spark)
+    classified = documents.classify(documents.parse(docs))
+    report = {r.fetch_id: r for r in documents.validation_report(classified, documents.landing_copies(docs)).collect()}
     assert report[1].status == "indicator" and report[1].copies == 2
     assert report[1].n_rows == 6 and report[1].n_bad_rows == 3 and report[1].has_code_list is True
     assert report[2].status == "price" and report[2].n_rows == 3 and report[2].n_bad_rows is None
@@ -111,7 +113,7 @@ def test_canonical_names_merge_variants(spark):
 def test_from_real_landing(spark, small):
     docs = spark.read.parquet(f"{small}/landed_docs.parquet")
     classified = documents.classify(documents.parse(docs))
-    report = documents.validation_report(classified)
+    report = documents.validation_report(classified, documents.landing_copies(docs))
     n_ids = docs.select("fetch_id").distinct().count()
     assert report.count() == n_ids
     assert report.where(F.col("status").isNull()).count() == 0

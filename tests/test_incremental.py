@@ -84,3 +84,15 @@ def test_fetch_monitor_counts_late_and_repeated_lines(spark, odd, scratch):
     monitor = monitor_fetch_stream(spark, f"{scratch}/log", f"{scratch}/out")
     cols = ["window_start", "outcome", "requests", "retries", "late"]
     assert rows_of(monitor.report(), cols) == rows_of(hourly_outcomes(distinct_requests(log)), cols)
+
+
+def test_document_merge_is_a_no_op_the_second_time(spark, small, scratch):
+    from rentlens.plans.layers import document_panel_rows
+
+    docs = spark.read.parquet(f"{small}/landed_docs.parquet")
+    table = NewestTable(spark, f"{scratch}/panel", snapshot.CELL, snapshot.newest_cells)
+    table.upsert(spark.read.parquet(f"{small}/indicator_rows.parquet").select(*CELL_TABLE_COLUMNS))
+    assert table.upsert(document_panel_rows(table.unmerged(docs)).select(*CELL_TABLE_COLUMNS)) > 0
+    once = rows_of(table.read(), CELL_TABLE_COLUMNS)
+    assert table.upsert(document_panel_rows(table.unmerged(docs)).select(*CELL_TABLE_COLUMNS)) == 0
+    assert rows_of(table.read(), CELL_TABLE_COLUMNS) == once
