@@ -38,12 +38,30 @@ def newest_fetch_per_series(rows: DataFrame, series: list[str] = SERIES) -> Data
     """One row per series: the id of its newest fetch.
 
     Newest means greatest ``fetched_at``, ties to the larger ``fetch_id``.
+    Rows are first reduced to distinct (series, fetch) pairs with a hash
+    aggregate combined map-side; only that small set is ordered by fetch.
     """
-    return rows.groupBy(*series).agg(F.max(newest_first_key()).alias("_newest")).select(
+    fetches = rows.select(*series, "fetch_id", "fetched_at").distinct()
+    return fetches.groupBy(*series).agg(F.max(newest_first_key()).alias("_newest")).select(
         *series, F.col("_newest.fetch_id").alias("fetch_id")
     )
 
 
+def series_join_on(left: DataFrame, right: DataFrame, keys: list[str]):
+    """Join condition on series keys: NULL equals NULL for ``area`` only.
+
+    ``indicator_id``, ``sub_area`` and ``fetch_id`` are never NULL in the
+    landed panel, so plain equality gives the same result and lets Catalyst
+    carry a filter on one side (such as one indicator) over to the other and
+    down into its scan.
+    """
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(right[k]) if k == "area" else left[k] == right[k]
+        cond = c if cond is None else cond & c
+    return cond
+
+
 def latest_series_snapshot(rows: DataFrame, series: list[str] = SERIES) -> DataFrame:
     """All rows of each series' newest fetch, repeats kept, columns unchanged.
 
@@ -54,7 +72,7 @@ def latest_series_snapshot(rows: DataFrame, series: list[str] = SERIES) -> DataF
     """
     winners = newest_fetch_per_series(rows, series)
     keys = [*series, "fetch_id"]
-    return rows.join(winners, on=null_safe_on(rows, winners, keys), how="left_semi")
+    return rows.join(winners, on=series_join_on(rows, winners, keys), how="left_semi")
 
 
 def newest_cells(rows: DataFrame, cell: list[str] = CELL) -> DataFrame:

@@ -62,13 +62,19 @@ def parse(docs: DataFrame) -> DataFrame:
     )
 
 
+PRICE_RECORD = "array<struct<Anyo:bigint,FK_Periodo:bigint,FK_TipoDato:bigint,Valor:double>>"
+CODE_LIST_TYPE = "map<string,map<string,string>>"
+
+
 def classify(parsed: DataFrame) -> DataFrame:
-    """Status of each landed row and the shapes the flatteners need.
+    """Status of each document and every member the flatteners need, typed.
 
     'not_json' when the body does not parse; 'indicator' when it is an
     object whose ``valors`` is an array; 'price' when it has an array
     ``Data``; 'missing_valors' when it only has a code list member; else
-    'other'.
+    'other'. ``rows`` holds the elements of ``valors`` as arrays of cell text
+    (NULL for an element that is not an array); the parsed body itself is
+    not kept, so what is stored or shuffled afterwards is plain typed data.
     """
     doc = F.col("doc")
     rows = member(doc, ROWS, "array<variant>")
@@ -81,20 +87,24 @@ def classify(parsed: DataFrame) -> DataFrame:
         .when(code_list.isNotNull(), F.lit(STATUS_MISSING_ROWS))
         .otherwise(F.lit(STATUS_OTHER))
     )
+    is_object = F.coalesce(F.schema_of_variant(code_list).startswith("OBJECT"), F.lit(False))
     return parsed.select(
         "fetch_id",
         "received_at",
         "content_type",
-        "doc",
         status.alias("status"),
-        rows.alias("rows"),
-        data.alias("data"),
-        F.coalesce(F.schema_of_variant(code_list).startswith("OBJECT"), F.lit(False)).alias("code_list_is_object"),
+        member(doc, "id_ind", "int").alias("indicator_id"),
+        F.transform(rows, lambda e: F.transform(_as_cells(e), cell_text)).alias("rows"),
+        F.size(data).alias("n_data"),
+        member(doc, "COD", "string").alias("series"),
+        member(doc, PRICE_DATA, PRICE_RECORD).alias("records"),
+        is_object.alias("code_list_is_object"),
+        F.when(is_object, member(doc, CODE_LIST, CODE_LIST_TYPE)).alias("code_list"),
     )
 
 
-def _is_five_cells(element: Column) -> Column:
-    return F.coalesce(F.size(_as_cells(element)) == 5, F.lit(False))
+def _is_five_cells(cells: Column) -> Column:
+    return F.coalesce(F.size(cells) == 5, F.lit(False))
 
 
 def validation_report(classified: DataFrame, copies: DataFrame) -> DataFrame:
@@ -104,7 +114,7 @@ def validation_report(classified: DataFrame, copies: DataFrame) -> DataFrame:
     """
     status = F.col("status")
     indicator = status == STATUS_INDICATOR
-    n_rows = F.when(indicator, F.size("rows")).when(status == STATUS_PRICE, F.size("data"))
+    n_rows = F.when(indicator, F.size("rows")).when(status == STATUS_PRICE, F.col("n_data"))
     n_bad = F.when(indicator, F.size(F.filter("rows", lambda e: ~_is_five_cells(e))))
     has_code_list = F.when(indicator | (status == STATUS_MISSING_ROWS), F.col("code_list_is_object"))
     per_doc = classified.select(
@@ -126,15 +136,15 @@ def positional_elements(classified: DataFrame) -> DataFrame:
     exploded = ind.select(
         "fetch_id",
         "received_at",
-        member("doc", "id_ind", "int").alias("indicator_id"),
-        F.posexplode("rows").alias("position", "element"),
+        "indicator_id",
+        F.posexplode("rows").alias("position", "cells"),
     )
     return exploded.select(
         "fetch_id",
         "received_at",
         "indicator_id",
         F.col("position").cast("int").alias("position"),
-        F.transform(_as_cells(F.col("element")), cell_text).alias("cells"),
+        "cells",
     )
 
 
@@ -167,9 +177,6 @@ def unreadable_documents(classified: DataFrame) -> DataFrame:
     return bad.select("fetch_id", "received_at", "content_type", F.col("status").alias("reason"))
 
 
-PRICE_RECORD = "array<struct<Anyo:bigint,FK_Periodo:bigint,FK_TipoDato:bigint,Valor:double>>"
-
-
 def price_records(classified: DataFrame) -> DataFrame:
     """Records of price documents (members COD and array Data), one per element of Data.
 
@@ -177,12 +184,8 @@ def price_records(classified: DataFrame) -> DataFrame:
     are never read, so their shape cannot affect the result. Repeated records
     inside a document stay.
     """
-    series = member("doc", "COD", "string")
-    records = member("doc", PRICE_DATA, PRICE_RECORD)
-    priced = classified.where(F.col("data").isNotNull() & series.isNotNull() & (F.col("status") == STATUS_PRICE))
-    exploded = priced.select(
-        "fetch_id", "received_at", series.alias("series"), F.posexplode(records).alias("position", "r")
-    )
+    priced = classified.where((F.col("status") == STATUS_PRICE) & F.col("series").isNotNull())
+    exploded = priced.select("fetch_id", "received_at", "series", F.posexplode("records").alias("position", "r"))
     return exploded.select(
         "fetch_id",
         "series",
@@ -196,8 +199,5 @@ def price_records(classified: DataFrame) -> DataFrame:
 
 def code_list_entries(classified: DataFrame) -> DataFrame:
     """Every (level, code, name) entry of the code lists of distinct documents."""
-    lists = classified.where(F.col("code_list_is_object")).select(
-        "fetch_id", member("doc", CODE_LIST, "map<string,map<string,string>>").alias("levels")
-    )
-    levels = lists.select("fetch_id", F.explode("levels").alias("level", "codes"))
+    levels = classified.select("fetch_id", F.explode("code_list").alias("level", "codes"))
     return levels.select("fetch_id", "level", F.explode("codes").alias("code", "name"))
