@@ -17,6 +17,16 @@ def load(name: str) -> str:
     return (_HERE / f"{name}.sql").read_text()
 
 
+# Queries whose JSON number cells are compared by value: the SQL keeps a
+# number's text as written (``194692.0``), Spark renders the value (``194692``).
+BY_VALUE = frozenset({"bronze_ingest_documents", "malformed_document_rows"})
+
+
 def available() -> list[str]:
     """Names of all queries that have reference SQL."""
     return sorted(p.stem for p in _HERE.glob("*.sql"))
+
+
+def exact() -> list[str]:
+    """Names of queries whose reference SQL returns exactly the same rows."""
+    return [n for n in available() if n not in BY_VALUE]

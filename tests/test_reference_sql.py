@@ -8,7 +8,7 @@ from rentlens import jobs
 from rentlens.operators import sql as reference_sql
 from rowcompare import close, duck_rows, duckdb_over, spark_rows
 
-NAMES = reference_sql.available()
+NAMES = reference_sql.exact()
 
 
 @pytest.mark.parametrize("name", NAMES)
@@ -19,3 +19,26 @@ def test_matches_reference_sql(spark, data_dir, name, folder):
     want = duck_rows(duckdb_over(root), reference_sql.load(name))
     ok, message = close(got, want)
     assert ok, f"{name} on {folder}: {message}"
+
+
+def _by_value(rows):
+    def norm(v):
+        if isinstance(v, str):
+            try:
+                return float(v)
+            except ValueError:
+                return v
+        if isinstance(v, tuple):
+            return tuple(norm(x) for x in v)
+        return v
+
+    return sorted((tuple(norm(v) for v in r) for r in rows), key=repr)
+
+
+@pytest.mark.parametrize("name", sorted(reference_sql.BY_VALUE))
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_matches_reference_sql_by_value(spark, data_dir, name, folder):
+    root = f"{data_dir}/{folder}"
+    got = _by_value(spark_rows(getattr(jobs, name)(spark, root)))
+    want = _by_value(duck_rows(duckdb_over(root), reference_sql.load(name)))
+    assert got == want, f"{name} on {folder}"
