@@ -19,7 +19,9 @@ def load(name: str) -> str:
 
 # Queries whose JSON number cells are compared by value: the SQL keeps a
 # number's text as written (``194692.0``), Spark renders the value (``194692``).
-BY_VALUE = frozenset({"bronze_ingest_documents", "malformed_document_rows"})
+BY_VALUE = frozenset(
+    {"bronze_ingest_documents", "malformed_document_rows", "streaming_document_ingest", "incremental_panel_merge"}
+)
 
 
 def available() -> list[str]:
