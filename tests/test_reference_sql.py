@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from rentlens import jobs
@@ -21,13 +23,13 @@ def test_matches_reference_sql(spark, data_dir, name, folder):
     assert ok, f"{name} on {folder}: {message}"
 
 
+NUMBER = re.compile(r"^[+-]?[0-9]+([.][0-9]+)?([eE][+-]?[0-9]+)?$")
+
+
 def _by_value(rows):
     def norm(v):
-        if isinstance(v, str):
-            try:
-                return float(v)
-            except ValueError:
-                return v
+        if isinstance(v, str) and NUMBER.match(v):
+            return float(v)
         if isinstance(v, tuple):
             return tuple(norm(x) for x in v)
         return v
