@@ -100,25 +100,25 @@ def annual_series(snapshot: DataFrame, indicators: DataFrame) -> DataFrame:
     A published annual value wins (mean for 'amount' measures, largest for
     'quantity'); otherwise the quarter rows are combined (mean for 'amount',
     sum for 'quantity'). Groups with neither give no row. The catalog is a
-    small fixed table and is broadcast.
+    small fixed table and is broadcast; the measure is attached after the
+    aggregation so that the aggregation buffers are all fixed-width and the
+    aggregate runs as a hash aggregate.
     """
     catalog = F.broadcast(indicators.select("indicator_id", "measure"))
-    typed = snapshot.join(catalog, "indicator_id", "inner").select(
+    typed = snapshot.join(catalog.select("indicator_id"), "indicator_id", "left_semi").select(
         "indicator_id",
         *GEOGRAPHY,
-        "measure",
         integer_part("year").alias("year"),
         decimal_value("value").alias("v"),
         is_annual("quarter").alias("annual"),
         is_quarter("quarter").alias("in_quarter"),
     ).where(F.col("year").isNotNull())
     g = typed.groupBy("indicator_id", *GEOGRAPHY, "year").agg(
-        F.first("measure").alias("measure"),
         F.avg(F.when(F.col("annual"), F.col("v"))).alias("pub_mean"),
         F.max(F.when(F.col("annual"), F.col("v"))).alias("pub_max"),
         F.avg(F.when(F.col("in_quarter"), F.col("v"))).alias("q_mean"),
         F.sum(F.when(F.col("in_quarter"), F.col("v"))).alias("q_sum"),
-    )
+    ).join(catalog, "indicator_id")
     is_amount = F.col("measure") == F.lit("amount")
     published = F.when(is_amount, F.col("pub_mean")).otherwise(F.col("pub_max"))
     quarters = F.when(is_amount, F.col("q_mean")).otherwise(F.col("q_sum"))

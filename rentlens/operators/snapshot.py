@@ -41,7 +41,7 @@ def newest_fetch_per_series(rows: DataFrame, series: list[str] = SERIES) -> Data
     Rows are first reduced to distinct (series, fetch) pairs with a hash
     aggregate combined map-side; only that small set is ordered by fetch.
     """
-    fetches = rows.select(*series, "fetch_id", "fetched_at").distinct()
+    fetches = rows.groupBy(*series, "fetch_id").agg(F.max("fetched_at").alias("fetched_at"))
     return fetches.groupBy(*series).agg(F.max(newest_first_key()).alias("_newest")).select(
         *series, F.col("_newest.fetch_id").alias("fetch_id")
     )
