@@ -1,4 +1,7 @@
-"""Hand-sized inputs covering the reconciliation and inflation traps of the layers."""
+"""Hand-sized inputs covering the reconciliation and inflation traps of the layers.
+
+All figures below are made up for the test.
+"""
 
 from __future__ import annotations
 

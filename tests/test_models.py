@@ -1,5 +1,8 @@
 """Models without reference SQL, checked against brute-force computations on
-small tables built here (including NULL areas, repeated years and gaps)."""
+small tables built here (including NULL areas, repeated years and gaps).
+
+The series are synthetic, made up for the test.
+"""
 
 from __future__ import annotations
 
