@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from rentlens.functions.keys import null_safe_condition
 from rentlens.functions.stats import complete_pairs, pearson
 
 GEOGRAPHY = ["area", "sub_area"]
@@ -25,14 +26,6 @@ FIRST_YEAR = 2005  # first year compared with rents
 YEAR_END_MONTH = 12  # the month whose annual rate stands for the year
 
 
-def _null_safe(left: DataFrame, right: DataFrame, keys: list[str]):
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
 def started_vs_finished(started: DataFrame, finished: DataFrame) -> DataFrame:
     """Homes started beside homes finished per geography and year, with the gap.
 
@@ -43,7 +36,7 @@ def started_vs_finished(started: DataFrame, finished: DataFrame) -> DataFrame:
     keys = [*GEOGRAPHY, "year"]
     s = started.where(F.col("year").isNotNull()).groupBy(*keys).agg(F.max("quantity").alias("started"))
     f = finished.where(F.col("year").isNotNull()).groupBy(*keys).agg(F.max("quantity").alias("finished"))
-    joined = s.join(f, on=_null_safe(s, f, keys), how="full")
+    joined = s.join(f, on=null_safe_condition(s, f, keys), how="full")
     return joined.select(
         *[F.coalesce(s[k], f[k]).alias(k) for k in keys],
         s["started"],

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from rentlens.operators.series import null_safe_join
+from rentlens.functions.keys import null_safe_join
 
 GEOGRAPHY = ["area", "sub_area"]
 

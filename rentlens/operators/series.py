@@ -13,32 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from rentlens.functions.keys import null_safe_join
 from rentlens.functions.stats import complete_pairs, pearson
 
 GEOGRAPHY = ["area", "sub_area"]
 
 
-def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    """Join on ``keys`` with NULL equal to NULL; the key columns appear once.
-
-    Keys are renamed on both sides first, so joining two tables derived from
-    the same input is never ambiguous.
-    """
-    l2 = left.withColumnsRenamed({k: f"_l_{k}" for k in keys})
-    r2 = right.withColumnsRenamed({k: f"_r_{k}" for k in keys})
-    cond = None
-    for k in keys:
-        c = F.col(f"_l_{k}").eqNullSafe(F.col(f"_r_{k}"))
-        cond = c if cond is None else cond & c
-    joined = l2.join(r2, cond, how)
-    if how in ("full", "full_outer", "outer", "right", "right_outer"):
-        keep = [F.coalesce(F.col(f"_l_{k}"), F.col(f"_r_{k}")).alias(k) for k in keys]
-    else:
-        keep = [F.col(f"_l_{k}").alias(k) for k in keys]
-    rest = [c for c in left.columns if c not in keys] + [c for c in right.columns if c not in keys]
-    return joined.select(*keep, *rest)
-
-
 def yearly_mean_rent(rent: DataFrame) -> DataFrame:
     """One rent per (area, sub_area, year): the mean of its non-NULL amounts.
 

@@ -18,22 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from rentlens.functions.parsing import newest_first_key, whole_days_between, utc_midnight
+from rentlens.functions.keys import null_safe_condition
+from rentlens.functions.parsing import newest_first_key, utc_midnight, whole_days_between
 
 SERIES = ["indicator_id", "area", "sub_area"]
 CELL = ["indicator_id", "area", "sub_area", "year", "quarter"]
 PANEL_COLUMNS = ["fetch_id", "indicator_id", "area", "sub_area", "year", "quarter", "value", "fetched_at"]
 
 
-def null_safe_on(left: DataFrame, right: DataFrame, keys: list[str]):
-    """Join condition equating ``keys`` with NULL equal to NULL."""
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
 def newest_fetch_per_series(rows: DataFrame, series: list[str] = SERIES) -> DataFrame:
     """One row per series: the id of its newest fetch.
 
@@ -180,7 +172,7 @@ def late_published_cells(rows: DataFrame) -> DataFrame:
         .select(*SERIES, F.col("fetched_at").alias("first_seen"), F.lag("fetched_at").over(w).alias("previous_fetch"))
     )
     keys = [*SERIES, "first_seen"]
-    joined = cells.join(previous, on=null_safe_on(cells, previous, keys), how="inner").select(
+    joined = cells.join(previous, on=null_safe_condition(cells, previous, keys), how="inner").select(
         *[cells[k] for k in CELL], cells["period_end"], cells["first_seen"], previous["previous_fetch"]
     )
     return joined.where(F.col("previous_fetch") >= F.col("period_end")).select(
