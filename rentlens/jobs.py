@@ -47,6 +47,7 @@ def latest_series_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 
 def current_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """The current panel: the snapshot every bronze panel is cut from."""
     return latest_series_snapshot(spark, root)
 
 
@@ -75,6 +76,7 @@ def bronze_consumer_index(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- silver
 
 def silver_annual_rent_unordered(spark: SparkSession, root: str) -> DataFrame:
+    """Typed annual rent rows without the presentation sort (input of later steps)."""
     return silver.annual_rent(bronze_rents(spark, root))
 
 
@@ -99,6 +101,7 @@ def silver_homes_prefer_published(spark: SparkSession, root: str) -> DataFrame:
 
 
 def silver_consumer_index_unordered(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly national rates without the presentation sort (input of later steps)."""
     return silver.consumer_index(bronze_consumer_index(spark, root))
 
 
@@ -239,6 +242,7 @@ def approx_rent_quantiles(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- rent and building analytics
 
 def _indicator(spark: SparkSession, root: str, indicator_id: int) -> DataFrame:
+    """One indicator's annual values per geography and year."""
     return silver.indicator_values(annual_series_all_indicators(spark, root), indicator_id)
 
 
