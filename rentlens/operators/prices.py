@@ -51,10 +51,13 @@ def annual_summary(months: DataFrame) -> DataFrame:
 def revisions(price_records: DataFrame) -> DataFrame:
     """Every change of a month's value between successive fetches of its series.
 
-    NULL differs from any number. The window runs over one row per
+    NULL differs from any number. One shuffle by series month serves both
+    the per-fetch aggregate and the window, which runs over one row per
     (series month, fetch), i.e. over the fetches of one series.
     """
-    per_fetch = price_records.groupBy("series", "anyo", "fk_periodo", "fetch_id", "fetched_at").agg(
+    per_fetch = price_records.repartition("series", "anyo", "fk_periodo").groupBy(
+        "series", "anyo", "fk_periodo", "fetch_id", "fetched_at"
+    ).agg(
         F.max("valor").alias("value"), F.max("fk_tipodato").alias("type")
     )
     w = Window.partitionBy("series", "anyo", "fk_periodo").orderBy("fetched_at", "fetch_id")

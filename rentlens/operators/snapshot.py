@@ -103,11 +103,13 @@ def cell_fetch_values(rows: DataFrame, cell: list[str] = CELL) -> DataFrame:
 def cell_revisions(rows: DataFrame) -> DataFrame:
     """Every change of a cell's value between successive fetches carrying it.
 
-    NULL differs from any text. The window runs over one row per
-    (cell, fetch), so its partitions are bounded by the number of fetches of
-    one extract, never by the size of a geography.
+    NULL differs from any text. Rows are hash-partitioned by cell once; the
+    per-(cell, fetch) aggregate and the window over a cell's fetches both
+    reuse that partitioning, so the job shuffles the panel a single time.
+    The window runs over one row per (cell, fetch), bounded by the number of
+    fetches of one extract, never by the size of a geography.
     """
-    per_fetch = cell_fetch_values(rows)
+    per_fetch = cell_fetch_values(rows.repartition(*CELL))
     w = Window.partitionBy(*CELL).orderBy("fetched_at", "fetch_id")
     paired = per_fetch.select(
         *CELL,
