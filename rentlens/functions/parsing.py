@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 # Text of an optional sign and digits, optionally followed by '.' and digits.
 NUMBER_PATTERN = r"^[+-]?[0-9]+([.][0-9]+)?$"
-# The leading signed integer part of a NUMBER_PATTERN match.
-INTEGER_PART_PATTERN = r"^([+-]?[0-9]+)"
+# NUMBER_PATTERN with its signed integer part as group 1.
+INTEGER_PART_PATTERN = r"^([+-]?[0-9]+)(?:[.][0-9]+)?$"
 
 # Quarter codes: '-1' marks an annual figure, '1'..'4' a quarter.
 ANNUAL = "-1"
@@ -36,11 +36,11 @@ def integer_part(c: Column | str, type_name: str = "int") -> Column:
 
     Trims spaces, accepts an optional sign, digits and an optional '.' with
     digits, and drops the fraction (``'2020.0'`` -> 2020, ``'15.7'`` -> 15).
-    Anything else, or a value that overflows ``type_name``, is NULL.
+    Anything else, or a value that overflows ``type_name``, is NULL. One
+    anchored regular expression both validates and extracts.
     """
-    t = F.trim(_col(c))
-    digits = F.regexp_extract(t, INTEGER_PART_PATTERN, 1)
-    return F.when(t.rlike(NUMBER_PATTERN), digits.try_cast(type_name))
+    digits = F.regexp_extract(F.trim(_col(c)), INTEGER_PART_PATTERN, 1)
+    return F.when(digits != "", digits.try_cast(type_name))
 
 
 def decimal_value(c: Column | str) -> Column:
