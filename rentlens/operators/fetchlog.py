@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rentlens.functions.keys import null_safe_condition
 from rentlens.functions.parsing import seconds_between, utc_wall_clock, whole_days_between
 
 TARGET = ["source", "indicator_id", "series", "region"]
@@ -66,11 +67,7 @@ def unanswered(requests: DataFrame) -> DataFrame:
     ok = F.col("http_status") == 200
     last_success = requests.where(ok).groupBy(*TARGET).agg(F.max("requested_at").alias("_last_ok"))
     failures = requests.where(~ok | F.col("http_status").isNull())
-    cond = None
-    for k in TARGET:
-        c = failures[k].eqNullSafe(last_success[k])
-        cond = c if cond is None else cond & c
-    joined = failures.join(last_success, cond, "left")
+    joined = failures.join(last_success, null_safe_condition(failures, last_success, TARGET), "left")
     return joined.where(
         last_success["_last_ok"].isNull() | (last_success["_last_ok"] <= failures["requested_at"])
     ).select(
@@ -84,13 +81,13 @@ def unanswered(requests: DataFrame) -> DataFrame:
 
 def stale_extracts(requests: DataFrame, used_fetch_ids: DataFrame, limit_days: int = 180) -> DataFrame:
     """Indicator extracts whose newest landed fetch is older than ``limit_days``
-    before the newest request of the whole log."""
-    now = requests.agg(F.max("requested_at").alias("now"))
+    before the newest request of the whole log (a scalar subquery)."""
+    now = requests.select(F.max("requested_at")).scalar()
     landed = requests.where((F.col("source") == "indicator") & (F.col("http_status") == 200)).join(
         used_fetch_ids, "fetch_id", "left_semi"
     )
     newest = landed.groupBy("indicator_id", "region").agg(F.max("requested_at").alias("newest"))
-    aged = newest.crossJoin(F.broadcast(now))
+    aged = newest.withColumn("now", now)
     return aged.where(F.col("newest") < F.col("now") - F.expr(f"INTERVAL {int(limit_days)} DAYS")).select(
         "indicator_id",
         "region",

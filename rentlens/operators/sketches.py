@@ -36,11 +36,11 @@ def heavy_geographies(rows: DataFrame, min_share: float = 0.01) -> DataFrame:
     Counts are exact: per-geography counts are combined map-side into one
     small partial count per task and geography before the shuffle, so the
     estimate's error is zero, below any required bound. The total is a
-    single-row aggregate joined as a broadcast.
+    scalar subquery evaluated once.
     """
     counts = rows.groupBy("area", "sub_area").agg(F.count(F.lit(1)).alias("rows"))
-    total = rows.agg(F.count(F.lit(1)).alias("_total"))
-    shared = counts.crossJoin(F.broadcast(total)).withColumn("share", F.col("rows") / F.col("_total"))
+    total = rows.select(F.count(F.lit(1))).scalar()
+    shared = counts.withColumn("share", F.col("rows") / total)
     return shared.where(F.col("share") >= min_share).select("area", "sub_area", "rows", "share")
 
 
