@@ -27,3 +27,29 @@ def test_core_queries_stay_in_the_jvm(spark, small):
                  "gold_inflation_adjusted_rent", "annual_series_all_indicators", "cell_revisions"):
         text = plan_text(getattr(jobs, name)(spark, small))
         assert "PythonUDF" not in text and "ArrowEvalPython" not in text and "BatchEvalPython" not in text, name
+
+
+NAME_JOBS = {"code_list_all_levels", "labelled_rent_panel", "neighbourhood_rent_panel"}
+PURE_JOBS = [
+    "latest_series_snapshot", "annual_series_all_indicators", "gold_started_vs_finished", "gold_before_after_average",
+    "gold_supply_rent_correlation", "positional_supply_rent_correlation", "gold_inflation_adjusted_rent",
+    "panel_as_of", "cell_revisions", "exact_duplicate_rows", "late_published_cells", "cell_parse_audit",
+    "annual_quarter_conflicts", "quarter_completeness", "indicator_coverage", "series_year_gaps",
+    "value_anomaly_flags", "approx_distinct_cells", "heavy_geographies", "stratified_cell_sample",
+    "approx_rent_quantiles", "rent_growth_yoy", "missing_year_interpolation", "exponential_rent_smoothing",
+    "rolling_homes_finished", "rent_trend_forecast", "construction_completion_ratio", "rent_affordability",
+    "top_rent_municipalities", "lagged_supply_rent_correlation", "price_annual_summary", "price_revisions",
+    "price_window_coverage", "cumulative_price_index", "rent_component_gap", "real_rent",
+    "rent_vs_inflation_gap", "fetch_health_report", "approx_fetch_latency_quantiles", "unanswered_requests",
+    "stale_series", "orphan_fetch_references", "document_validation_report", "bronze_neighborhoods",
+    "rent_drivers_regression", "structural_break_years", "hierarchical_reconciliation", *sorted(NAME_JOBS),
+]
+
+
+def test_no_pairing_joins_and_python_only_for_names(spark, small):
+    for name in PURE_JOBS:
+        text = plan_text(getattr(jobs, name)(spark, small))
+        assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text, name
+        assert "BatchEvalPython" not in text, name
+        if name not in NAME_JOBS:
+            assert "ArrowEvalPython" not in text, name
