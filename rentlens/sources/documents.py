@@ -63,7 +63,7 @@ def parse(docs: DataFrame) -> DataFrame:
 
 
 PRICE_RECORD = "array<struct<Anyo:bigint,FK_Periodo:bigint,FK_TipoDato:bigint,Valor:double>>"
-CODE_LIST_TYPE = "map<string,map<string,string>>"
+CODE_LIST_TYPE = "map<string,variant>"  # level -> code list, each read on its own
 
 
 def classify(parsed: DataFrame) -> DataFrame:
@@ -199,5 +199,7 @@ def price_records(classified: DataFrame) -> DataFrame:
 
 def code_list_entries(classified: DataFrame) -> DataFrame:
     """Every (level, code, name) entry of the code lists of distinct documents."""
-    levels = classified.select("fetch_id", F.explode("code_list").alias("level", "codes"))
+    levels = classified.select("fetch_id", F.explode("code_list").alias("level", "codes")).select(
+        "fetch_id", "level", F.try_variant_get("codes", "$", "map<string,string>").alias("codes")
+    )
     return levels.select("fetch_id", "level", F.explode("codes").alias("code", "name"))

@@ -117,3 +117,11 @@ def test_from_real_landing(spark, small):
     n_ids = docs.select("fetch_id").distinct().count()
     assert report.count() == n_ids
     assert report.where(F.col("status").isNull()).count() == 0
+
+
+def test_malformed_level_keeps_other_levels(spark):
+    # Made-up code list whose level 104 is not an object.
+    body = json.dumps({"Àmbits": {"104": "broken", "107": {"1": "Nord", "2": None}}, "valors": []})
+    entries = documents.code_list_entries(documents.classify(documents.parse(landed(spark, [(1, "application/json", body)]))))
+    assert sorted((tuple(r) for r in codes.level_codes(entries, "107").collect()), key=repr) == [("1", "Nord"), ("2", None)]
+    assert codes.level_codes(entries, "104").count() == 0
