@@ -62,7 +62,8 @@ def parse(docs: DataFrame) -> DataFrame:
     )
 
 
-PRICE_RECORD = "array<struct<Anyo:bigint,FK_Periodo:bigint,FK_TipoDato:bigint,Valor:double>>"
+# Declared types of the price-record fields that are kept.
+PRICE_FIELDS = {"Anyo": "bigint", "FK_Periodo": "bigint", "FK_TipoDato": "bigint", "Valor": "double"}
 CODE_LIST_TYPE = "map<string,variant>"  # level -> code list, each read on its own
 
 
@@ -97,7 +98,7 @@ def classify(parsed: DataFrame) -> DataFrame:
         F.transform(rows, lambda e: F.transform(_as_cells(e), cell_text)).alias("rows"),
         F.size(data).alias("n_data"),
         member(doc, "COD", "string").alias("series"),
-        member(doc, PRICE_DATA, PRICE_RECORD).alias("records"),
+        data.alias("records"),
         is_object.alias("code_list_is_object"),
         F.when(is_object, member(doc, CODE_LIST, CODE_LIST_TYPE)).alias("code_list"),
     )
@@ -180,19 +181,21 @@ def unreadable_documents(classified: DataFrame) -> DataFrame:
 def price_records(classified: DataFrame) -> DataFrame:
     """Records of price documents (members COD and array Data), one per element of Data.
 
-    Read with a declared record type; ``Notas`` and the other dropped fields
-    are never read, so their shape cannot affect the result. Repeated records
-    inside a document stay.
+    Each kept field is read with its declared type, record by record;
+    ``Notas`` and the other dropped fields are never read, so their shape
+    cannot affect the result, and one odd record does not hide the others.
+    Repeated records inside a document stay.
     """
     priced = classified.where((F.col("status") == STATUS_PRICE) & F.col("series").isNotNull())
     exploded = priced.select("fetch_id", "received_at", "series", F.posexplode("records").alias("position", "r"))
+    field = {name: F.try_variant_get("r", f"$.{name}", type_name) for name, type_name in PRICE_FIELDS.items()}
     return exploded.select(
         "fetch_id",
         "series",
-        F.col("r.Anyo").alias("year"),
-        F.col("r.FK_Periodo").alias("month"),
-        F.col("r.Valor").alias("value"),
-        F.col("r.FK_TipoDato").alias("type"),
+        field["Anyo"].alias("year"),
+        field["FK_Periodo"].alias("month"),
+        field["Valor"].alias("value"),
+        field["FK_TipoDato"].alias("type"),
         "received_at",
     )
 
