@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rentlens.operators.snapshot import CELL, newest_cells
 from rentlens.plans.merge import NewestTable
+from rentlens.sources.storage import shared_scratch
 from rentlens.streaming.runner import file_stream, run_to_completion
 
 CELL_TABLE_COLUMNS = [*CELL, "value", "fetch_id", "fetched_at"]
@@ -26,6 +27,7 @@ def latest_cells_table(spark: SparkSession, root: str) -> NewestTable:
 def maintain_latest_cells(spark: SparkSession, rows_path: str, root: str,
                           max_files_per_trigger: int | None = None) -> NewestTable:
     """Stream the panel rows under ``rows_path`` into the newest-cells table under ``root``."""
+    shared_scratch(spark)
     table = latest_cells_table(spark, root)
 
     def process(batch: DataFrame, batch_id: int) -> None:
