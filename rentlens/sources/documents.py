@@ -55,11 +55,27 @@ def landing_copies(docs: DataFrame) -> DataFrame:
     return docs.groupBy("fetch_id").agg(F.count(F.lit(1)).alias("copies"))
 
 
+def _single_value(body: Column) -> Column:
+    """False when a body that opens an object or array does not end by closing it.
+
+    ``try_parse_json`` stops after the first complete value and ignores what
+    follows; a body with text after its closing brace is not one JSON value.
+    Only the first and last 64 characters are inspected.
+    """
+    first = F.regexp_extract(F.substring(body, 1, 64), r"^\s*(\S)", 1)
+    last = F.regexp_extract(F.substring(body, -64, 64), r"(\S)\s*$", 1)
+    return (
+        F.when(first == "{", last == "}")
+        .when(first == "[", last == "]")
+        .otherwise(F.lit(True))
+    )
+
+
 def parse(docs: DataFrame) -> DataFrame:
     """Distinct landed documents with the parsed body as ``doc`` (NULL when not one JSON value)."""
-    return distinct_documents(docs).select(
-        "fetch_id", "received_at", "content_type", F.try_parse_json("body").alias("doc")
-    )
+    body = F.col("body")
+    doc = F.when(_single_value(body), F.try_parse_json(body))
+    return distinct_documents(docs).select("fetch_id", "received_at", "content_type", doc.alias("doc"))
 
 
 # Declared types of the price-record fields that are kept.

@@ -125,3 +125,12 @@ def test_malformed_level_keeps_other_levels(spark):
     entries = documents.code_list_entries(documents.classify(documents.parse(landed(spark, [(1, "application/json", body)]))))
     assert sorted((tuple(r) for r in codes.level_codes(entries, "107").collect()), key=repr) == [("1", "Nord"), ("2", None)]
     assert codes.level_codes(entries, "104").count() == 0
+
+
+def test_text_after_the_document_is_not_json(spark):
+    # Made-up bodies: one complete object, one with text after it.
+    bodies = [(1, "application/json", '{"valors": []}\n'), (2, "application/json", '{"valors": []} trailing')]
+    docs = landed(spark, bodies)
+    report = {r.fetch_id: r.status for r in documents.validation_report(
+        documents.classify(documents.parse(docs)), documents.landing_copies(docs)).collect()}
+    assert report == {1: "indicator", 2: "not_json"}
