@@ -58,13 +58,21 @@ def latest_series_snapshot(rows: DataFrame, series: list[str] = SERIES) -> DataF
     """All rows of each series' newest fetch, repeats kept, columns unchanged.
 
     Rows of the same series from older fetches are dropped even when they
-    carry cells the newest fetch lacks. The winners table has one row per
-    series; adaptive execution broadcasts it when its measured size is small
-    and otherwise runs a shuffled semi join with skew splitting.
+    carry cells the newest fetch lacks.
+
+    Plan: the winners table has one row per series. Every fetch repeats its
+    extract's full history, so most fetches win no series at all; a first
+    semi join on the (few) winning fetch ids drops their rows before any
+    shuffle of the panel. The exact per-series semi join then runs on what is
+    left. Adaptive execution broadcasts either side once it has measured it
+    small, and otherwise uses a shuffled join with skew splitting.
     """
-    winners = newest_fetch_per_series(rows, series)
+    keyed = rows.where(F.col("fetch_id").isNotNull() & F.col("indicator_id").isNotNull() & F.col("sub_area").isNotNull())
+    winners = newest_fetch_per_series(keyed, series)
+    winning_fetches = winners.select("fetch_id").distinct()
+    candidates = rows.join(winning_fetches, "fetch_id", "left_semi")
     keys = [*series, "fetch_id"]
-    return rows.join(winners, on=series_join_on(rows, winners, keys), how="left_semi")
+    return candidates.join(winners, on=series_join_on(candidates, winners, keys), how="left_semi")
 
 
 def newest_cells(rows: DataFrame, cell: list[str] = CELL) -> DataFrame:
