@@ -35,9 +35,6 @@ from rentlens.streaming.cells import CELL_TABLE_COLUMNS, maintain_latest_cells
 from rentlens.streaming.documents import ingest_document_stream
 from rentlens.streaming.monitor import monitor_fetch_stream
 
-# Yearly household income, the denominator of rent affordability.
-HOUSEHOLD_INCOME_INDICATOR = 1702
-
 
 # ---------------------------------------------------------------- snapshot
 
@@ -284,7 +281,7 @@ def rent_affordability(spark: SparkSession, root: str) -> DataFrame:
     """Yearly rent as a percentage of household income."""
     return series.ratio_of(
         _indicator(spark, root, bronze.RENT_INDICATOR),
-        _indicator(spark, root, HOUSEHOLD_INCOME_INDICATOR),
+        _indicator(spark, root, bronze.HOUSEHOLD_INCOME_INDICATOR),
         "rent", "income", "burden_pct", scale=1200.0,
     ).select("area", "sub_area", "year", "rent", "income", "burden_pct")
 
