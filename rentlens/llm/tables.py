@@ -29,3 +29,8 @@ def store(df: DataFrame, purpose: str) -> DataFrame:
 def fold(doc_id: str, folds: int) -> F.Column:
     """CRC-32 of the id written as text, modulo ``folds``: decides which rows are held out."""
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % F.lit(folds)
+
+
+def sampled(ids: DataFrame, rows: int) -> DataFrame:
+    """A fixed sample of at most ``rows`` rows of a table with ``doc_id``, small enough to broadcast."""
+    return F.broadcast(ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
