@@ -85,11 +85,11 @@ def borders(inside: np.ndarray, offsets: np.ndarray, cuts: np.ndarray | None = N
     return np.flatnonzero(begins), np.flatnonzero(ends) + 1
 
 
-def split(column: pa.Array) -> Words:
-    """Lower-case A-Z and find the words of every text of a string column."""
+def split(column: pa.Array, word_bytes: np.ndarray = IN_WORD) -> Words:
+    """Lower-case A-Z and find the words, runs of ``word_bytes``, of every text of a string column."""
     raw, offsets = text_bytes(column)
     inside = np.zeros(len(raw) + 1, dtype=bool)
-    inside[:-1] = IN_WORD[raw]
+    inside[:-1] = word_bytes[raw]
     first, ends = borders(inside, offsets)
     lengths = ends - first
     after = np.cumsum(lengths + 1)
