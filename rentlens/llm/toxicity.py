@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from rentlens.llm import tables, words
 
 #: Texts the classifier is fitted on, and words it may use.
-POSITIVE_ROWS = 3_000
-UNLABELLED_ROWS = 9_000
+POSITIVE_ROWS = 2_000
+UNLABELLED_ROWS = 6_000
 VOCABULARY = 5_000
 
 
