@@ -29,9 +29,9 @@ DISCOUNT = 0.75
 #: Steps of one in log10 that a stored probability can take; it reaches down to 10**-16.
 PRECISION = 4000
 #: Bytes of training text for each part of the trie.
-PART_BYTES = 64_000_000
+PART_BYTES = 24_000_000
 #: Entries a counting task gathers before it passes them on.
-GATHERED = 6_000_000
+GATHERED = 1_500_000
 
 _END = np.uint64(0x5EED0F0E2D0F7E87)  # stands for the end of a text
 
