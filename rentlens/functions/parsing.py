@@ -13,9 +13,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Text of an optional sign and digits, optionally followed by '.' and digits.
-NUMBER_PATTERN = r"^[+-]?[0-9]+([.][0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?[0-9]+([.][0-9]+)?\z"
 # NUMBER_PATTERN with its signed integer part as group 1.
-INTEGER_PART_PATTERN = r"^([+-]?[0-9]+)(?:[.][0-9]+)?$"
+INTEGER_PART_PATTERN = r"^([+-]?[0-9]+)(?:[.][0-9]+)?\z"
 
 # Quarter codes: '-1' marks an annual figure, '1'..'4' a quarter.
 ANNUAL = "-1"

@@ -9,7 +9,7 @@ folder and return what they stored.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlens.operators import (
@@ -43,26 +43,44 @@ def latest_series_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return snapshot.latest_series_snapshot(Landing(spark, root).indicator_rows)
 
 
-def current_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """The current panel: the snapshot every bronze panel is cut from."""
-    return latest_series_snapshot(spark, root)
+def current_snapshot(spark: SparkSession, root: str, indicators: Column | None = None) -> DataFrame:
+    """The current panel: the snapshot every bronze panel is cut from.
+
+    A series never depends on another indicator, so a condition on the catalog
+    (``indicators``) is applied to the landed rows before the snapshot is taken.
+    """
+    land = Landing(spark, root)
+    if indicators is None:
+        return latest_series_snapshot(spark, root)
+    wanted = land.indicators.where(indicators).select("indicator_id")
+    return snapshot.latest_series_snapshot(land.indicator_rows.join(wanted, "indicator_id", "left_semi"))
+
+
+def indicator_snapshot(spark: SparkSession, root: str, indicator_id: int) -> DataFrame:
+    """The current panel of one indicator; the filter reaches every scan of the landed panel."""
+    rows = Landing(spark, root).indicator_rows.where(F.col("indicator_id") == indicator_id)
+    return snapshot.latest_series_snapshot(rows)
 
 
 # ---------------------------------------------------------------- bronze
 
 def bronze_rents(spark: SparkSession, root: str) -> DataFrame:
     """The all-string rent panel of the current snapshot."""
-    return bronze.bronze_rents(current_snapshot(spark, root))
+    return bronze.bronze_rents(indicator_snapshot(spark, root, bronze.RENT_INDICATOR))
+
+
+def _homes(spark: SparkSession, root: str, indicator_id: int) -> DataFrame:
+    return bronze.bronze_homes(indicator_snapshot(spark, root, indicator_id), indicator_id)
 
 
 def bronze_homes_started(spark: SparkSession, root: str) -> DataFrame:
     """The all-string panel of homes started."""
-    return bronze.bronze_homes(current_snapshot(spark, root), bronze.HOMES_STARTED_INDICATOR)
+    return _homes(spark, root, bronze.HOMES_STARTED_INDICATOR)
 
 
 def bronze_homes_finished(spark: SparkSession, root: str) -> DataFrame:
     """The all-string panel of homes finished."""
-    return bronze.bronze_homes(current_snapshot(spark, root), bronze.HOMES_FINISHED_INDICATOR)
+    return _homes(spark, root, bronze.HOMES_FINISHED_INDICATOR)
 
 
 def bronze_consumer_index(spark: SparkSession, root: str) -> DataFrame:
@@ -188,12 +206,16 @@ def cell_parse_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def annual_quarter_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Published annual counts that differ from the sum of their quarters."""
-    return quality.annual_quarter_conflicts(current_snapshot(spark, root), Landing(spark, root).indicators)
+    return quality.annual_quarter_conflicts(
+        current_snapshot(spark, root, F.col("measure") == "quantity"), Landing(spark, root).indicators
+    )
 
 
 def quarter_completeness(spark: SparkSession, root: str) -> DataFrame:
     """Quarters present per quarterly series and year."""
-    return quality.quarter_completeness(current_snapshot(spark, root), Landing(spark, root).indicators)
+    return quality.quarter_completeness(
+        current_snapshot(spark, root, F.col("grain") == "quarterly"), Landing(spark, root).indicators
+    )
 
 
 def indicator_coverage(spark: SparkSession, root: str) -> DataFrame:
@@ -231,7 +253,7 @@ def stratified_cell_sample(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_rent_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median and 90th percentile of municipal rents per year."""
-    rents = silver.indicator_values(annual_series_all_indicators(spark, root), bronze.RENT_INDICATOR)
+    rents = _indicator(spark, root, bronze.RENT_INDICATOR)
     municipal = rents.where(F.col("area") == "105")
     return sketches.approx_quantiles(municipal, ["year"], "value", {"p50": 0.5, "p90": 0.9})
 
@@ -240,7 +262,8 @@ def approx_rent_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def _indicator(spark: SparkSession, root: str, indicator_id: int) -> DataFrame:
     """One indicator's annual values per geography and year."""
-    return silver.indicator_values(annual_series_all_indicators(spark, root), indicator_id)
+    annual = silver.annual_series(indicator_snapshot(spark, root, indicator_id), Landing(spark, root).indicators)
+    return silver.indicator_values(annual, indicator_id)
 
 
 def rent_growth_yoy(spark: SparkSession, root: str) -> DataFrame:
@@ -493,29 +516,31 @@ def end_to_end_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- incremental merges
 
-def incremental_panel_merge(spark: SparkSession, root: str) -> DataFrame:
+def incremental_panel_merge(spark: SparkSession, root: str, storage: str | None = None) -> DataFrame:
     """Upsert the landed panel, then newly landed documents, into the stored newest-cell panel.
 
+    ``storage`` is the folder of the table to go on with; without it a new one is begun.
     Documents whose fetch is already in the table's ledger are skipped before
     they are parsed, so merging the same documents again does no work.
     """
     land = Landing(spark, root)
-    table = NewestTable(spark, f"{fresh_root(spark, 'panel-merge')}/state/panel", snapshot.CELL, snapshot.newest_cells)
+    table = NewestTable(spark, f"{storage or fresh_root(spark, 'panel-merge')}/state/panel", snapshot.newest_cells)
     table.upsert(land.indicator_rows.select(*CELL_TABLE_COLUMNS))
     docs = table.unmerged(land.landed_docs)
-    table.upsert(layers.document_panel_rows(docs).select(*CELL_TABLE_COLUMNS))
+    table.upsert(layers.document_panel_rows(docs).select(*CELL_TABLE_COLUMNS), seen=docs)
     return table.read().select(*CELL_TABLE_COLUMNS)
 
 
 PRICE_MONTH_COLUMNS = ["series", "year", "month", "value", "type", "fetch_id", "fetched_at"]
 
 
-def incremental_price_merge(spark: SparkSession, root: str) -> DataFrame:
-    """Upsert landed price records, then price documents, into the stored monthly table."""
+def incremental_price_merge(spark: SparkSession, root: str, storage: str | None = None) -> DataFrame:
+    """Upsert landed price records, then price documents, into the stored monthly table.
+
+    ``storage`` is the folder of the table to go on with; without it a new one is begun.
+    """
     land = Landing(spark, root)
-    table = NewestTable(
-        spark, f"{fresh_root(spark, 'price-merge')}/state/price_months", ["series", "year", "month"], newest_price_months
-    )
+    table = NewestTable(spark, f"{storage or fresh_root(spark, 'price-merge')}/state/price_months", newest_price_months)
     records = land.price_records.select(
         "series",
         F.col("anyo").alias("year"),
@@ -526,7 +551,8 @@ def incremental_price_merge(spark: SparkSession, root: str) -> DataFrame:
         "fetched_at",
     )
     table.upsert(records)
-    docs = layers.document_price_rows(table.unmerged(land.landed_docs)).select(
+    landed = table.unmerged(land.landed_docs)
+    docs = layers.document_price_rows(landed).select(
         "series",
         F.col("anyo").alias("year"),
         F.col("fk_periodo").alias("month"),
@@ -535,7 +561,7 @@ def incremental_price_merge(spark: SparkSession, root: str) -> DataFrame:
         "fetch_id",
         "fetched_at",
     )
-    table.upsert(docs)
+    table.upsert(docs, seen=landed)
     return table.read().select(*PRICE_MONTH_COLUMNS)
 
 
@@ -569,17 +595,10 @@ def rent_drivers_regression(spark: SparkSession, root: str) -> DataFrame:
     return modelling.rent_drivers(growth, finished, december, first_year=gold.FIRST_YEAR)
 
 
-def geography_clustering(spark: SparkSession, root: str, first_year: int = 2005, last_year: int = 2023,
-                         k: int = 4) -> DataFrame:
-    """K-means segments of municipalities by the shape of their yearly rent changes.
-
-    Gaps inside a municipality's series are filled by interpolation first;
-    municipalities not covering the whole window are left out.
-    """
-    rents = series.interpolate_missing_years(_indicator(spark, root, bronze.RENT_INDICATOR)).where(
-        F.col("area") == "105"
-    )
-    return modelling.cluster_trajectories(modelling.rent_trajectories(rents, first_year, last_year), k=k)
+def geography_clustering(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
+    """K-means segments of all municipalities by the shape of their yearly rent changes."""
+    rents = _indicator(spark, root, bronze.RENT_INDICATOR).where(F.col("area") == "105")
+    return modelling.cluster_trajectories(modelling.rent_trajectories(series.interpolate_missing_years(rents)), k=k)
 
 
 def structural_break_years(spark: SparkSession, root: str) -> DataFrame:
@@ -587,17 +606,49 @@ def structural_break_years(spark: SparkSession, root: str) -> DataFrame:
     return modelling.structural_breaks(annual_series_all_indicators(spark, root), ["indicator_id", "area", "sub_area"])
 
 
+def _counts(spark: SparkSession, root: str) -> DataFrame:
+    """Annual values of all indicators that count things."""
+    panel = current_snapshot(spark, root, F.col("measure") == "quantity")
+    annual = silver.annual_series(panel, Landing(spark, root).indicators)
+    return annual.select("indicator_id", "area", "sub_area", "year", "value")
+
+
 def hierarchical_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Municipal counts scaled to their region's total, and neighbourhood counts
     to their (reconciled) municipality's total, per quantity indicator and year."""
-    land = Landing(spark, root)
-    quantity_ids = F.broadcast(land.indicators.where(F.col("measure") == "quantity").select("indicator_id"))
-    values = annual_series_all_indicators(spark, root).join(quantity_ids, "indicator_id").select(
-        "indicator_id", "area", "sub_area", "year", "value"
-    )
-    regions = modelling.region_membership(land.indicator_rows, _requests(spark, root))
-    municipal = modelling.proportional_reconciliation(values.where(F.col("area") == "105"), values, regions)
+    values = _counts(spark, root)
+    membership = modelling.membership(Landing(spark, root).geographies)
+    municipal = modelling.proportional_reconciliation(values.where(F.col("area") == "105"), values, membership)
     towns = municipal.select("indicator_id", "area", "sub_area", "year", F.col("reconciled").alias("value"))
-    hoods = modelling.prefix_membership(values, values)
-    neighbourhood = modelling.proportional_reconciliation(values.where(F.col("area") == "107"), towns, hoods)
+    neighbourhood = modelling.proportional_reconciliation(values.where(F.col("area") == "107"), towns, membership)
     return municipal.unionByName(neighbourhood)
+
+
+def rollup_gap_report(spark: SparkSession, root: str) -> DataFrame:
+    """Counts published for regions and municipalities beside the sum of the geographies directly below."""
+    return modelling.rollup_gaps(_counts(spark, root), Landing(spark, root).geographies)
+
+
+# ---------------------------------------------------------------- answers
+
+def rent_vs_inflation_adjusted_share(spark: SparkSession, root: str) -> DataFrame:
+    """Share of years whose rent exceeded the previous matched year's rent grown by inflation."""
+    return gold.share_above_inflation(
+        silver_annual_rent_unordered(spark, root), silver_consumer_index_unordered(spark, root)
+    )
+
+
+def answers_per_geography(spark: SparkSession, root: str) -> DataFrame:
+    """The three questions answered for every geography in one table."""
+    return gold.answers(
+        silver_homes_finished(spark, root),
+        silver_annual_rent_unordered(spark, root),
+        silver_consumer_index_unordered(spark, root),
+    )
+
+
+def housing_shortfall(spark: SparkSession, root: str) -> DataFrame:
+    """New households against homes finished per geography and year, with the shortage since 2005."""
+    return gold.housing_shortfall(
+        _indicator(spark, root, bronze.HOUSEHOLDS_INDICATOR), _indicator(spark, root, bronze.HOMES_FINISHED_INDICATOR)
+    )

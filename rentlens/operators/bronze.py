@@ -15,6 +15,7 @@ RENT_INDICATOR = 1660
 HOMES_STARTED_INDICATOR = 1330
 HOMES_FINISHED_INDICATOR = 1331
 # Yearly household income, the denominator of rent affordability.
+HOUSEHOLDS_INDICATOR = 1501
 HOUSEHOLD_INCOME_INDICATOR = 1702
 # Price series: the national headline annual rate and its rent component.
 NATIONAL_HEADLINE_SERIES = "CPI-NAT-GEN"

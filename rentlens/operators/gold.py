@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from rentlens.functions.keys import null_safe_condition
+from rentlens.functions.keys import null_safe_condition, null_safe_join
 from rentlens.functions.stats import complete_pairs, pearson
 
 GEOGRAPHY = ["area", "sub_area"]
@@ -124,3 +124,53 @@ def inflation_adjusted_rent(rent: DataFrame, cpi: DataFrame, month: int = YEAR_E
         "amount",
         (F.lag("amount").over(w) * (F.lit(1.0) + F.col("_rate") / F.lit(100.0))).alias("adjusted_price"),
     )
+
+
+def share_above_inflation(rent: DataFrame, cpi: DataFrame, month: int = YEAR_END_MONTH) -> DataFrame:
+    """Per geography, how many years' rent exceeded the previous matched year's rent grown by inflation.
+
+    A matched year has a year-end row, if only with a NULL rate. It is compared when its rent,
+    its rate and the previous matched year's rent are known.
+    """
+    yearly = rent.where(F.col("year").isNotNull()).groupBy(*GEOGRAPHY, "year").agg(F.avg("amount").alias("rent"))
+    rates = F.broadcast(cpi.where(F.col("month") == month).select("year", F.col("value").alias("rate")))
+    before = F.lag("rent").over(Window.partitionBy(*GEOGRAPHY).orderBy("year"))
+    above = yearly.join(rates, "year").select(*GEOGRAPHY, (F.col("rent") > before * (1 + F.col("rate") / 100)).alias("above"))
+    counted = above.groupBy(*GEOGRAPHY).agg(F.count("above").alias("years"), F.count_if("above").alias("years_above"))
+    return counted.where("years > 0").withColumn("share_above", F.col("years_above") / F.col("years"))
+
+
+def answers(finished: DataFrame, rent: DataFrame, cpi: DataFrame) -> DataFrame:
+    """More or fewer homes, homes against rent, and rent against inflation, for every geography.
+
+    A NULL area is a geography level of its own, also when homes meet rents.
+    """
+    none = "\x00"  # stands for a NULL area, which plain joins would not match
+    finished, rent = (df.withColumn("area", F.coalesce("area", F.lit(none))) for df in (finished, rent))
+    every = finished.select(*GEOGRAPHY).unionByName(rent.select(*GEOGRAPHY)).distinct()
+    before, after = F.col("avg_before"), F.col("avg_after")
+    building = F.when(after > before, "more").when(after < before, "fewer").when(after == before, "same")
+    joined = (
+        every.join(before_after_average(finished), GEOGRAPHY, "left")
+        .join(supply_rent_correlation(finished, rent), GEOGRAPHY, "left")
+        .join(share_above_inflation(rent, cpi), GEOGRAPHY, "left")
+    )
+    return joined.select(
+        F.when(F.col("area") != none, F.col("area")).alias("area"), "sub_area", "avg_before", "avg_after", building.alias("building"),
+        *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) if c != "homes_rent_r" else F.col("pearson_r").alias(c)
+          for c in ("n_pairs", "homes_rent_r", "years", "years_above")),
+        "share_above",
+    )
+
+
+def housing_shortfall(households: DataFrame, finished: DataFrame, first_year: int = FIRST_YEAR) -> DataFrame:
+    """New households less homes finished, per year and summed up since ``first_year``."""
+    keys = [*GEOGRAPHY, "year"]
+    last = households.select(*GEOGRAPHY, (F.col("year") + 1).alias("year"), F.col("value").alias("last"))
+    grown = null_safe_join(households.select(*keys, F.col("value").alias("now")), last, keys)
+    rows = null_safe_join(grown, finished.select(*keys, F.col("value").alias("homes_finished")), keys)
+    new = F.col("now") - F.col("last")
+    rows = rows.where(F.col("year") >= first_year).select(
+        *keys, new.alias("new_households"), "homes_finished", (new - F.col("homes_finished")).alias("shortfall")
+    )
+    return rows.withColumn("total_shortfall", F.sum("shortfall").over(Window.partitionBy(*GEOGRAPHY).orderBy("year")))

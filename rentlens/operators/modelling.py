@@ -73,42 +73,46 @@ def rent_drivers(growth: DataFrame, finished: DataFrame, december: DataFrame, fi
     )
 
 
-def rent_trajectories(values: DataFrame, first_year: int, last_year: int) -> DataFrame:
-    """Per geography, the vector of yearly log-changes of rent from first_year to last_year.
+def rent_trajectories(values: DataFrame, min_changes: int = 3) -> DataFrame:
+    """Per geography, the vector of its yearly log-changes of rent over all years of the data.
 
-    Only geographies with every year of the window present are kept. Each
-    vector has one entry per calendar year of the window, a fixed length.
+    A year in which a geography has no change takes the mean change of all geographies
+    in that year, so an incomplete series neither drops out nor stands apart.
+    ``changes`` is NULL for geographies with fewer than ``min_changes`` of their own.
     """
-    window = values.where(F.col("year").between(first_year, last_year) & (F.col("value") > 0))
-    per_geo = window.groupBy(*GEOGRAPHY).agg(
-        F.array_sort(F.collect_list(F.struct("year", "value"))).alias("points"),
-        F.count(F.lit(1)).alias("n_years"),
-    ).where(F.col("n_years") == last_year - first_year + 1)
-    logs = F.transform("points", lambda p: F.log(p["value"]))
-    changes = F.transform(F.slice(logs, 2, last_year - first_year), lambda v, i: v - F.element_at(logs, i + 1))
+    by_year = Window.partitionBy(*GEOGRAPHY).orderBy("year")
+    logs = values.where(F.col("year").isNotNull() & (F.col("value") > 0)).withColumn("log", F.log("value"))
+    step = F.when(F.lag("year").over(by_year) == F.col("year") - 1, F.col("log") - F.lag("log").over(by_year))
+    steps = logs.withColumn("step", step)
+    # One row per calendar year.
+    means = steps.groupBy("year").agg(F.avg("step").alias("mean")).where("mean is not null").orderBy("year").collect()
+    per_geo = steps.groupBy(*GEOGRAPHY).agg(
+        F.count(F.lit(1)).cast("int").alias("n_years"),
+        F.count("step").alias("n_changes"),
+        F.avg("step").alias("mean_change"),
+        F.map_from_entries(F.collect_list(F.when(F.col("step").isNotNull(), F.struct("year", "step")))).alias("own"),
+    )
+    filled = [F.coalesce(F.try_element_at("own", F.lit(r.year)), F.lit(r.mean)) for r in means]
+    changes = F.array(*filled).cast("array<double>")
     return per_geo.select(
-        *GEOGRAPHY,
-        F.col("n_years").cast("int").alias("n_years"),
-        changes.alias("changes"),
-        (F.element_at(logs, -1) - F.element_at(logs, 1)).alias("total_log_change"),
+        *GEOGRAPHY, "n_years", "mean_change", F.when(F.col("n_changes") >= min_changes, changes).alias("changes")
     )
 
 
 def cluster_trajectories(trajectories: DataFrame, k: int = 4, seed: int = 1) -> DataFrame:
     """K-means clusters of rent trajectories (Spark ML, k-means|| initialisation).
 
-    Geographies in one cluster share the shape of their yearly rent changes.
-    ``mean_growth_pct`` is the geography's average yearly change.
+    Geographies in one cluster share the shape of their yearly rent changes; those
+    without enough changes come out with a NULL cluster. ``mean_growth_pct`` is the
+    geography's average yearly change.
     """
-    data = trajectories.withColumn("features", array_to_vector("changes"))
-    n_years = F.col("n_years") - 1
+    growth = (F.lit(100.0) * (F.exp("mean_change") - 1)).alias("mean_growth_pct")
+    short = trajectories.where("changes is null").select(*GEOGRAPHY, F.lit(None).cast("int").alias("cluster"), "n_years", growth)
+    data = trajectories.where("changes is not null").withColumn("features", array_to_vector("changes"))
+    if data.isEmpty():
+        return short
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(data)
-    return model.transform(data).select(
-        *GEOGRAPHY,
-        F.col("cluster").cast("int").alias("cluster"),
-        "n_years",
-        (F.lit(100.0) * (F.exp(F.col("total_log_change") / n_years) - 1)).alias("mean_growth_pct"),
-    )
+    return model.transform(data).select(*GEOGRAPHY, F.col("cluster").cast("int").alias("cluster"), "n_years", growth).unionByName(short)
 
 
 def structural_breaks(series: DataFrame, keys: list[str], min_points: int = 3, origin: int = 2000) -> DataFrame:
@@ -170,30 +174,43 @@ def structural_breaks(series: DataFrame, keys: list[str], min_points: int = 3, o
     )
 
 
+def membership(geographies: DataFrame) -> DataFrame:
+    """(area, sub_area) of each geography beside those of the one it belongs to."""
+    parents = geographies.select(F.col("area").alias("parent_area"), F.col("sub_area").alias("parent_sub_area"))
+    return geographies.join(parents, "parent_sub_area").select("area", "sub_area", "parent_area", "parent_sub_area")
+
+
 def proportional_reconciliation(children: DataFrame, parents: DataFrame, membership: DataFrame) -> DataFrame:
     """Scale child values so they add up to their parent's total, per indicator and year.
 
     ``children`` and ``parents`` hold (indicator_id, area, sub_area, year,
     value); ``membership`` maps (area, sub_area) of a child to
-    (parent_area, parent_sub_area). A child keeps its value when the
-    children's sum is 0 or the parent has no total that year.
+    (parent_area, parent_sub_area). Every child comes out: it keeps its value when it
+    has no parent or the parent no total that year, and takes an equal share of the
+    total when the children's sum is 0.
     """
-    c = children.join(membership, ["area", "sub_area"])
-    sums = c.groupBy("indicator_id", "parent_area", "parent_sub_area", "year").agg(
+    keys = ["indicator_id", "parent_area", "parent_sub_area", "year"]
+    c = children.join(membership, ["area", "sub_area"], "left")
+    sums = c.where("parent_sub_area is not null").groupBy(*keys).agg(
         F.sum("value").alias("children_sum"), F.count(F.lit(1)).alias("n_children")
     )
-    p = parents.select(
-        "indicator_id",
-        F.col("area").alias("parent_area"),
-        F.col("sub_area").alias("parent_sub_area"),
-        "year",
-        F.col("value").alias("parent_total"),
+    totals = sums.join(
+        parents.select(
+            "indicator_id",
+            F.col("area").alias("parent_area"),
+            F.col("sub_area").alias("parent_sub_area"),
+            "year",
+            F.col("value").alias("parent_total"),
+        ),
+        keys,
+        "left",
     )
-    keys = ["indicator_id", "parent_area", "parent_sub_area", "year"]
-    totals = sums.join(p, keys, "left")
-    factor = F.when((F.col("children_sum") != 0) & F.col("parent_total").isNotNull(),
-                    F.col("parent_total") / F.col("children_sum")).otherwise(F.lit(1.0))
-    return c.join(totals, keys).select(
+    share = (
+        F.when(F.col("parent_total").isNull(), F.col("value"))
+        .when(F.col("children_sum") == 0, F.col("parent_total") / F.col("n_children"))
+        .otherwise(F.col("value") * (F.col("parent_total") / F.col("children_sum")))
+    )
+    return c.join(totals, keys, "left").select(
         "indicator_id",
         "area",
         "sub_area",
@@ -203,38 +220,24 @@ def proportional_reconciliation(children: DataFrame, parents: DataFrame, members
         "parent_sub_area",
         "parent_total",
         "children_sum",
-        (F.col("value") * factor).alias("reconciled"),
+        share.alias("reconciled"),
     )
 
 
-def region_membership(rows: DataFrame, requests: DataFrame, child_area: str = "105",
-                      parent_area: str = "104") -> DataFrame:
-    """Which region each municipality belongs to, from the extracts that carry it.
+def rollup_gaps(values: DataFrame, geographies: DataFrame) -> DataFrame:
+    """Each geography's count beside the sum of those directly below it, per indicator and year.
 
-    Every extract covers one region (its request's ``region``). A municipality
-    carried by the extracts of exactly one region belongs to it; one carried
-    by several (the reference city is in every extract) gets no parent.
+    A row needs a count of its own and one from a child at least; ``children`` counts the
+    registered ones, ``reporting`` those with a value that year.
     """
-    fetch_region = requests.select("fetch_id", "region").where(F.col("region").isNotNull()).dropDuplicates(["fetch_id"])
-    carried = rows.where(F.col("area") == child_area).select("fetch_id", "area", "sub_area").distinct()
-    by_region = carried.join(fetch_region, "fetch_id").select("area", "sub_area", "region").distinct()
-    unique = by_region.groupBy("area", "sub_area").agg(
-        F.count(F.lit(1)).alias("_n"), F.first("region").alias("region")
-    ).where(F.col("_n") == 1)
-    return unique.select("area", "sub_area", F.lit(parent_area).alias("parent_area"),
-                         F.col("region").alias("parent_sub_area"))
-
-
-def prefix_membership(children: DataFrame, parents: DataFrame, child_area: str = "107",
-                      parent_area: str = "105", suffix_digits: int = 2) -> DataFrame:
-    """Neighbourhood -> municipality by code: a neighbourhood code is its
-    municipality's code followed by ``suffix_digits`` digits. Only parents
-    present in ``parents`` are used (an equi-join, no pairing)."""
-    kids = children.where(F.col("area") == child_area).select("area", "sub_area").distinct()
-    cand = kids.where(F.length("sub_area") > suffix_digits).select(
-        "area", "sub_area", F.expr(f"substring(sub_area, 1, length(sub_area) - {suffix_digits})").alias("parent_sub_area")
-    )
-    known = parents.where(F.col("area") == parent_area).select(F.col("sub_area").alias("parent_sub_area")).distinct()
-    return cand.join(known, "parent_sub_area").select(
-        "area", "sub_area", F.lit(parent_area).alias("parent_area"), "parent_sub_area"
+    known = values.join(geographies.select("area", "sub_area", "parent_sub_area"), ["area", "sub_area"])
+    below = known.where("parent_sub_area is not null").groupBy(
+        "indicator_id", F.col("parent_sub_area").alias("sub_area"), "year"
+    ).agg(F.count(F.lit(1)).alias("reporting"), F.sum("value").alias("children_sum"))
+    size = geographies.where("parent_sub_area is not null").groupBy(F.col("parent_sub_area").alias("sub_area")).agg(
+        F.count(F.lit(1)).alias("children")
+    )
+    return known.drop("parent_sub_area").join(below, ["indicator_id", "sub_area", "year"]).join(size, "sub_area").select(
+        "indicator_id", "area", "sub_area", "year", F.col("value").alias("published"), "children", "reporting",
+        "children_sum", (F.col("value") - F.col("children_sum")).alias("gap"),
     )

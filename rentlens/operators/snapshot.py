@@ -148,7 +148,7 @@ def period_end(year: str = "year", quarter: str = "quarter"):
     """
     y = F.col(year)
     q = F.col(quarter)
-    valid = y.rlike(r"^[0-9]{4}$") & q.isin("-1", "1", "2", "3", "4")
+    valid = y.rlike(r"^[0-9]{4}\z") & q.isin("-1", "1", "2", "3", "4")
     yi = y.try_cast("int")
     qi = q.try_cast("int")
     end_year = F.when(qi == -1, yi + 1).when(qi == 4, yi + 1).otherwise(yi)

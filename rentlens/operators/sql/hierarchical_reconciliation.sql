@@ -31,27 +31,25 @@ annual_series AS (
 ),
 vals AS (SELECT s.indicator_id, area, sub_area, year, value FROM annual_series AS s
             JOIN indicators AS i ON s.indicator_id = i.indicator_id WHERE i.measure = 'quantity'),
-req AS (SELECT DISTINCT ON (fetch_id) fetch_id, region FROM fetches),
-carried AS (SELECT DISTINCT r.area, r.sub_area, q.region FROM (SELECT DISTINCT fetch_id, area, sub_area FROM indicator_rows WHERE area = '105') AS r
-               JOIN req AS q ON r.fetch_id = q.fetch_id WHERE q.region IS NOT NULL),
-regions AS (SELECT area, sub_area, '104' AS parent_area, any_value(region) AS parent_sub_area FROM carried
-               GROUP BY area, sub_area HAVING count(*) = 1),
-m_children AS (SELECT v.*, parent_area, parent_sub_area FROM vals AS v JOIN regions USING (area, sub_area) WHERE v.area = '105'),
-m_sums AS (SELECT indicator_id, parent_area, parent_sub_area, year, sum(value) AS children_sum FROM m_children GROUP BY ALL),
-m_tot AS (SELECT s.*, p.value AS parent_total FROM m_sums AS s LEFT JOIN vals AS p
-             ON p.indicator_id = s.indicator_id AND p.area = s.parent_area AND p.sub_area = s.parent_sub_area AND p.year = s.year),
-municipal AS (SELECT c.indicator_id, c.area, c.sub_area, c.year, c.value, c.parent_area, c.parent_sub_area, t.parent_total, t.children_sum,
-                          c.value * CASE WHEN t.children_sum <> 0 AND t.parent_total IS NOT NULL THEN t.parent_total / t.children_sum ELSE 1.0 END AS reconciled
-                   FROM m_children AS c JOIN m_tot AS t USING (indicator_id, parent_area, parent_sub_area, year)),
-hoods AS (SELECT k.area, k.sub_area, '105' AS parent_area, k.p AS parent_sub_area
-             FROM (SELECT DISTINCT area, sub_area, substring(sub_area, 1, length(sub_area) - 2) AS p FROM vals
-                   WHERE area = '107' AND length(sub_area) > 2) AS k
-             JOIN (SELECT DISTINCT sub_area FROM vals WHERE area = '105') AS m ON m.sub_area = k.p),
-n_children AS (SELECT v.*, parent_area, parent_sub_area FROM vals AS v JOIN hoods USING (area, sub_area) WHERE v.area = '107'),
-n_sums AS (SELECT indicator_id, parent_area, parent_sub_area, year, sum(value) AS children_sum FROM n_children GROUP BY ALL),
-n_tot AS (SELECT s.*, p.reconciled AS parent_total FROM n_sums AS s LEFT JOIN municipal AS p
-             ON p.indicator_id = s.indicator_id AND p.area = s.parent_area AND p.sub_area = s.parent_sub_area AND p.year = s.year),
-neighbourhood AS (SELECT c.indicator_id, c.area, c.sub_area, c.year, c.value, c.parent_area, c.parent_sub_area, t.parent_total, t.children_sum,
-                          c.value * CASE WHEN t.children_sum <> 0 AND t.parent_total IS NOT NULL THEN t.parent_total / t.children_sum ELSE 1.0 END AS reconciled
-                   FROM n_children AS c JOIN n_tot AS t USING (indicator_id, parent_area, parent_sub_area, year))
-SELECT * FROM municipal UNION ALL SELECT * FROM neighbourhood
+links AS (SELECT g.area, g.sub_area, p.area AS parent_area, p.sub_area AS parent_sub_area
+          FROM geographies AS g JOIN geographies AS p ON p.sub_area = g.parent_sub_area),
+m_children AS (SELECT v.*, parent_area, parent_sub_area FROM vals AS v LEFT JOIN links USING (area, sub_area) WHERE v.area = '105'),
+m_sums AS (SELECT indicator_id, parent_area, parent_sub_area, year, sum(value) AS children_sum, count(*) AS n
+           FROM m_children WHERE parent_sub_area IS NOT NULL GROUP BY ALL),
+municipal AS (
+  SELECT c.*, p.value AS parent_total, s.children_sum,
+         CASE WHEN p.value IS NULL THEN c.value WHEN s.children_sum = 0 THEN p.value / s.n
+              ELSE c.value * (p.value / s.children_sum) END AS reconciled
+  FROM m_children AS c LEFT JOIN m_sums AS s USING (indicator_id, parent_area, parent_sub_area, year)
+  LEFT JOIN vals AS p ON p.indicator_id = c.indicator_id AND p.area = c.parent_area AND p.sub_area = c.parent_sub_area AND p.year = c.year),
+n_children AS (SELECT v.*, parent_area, parent_sub_area FROM vals AS v LEFT JOIN links USING (area, sub_area) WHERE v.area = '107'),
+n_sums AS (SELECT indicator_id, parent_area, parent_sub_area, year, sum(value) AS children_sum, count(*) AS n
+           FROM n_children WHERE parent_sub_area IS NOT NULL GROUP BY ALL),
+neighbourhood AS (
+  SELECT c.*, p.reconciled AS parent_total, s.children_sum,
+         CASE WHEN p.reconciled IS NULL THEN c.value WHEN s.children_sum = 0 THEN p.reconciled / s.n
+              ELSE c.value * (p.reconciled / s.children_sum) END AS reconciled
+  FROM n_children AS c LEFT JOIN n_sums AS s USING (indicator_id, parent_area, parent_sub_area, year)
+  LEFT JOIN municipal AS p ON p.indicator_id = c.indicator_id AND p.area = c.parent_area AND p.sub_area = c.parent_sub_area AND p.year = c.year)
+SELECT indicator_id, area, sub_area, year, value, parent_area, parent_sub_area, parent_total, children_sum, reconciled
+FROM (SELECT * FROM municipal UNION ALL SELECT * FROM neighbourhood)

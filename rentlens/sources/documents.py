@@ -41,8 +41,12 @@ def _as_cells(element: Column) -> Column:
 
 
 def cell_text(cell: Column) -> Column:
-    """A JSON cell as text: strings unchanged, numbers as decimal text, null as NULL."""
-    return F.try_variant_get(cell, "$", "string")
+    """A JSON cell as text: strings unchanged, numbers as plain decimal text, null as NULL."""
+    text = F.try_variant_get(cell, "$", "string")
+    # Large and small numbers read as 1.5E7; written out they stay readable to the parsing rules.
+    plain = F.regexp_replace(F.try_variant_get(cell, "$", "decimal(38,12)").cast("string"), r"[.]?0+\z", "")
+    scientific = text.rlike(r"^-?[0-9.]+E-?[0-9]+\z") & (F.schema_of_variant(cell) == "DOUBLE")
+    return F.when(scientific & plain.isNotNull() & (plain != ""), plain).otherwise(text)
 
 
 def distinct_documents(docs: DataFrame) -> DataFrame:
@@ -55,29 +59,22 @@ def landing_copies(docs: DataFrame) -> DataFrame:
     return docs.groupBy("fetch_id").agg(F.count(F.lit(1)).alias("copies"))
 
 
-def _single_value(body: Column) -> Column:
-    """False when a body that opens an object or array does not end by closing it.
+def parse(docs: DataFrame) -> DataFrame:
+    """Distinct landed documents with the parsed body as ``doc`` (NULL when not one JSON value).
 
-    ``try_parse_json`` stops after the first complete value and ignores what
-    follows; a body with text after its closing brace is not one JSON value.
-    Only the first and last 64 characters are inspected.
+    ``try_parse_json`` ignores what follows the first complete value, so the body is
+    parsed as a member of an object that has another member after it: only a body that
+    is exactly one value, blanks aside, leaves that last member in place.
     """
-    first = F.regexp_extract(F.substring(body, 1, 64), r"^\s*(\S)", 1)
-    last = F.regexp_extract(F.substring(body, -64, 64), r"(\S)\s*$", 1)
-    return (
-        F.when(first == "{", last == "}")
-        .when(first == "[", last == "]")
-        .otherwise(F.lit(True))
+    framed = F.try_parse_json(F.concat(F.lit('{"body":'), F.col("body"), F.lit(',"end":true}')))
+    return distinct_documents(docs).select("fetch_id", "received_at", "content_type", framed.alias("framed")).select(
+        "fetch_id",
+        "received_at",
+        "content_type",
+        F.when(member("framed", "end", "boolean"), member("framed", "body", "variant")).alias("doc"),
     )
 
 
-def parse(docs: DataFrame) -> DataFrame:
-    """Distinct landed documents with the parsed body as ``doc`` (NULL when not one JSON value)."""
-    body = F.col("body")
-    doc = F.when(_single_value(body), F.try_parse_json(body))
-    return distinct_documents(docs).select("fetch_id", "received_at", "content_type", doc.alias("doc"))
-
-
 # Declared types of the price-record fields that are kept.
 PRICE_FIELDS = {"Anyo": "bigint", "FK_Periodo": "bigint", "FK_TipoDato": "bigint", "Valor": "double"}
 CODE_LIST_TYPE = "map<string,variant>"  # level -> code list, each read on its own

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 # The tables of the landing zone and what each holds.
 TABLES = {
     "indicators": "catalog of indicators: id, title, unit, measure, grain, topic",
+    "geographies": "register of geographies: code, level, and the geography each belongs to",
     "fetches": "API request log: one line per request (lines may repeat)",
     "indicator_rows": "positional rows of landed indicator extracts, all cells as text",
     "landed_docs": "raw response bodies (JSON documents or error pages)",
@@ -38,6 +39,10 @@ class Landing:
     def indicators(self) -> DataFrame:
         return self.table("indicators")
 
+    @property
+    def geographies(self) -> DataFrame:
+        return self.table("geographies")
+
     @property
     def fetches(self) -> DataFrame:
         return self.table("fetches")

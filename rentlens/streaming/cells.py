@@ -1,6 +1,6 @@
 """Keeping the newest value of every panel cell current from a stream of fetched rows.
 
-Each micro-batch is upserted into a stored, bucket-partitioned table (see
+Each micro-batch is merged into a stored table (see
 :class:`rentlens.plans.merge.NewestTable`). Rows of an older fetch arriving
 after a newer one never replace it, because the merge resolves newest-wins
 over old and new rows together. Streaming state lives in the stored table
@@ -21,7 +21,7 @@ CELL_TABLE_COLUMNS = [*CELL, "value", "fetch_id", "fetched_at"]
 
 
 def latest_cells_table(spark: SparkSession, root: str) -> NewestTable:
-    return NewestTable(spark, f"{root}/state/latest_cells", CELL, newest_cells, ledger=False)
+    return NewestTable(spark, f"{root}/state/latest_cells", newest_cells, ledger=False)
 
 
 def maintain_latest_cells(spark: SparkSession, rows_path: str, root: str,

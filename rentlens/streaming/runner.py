@@ -29,7 +29,8 @@ def file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     file; a single file is watched through its folder with a name filter.
     """
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
+    # Files count however old they are; by default a stream skips those over a week older than the newest.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if _is_directory(spark, path):

@@ -9,7 +9,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-LANDING_TABLES = ["indicators", "fetches", "indicator_rows", "landed_docs", "price_records"]
+LANDING_TABLES = ["indicators", "fetches", "geographies", "indicator_rows", "landed_docs", "price_records"]
 
 
 def duckdb_over(root: str) -> duckdb.DuckDBPyConnection:

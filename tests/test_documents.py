@@ -134,3 +134,14 @@ def test_text_after_the_document_is_not_json(spark):
     report = {r.fetch_id: r.status for r in documents.validation_report(
         documents.classify(documents.parse(docs)), documents.landing_copies(docs)).collect()}
     assert report == {1: "indicator", 2: "not_json"}
+
+
+def test_a_body_is_one_json_value(spark):
+    # Made-up bodies.
+    rows = '{"valors":[["104","1","2020","-1",1.5e7]]}'
+    bodies = [rows + " " * 100, rows + rows, rows[:-1], rows + "]", "", "<html>", " " * 90 + rows, rows + ",1"]
+    table = [(i, None, "application/json", b) for i, b in enumerate(bodies)]
+    docs = spark.createDataFrame(table, "fetch_id long, received_at timestamp, content_type string, body string")
+    found = {r.fetch_id: r for r in documents.classify(documents.parse(docs)).collect()}
+    assert [found[i].status for i in range(len(bodies))] == ["indicator", *["not_json"] * 5, "indicator", "not_json"]
+    assert found[0].rows[0][4] == "15000000"

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import os
+import time
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from rentlens.operators import snapshot
@@ -23,10 +27,10 @@ def test_upsert_is_order_free_and_idempotent(spark, odd, scratch):
     parts = [rows.where(part == i) for i in range(3)]
     want = rows_of(snapshot.newest_cells(rows), CELL_TABLE_COLUMNS)
 
-    forward = NewestTable(spark, f"{scratch}/forward", snapshot.CELL, snapshot.newest_cells, ledger=False)
+    forward = NewestTable(spark, f"{scratch}/forward", snapshot.newest_cells, ledger=False)
     for p in parts:
         forward.upsert(p)
-    backward = NewestTable(spark, f"{scratch}/backward", snapshot.CELL, snapshot.newest_cells, ledger=False)
+    backward = NewestTable(spark, f"{scratch}/backward", snapshot.newest_cells, ledger=False)
     for p in reversed(parts):
         backward.upsert(p)
     backward.upsert(parts[1])
@@ -36,7 +40,7 @@ def test_upsert_is_order_free_and_idempotent(spark, odd, scratch):
 
 def test_ledger_skips_merged_fetches(spark, small, scratch):
     rows = spark.read.parquet(f"{small}/indicator_rows.parquet").select(*CELL_TABLE_COLUMNS)
-    table = NewestTable(spark, f"{scratch}/panel", snapshot.CELL, snapshot.newest_cells)
+    table = NewestTable(spark, f"{scratch}/panel", snapshot.newest_cells)
     assert table.upsert(rows) > 0
     before = rows_of(table.read(), CELL_TABLE_COLUMNS)
     assert table.upsert(rows) == 0
@@ -80,7 +84,10 @@ def test_fetch_monitor_counts_late_and_repeated_lines(spark, odd, scratch):
     newest_first = log.orderBy(F.col("requested_at").desc())
     newest_first.limit(100).write.mode("append").parquet(f"{scratch}/log")
     monitor_fetch_stream(spark, f"{scratch}/log", f"{scratch}/out")
+    before = set(Path(f"{scratch}/log").iterdir())
     log.write.mode("append").parquet(f"{scratch}/log")  # everything again, older lines late
+    for file in set(Path(f"{scratch}/log").iterdir()) - before:  # and in files that look old
+        os.utime(file, (time.time() - 30 * 86400,) * 2)
     monitor = monitor_fetch_stream(spark, f"{scratch}/log", f"{scratch}/out")
     cols = ["window_start", "outcome", "requests", "retries", "late"]
     assert rows_of(monitor.report(), cols) == rows_of(hourly_outcomes(distinct_requests(log)), cols)
@@ -90,7 +97,7 @@ def test_document_merge_is_a_no_op_the_second_time(spark, small, scratch):
     from rentlens.plans.layers import document_panel_rows
 
     docs = spark.read.parquet(f"{small}/landed_docs.parquet")
-    table = NewestTable(spark, f"{scratch}/panel", snapshot.CELL, snapshot.newest_cells)
+    table = NewestTable(spark, f"{scratch}/panel", snapshot.newest_cells)
     table.upsert(spark.read.parquet(f"{small}/indicator_rows.parquet").select(*CELL_TABLE_COLUMNS))
     assert table.upsert(document_panel_rows(table.unmerged(docs)).select(*CELL_TABLE_COLUMNS)) > 0
     once = rows_of(table.read(), CELL_TABLE_COLUMNS)

@@ -61,11 +61,12 @@ def test_trajectory_clusters_separate_distinct_shapes(spark):
             boom = 500 * (1.10 ** min(y - 2005, 4)) * (0.9 ** max(y - 2009, 0)) * (1 + i / 1000)
             rows.append(("105", f"s{i}", y, steady))
             rows.append(("105", f"b{i}", y, boom))
-    rows.append(("105", "short", 2010, 700.0))  # does not cover the window
+    rows = [r for r in rows if r[:3] != ("105", "s2", 2011)]  # a gap changes nothing
+    rows.append(("105", "short", 2010, 700.0))  # no change to go by
     df = spark.createDataFrame(rows, GEO)
-    traj = modelling.rent_trajectories(df, 2005, 2015)
+    traj = modelling.rent_trajectories(df)
     out = {r.sub_area: r for r in modelling.cluster_trajectories(traj, k=2, seed=5).collect()}
-    assert "short" not in out
+    assert len(out) == 13 and out["short"].cluster is None
     steady = {out[f"s{i}"].cluster for i in range(6)}
     boom = {out[f"b{i}"].cluster for i in range(6)}
     assert len(steady) == 1 and len(boom) == 1 and steady != boom
@@ -76,7 +77,7 @@ def test_reconciliation_adds_up_to_parent(spark):
     values = spark.createDataFrame([
         (1330, "104", "R1", 2020, 100.0),
         (1330, "105", "M1", 2020, 30.0), (1330, "105", "M2", 2020, 50.0),
-        (1330, "105", "M3", 2021, 0.0),  # children sum to zero: kept as is
+        (1330, "105", "M3", 2021, 0.0),  # children sum to zero: equal shares
         (1330, "104", "R1", 2021, 10.0),
         (1330, "105", "M4", 2020, 7.0),  # no parent known
     ], "indicator_id int, area string, sub_area string, year int, value double")
@@ -87,8 +88,8 @@ def test_reconciliation_adds_up_to_parent(spark):
         values.where(F.col("area") == "105"), values, membership).collect()}
     assert out[("M1", 2020)] + out[("M2", 2020)] == pytest.approx(100.0)
     assert out[("M1", 2020)] == pytest.approx(37.5)
-    assert out[("M3", 2021)] == 0.0
-    assert ("M4", 2020) not in out
+    assert out[("M3", 2021)] == 10.0
+    assert out[("M4", 2020)] == 7.0
 
 
 def test_positional_correlation_pairs_by_row_number(spark):
@@ -128,7 +129,12 @@ def test_reconciliation_on_landed_tables(spark, odd):
     from rentlens import jobs
 
     out = jobs.hierarchical_reconciliation(spark, odd)
-    groups = out.where(F.col("parent_total").isNotNull() & (F.col("children_sum") != 0)).groupBy(
+    counts = jobs.annual_series_all_indicators(spark, odd).join(
+        spark.read.parquet(f"{odd}/indicators.parquet").where("measure = 'quantity'"), "indicator_id", "left_semi"
+    )
+    assert out.count() == counts.where("area in ('105', '107')").count()
+    assert out.where("area = '105' and sub_area = '8019'").count() > 0
+    groups = out.where(F.col("parent_total").isNotNull()).groupBy(
         "indicator_id", "parent_area", "parent_sub_area", "year"
     ).agg(F.sum("reconciled").alias("s"), F.first("parent_total").alias("t"))
     bad = groups.where(F.abs(F.col("s") - F.col("t")) > 1e-6 * F.abs(F.col("t")) + 1e-9).count()

@@ -10,9 +10,10 @@ def plan_text(df) -> str:
 
 
 def test_annual_rent_pushes_filters_into_scan(spark, small):
-    text = plan_text(jobs.silver_annual_rent_unordered(spark, small))
-    assert "PushedFilters" in text
-    assert "EqualTo(indicator_id,1660)" in text or "indicator_id" in text
+    for job in (jobs.bronze_rents, jobs.missing_year_interpolation, jobs.gold_inflation_adjusted_rent):
+        plan = job(spark, small)._jdf.queryExecution().executedPlan().toString()
+        scans = [line for line in plan.split("\n") if "FileScan parquet" in line and "indicator_rows" in line]
+        assert scans and all("EqualTo(indicator_id,1660)" in line for line in scans)
 
 
 def test_adjusted_rent_window_is_partitioned(spark, small):
