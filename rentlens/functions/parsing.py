@@ -52,6 +52,17 @@ def decimal_value(c: Column | str) -> Column:
     return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
 
 
+def plain_number(c: Column | str) -> Column:
+    """A numeric cell in one spelling per value (``'+07.50'`` -> ``'7.5'``), else NULL.
+
+    Works on the text, so numbers of any length are told apart exactly.
+    """
+    t = F.trim(_col(c))
+    short = F.regexp_replace(F.regexp_replace(t, r"^[+]", ""), r"[.]0*\z|([.][0-9]*[1-9])0+\z", "$1")
+    bare = F.regexp_replace(short, r"^(-?)0+(?=[0-9])", "$1")
+    return F.when(t.rlike(NUMBER_PATTERN), F.when(bare == "-0", "0").otherwise(bare))
+
+
 def has_fraction(c: Column | str) -> Column:
     """True for a numeric cell written with a '.' part (``'15.0'``)."""
     t = F.trim(_col(c))

@@ -20,12 +20,14 @@ from rentlens.operators import (
     modelling,
     prices,
     quality,
+    rents,
     series,
     silver,
     sketches,
     snapshot,
 )
 from rentlens.plans import layers
+from rentlens.plans.ledger import merge_documents
 from rentlens.plans.merge import NewestTable, newest_price_months
 from rentlens.plans.ingest import ingest_documents
 from rentlens.sources import documents
@@ -253,8 +255,7 @@ def stratified_cell_sample(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_rent_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median and 90th percentile of municipal rents per year."""
-    rents = _indicator(spark, root, bronze.RENT_INDICATOR)
-    municipal = rents.where(F.col("area") == "105")
+    municipal = _indicator(spark, root, bronze.RENT_INDICATOR).where(F.col("area") == "105")
     return sketches.approx_quantiles(municipal, ["year"], "value", {"p50": 0.5, "p90": 0.9})
 
 
@@ -311,8 +312,8 @@ def rent_affordability(spark: SparkSession, root: str) -> DataFrame:
 
 def top_rent_municipalities(spark: SparkSession, root: str) -> DataFrame:
     """The ten most expensive municipalities of each year, ties kept."""
-    rents = _indicator(spark, root, bronze.RENT_INDICATOR).where(F.col("area") == "105")
-    return series.top_k_per_year(rents, k=10).select("year", "sub_area", F.col("value").alias("amount"), "rank")
+    municipal = _indicator(spark, root, bronze.RENT_INDICATOR).where(F.col("area") == "105")
+    return series.top_k_per_year(municipal, k=10).select("year", "sub_area", F.col("value").alias("amount"), "rank")
 
 
 def lagged_supply_rent_correlation(spark: SparkSession, root: str) -> DataFrame:
@@ -414,6 +415,14 @@ def stale_series(spark: SparkSession, root: str) -> DataFrame:
     return fetchlog.stale_extracts(_requests(spark, root), used, limit_days=180)
 
 
+def refetch_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Extracts and price series to request again: never usable, failed last, or stale."""
+    land = Landing(spark, root)
+    read = _classified(spark, root).where(F.col("status").isin(documents.STATUS_INDICATOR, documents.STATUS_PRICE))
+    landed = land.indicator_rows.select("fetch_id").unionByName(land.price_records.select("fetch_id"))
+    return fetchlog.refetch_plan(_requests(spark, root), landed.unionByName(read.select("fetch_id")), limit_days=180)
+
+
 def orphan_fetch_references(spark: SparkSession, root: str) -> DataFrame:
     """Fetch ids used by landed data that the fetch log does not know."""
     land = Landing(spark, root)
@@ -489,6 +498,17 @@ def neighbourhood_rent_panel(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- layered builds
 
+def bronze_build(spark: SparkSession, root: str, storage: str | None = None) -> DataFrame:
+    """Store the bronze layer from everything landed, five datasets; return their rows.
+
+    ``storage`` is the folder whose datasets are replaced; without it a new one is begun.
+    """
+    store = storage or fresh_root(spark, "bronze-build")
+    layers.build_bronze(Landing(spark, root), store)
+    layers.cut_bronze(spark, store)
+    return layers.bronze_rows(spark, store)
+
+
 def silver_build(spark: SparkSession, root: str) -> DataFrame:
     """Write the four silver datasets from the landed panel and price records; return their rows."""
     land = Landing(spark, root)
@@ -531,6 +551,14 @@ def incremental_panel_merge(spark: SparkSession, root: str, storage: str | None
     return table.read().select(*CELL_TABLE_COLUMNS)
 
 
+def panel_merge_ledger(spark: SparkSession, root: str, storage: str | None = None) -> DataFrame:
+    """Merge landed documents into the stored panel; report what each one added, changed or left alone.
+
+    ``storage`` is the folder of the panel to go on with; without it a new one is begun.
+    """
+    return merge_documents(spark, Landing(spark, root), storage or fresh_root(spark, "panel-ledger"))
+
+
 PRICE_MONTH_COLUMNS = ["series", "year", "month", "value", "type", "fetch_id", "fetched_at"]
 
 
@@ -595,10 +623,30 @@ def rent_drivers_regression(spark: SparkSession, root: str) -> DataFrame:
     return modelling.rent_drivers(growth, finished, december, first_year=gold.FIRST_YEAR)
 
 
+def rent_forecast_model(spark: SparkSession, root: str) -> DataFrame:
+    """Each geography's rent forecast a year ahead, beside last year's rent grown by inflation."""
+    cpi = silver_consumer_index_unordered(spark, root)
+    december = cpi.where(F.col("month") == gold.YEAR_END_MONTH).select("year", "value")
+    return rents.rent_forecasts(rents.forecast_examples(_indicator(spark, root, bronze.RENT_INDICATOR), december))
+
+
+def rent_factor_screening(spark: SparkSession, root: str) -> DataFrame:
+    """How the yearly growth of every other indicator moves with rent growth, per geography."""
+    return rents.factor_screening(
+        annual_series_all_indicators(spark, root), Landing(spark, root).indicators, bronze.RENT_INDICATOR, gold.FIRST_YEAR
+    )
+
+
+def rent_intervention_effect(spark: SparkSession, root: str) -> DataFrame:
+    """Each municipality's rent change around the 2020 intervention, beside the others of its region."""
+    municipal = _indicator(spark, root, bronze.RENT_INDICATOR).where(F.col("area") == "105")
+    return rents.intervention_effect(municipal, Landing(spark, root).geographies)
+
+
 def geography_clustering(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
     """K-means segments of all municipalities by the shape of their yearly rent changes."""
-    rents = _indicator(spark, root, bronze.RENT_INDICATOR).where(F.col("area") == "105")
-    return modelling.cluster_trajectories(modelling.rent_trajectories(series.interpolate_missing_years(rents)), k=k)
+    municipal = _indicator(spark, root, bronze.RENT_INDICATOR).where(F.col("area") == "105")
+    return modelling.cluster_trajectories(modelling.rent_trajectories(series.interpolate_missing_years(municipal)), k=k)
 
 
 def structural_break_years(spark: SparkSession, root: str) -> DataFrame:

@@ -20,27 +20,27 @@ def canonical_names(entries: DataFrame) -> DataFrame:
     """One row per (level, code) with a non-NULL name: the canonical spelling,
     the number of raw spellings and of distinct normal forms.
 
-    ``entries`` holds (fetch_id, level, code, name), one row per document entry.
+    ``entries`` holds (fetch_id, level, code, name); a document names a code once.
     """
     raw = (
         entries.where(F.col("name").isNotNull())
         .groupBy("level", "code", "name")
-        .agg(F.count_distinct("fetch_id").alias("docs"))
+        .agg(F.count(F.lit(1)).alias("docs"))
     )
     forms = raw.select("level", "code", "name", "docs", *name_forms("name"))
-    by_spelling = forms.groupBy("level", "code", "normal", "spelling").agg(F.sum("docs").alias("spelling_docs"))
-    by_normal = by_spelling.withColumn(
-        "normal_docs", F.sum("spelling_docs").over(Window.partitionBy("level", "code", "normal"))
+    by_spelling = forms.groupBy("level", "code", "normal", "spelling").agg(
+        F.sum("docs").alias("spelling_docs"), F.count(F.lit(1)).alias("raw_names")
     )
+    of_code = Window.partitionBy("level", "code")
+    by_normal = by_spelling.withColumns({
+        "normal_docs": F.sum("spelling_docs").over(Window.partitionBy("level", "code", "normal")),
+        "n_spellings": F.sum("raw_names").over(of_code).cast("int"),
+        "n_names": F.size(F.collect_set("normal").over(of_code)),
+    })
     w = Window.partitionBy("level", "code").orderBy(
         F.col("normal_docs").desc(), F.col("normal"), F.col("spelling_docs").desc(), F.col("spelling")
     )
-    best = by_normal.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
-    counts = forms.groupBy("level", "code").agg(
-        F.count_distinct("name").cast("int").alias("n_spellings"),
-        F.count_distinct("normal").cast("int").alias("n_names"),
-    )
-    return best.join(counts, ["level", "code"]).select(
+    return by_normal.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).select(
         "level", "code", F.col("spelling").alias("name"), "n_spellings", "n_names"
     )
 

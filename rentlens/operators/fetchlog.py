@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentlens.functions.keys import null_safe_condition
+from rentlens.functions.keys import null_safe_condition, null_safe_join
 from rentlens.functions.parsing import seconds_between, utc_wall_clock, whole_days_between
 
 TARGET = ["source", "indicator_id", "series", "region"]
@@ -96,6 +96,28 @@ def stale_extracts(requests: DataFrame, used_fetch_ids: DataFrame, limit_days: i
     )
 
 
+def refetch_plan(requests: DataFrame, landed_ids: DataFrame, limit_days: int = 180) -> DataFrame:
+    """Targets that must be requested again, and why.
+
+    A request is usable if it succeeded and what it brought is among ``landed_ids``.
+    ``reason`` is 'never' without any usable request, 'failed' if the newest request is not
+    usable, and 'stale' if the newest usable one is over ``limit_days`` older than the log's end.
+    """
+    now = requests.select(F.max("requested_at")).scalar()
+    landed = landed_ids.select("fetch_id").distinct().withColumn("landed", F.lit(True))
+    moment = F.struct("requested_at", "fetch_id")
+    usable = (F.col("http_status") == 200) & F.col("landed")
+    log = requests.join(landed, "fetch_id", "left").select(*TARGET, moment.alias("moment"), F.when(usable, moment).alias("usable"))
+    newest = log.groupBy(*TARGET).agg(F.max("usable").alias("good"), F.max("moment").alias("newest"))
+    since = F.count_if(F.col("good").isNull() | (F.col("moment") > F.col("good")))
+    counted = null_safe_join(log.drop("usable"), newest, TARGET).groupBy(*TARGET, "good", "newest").agg(since.alias("attempts_since"))
+    old = F.col("good.requested_at") < now - F.expr(f"INTERVAL {int(limit_days)} DAYS")
+    reason = F.when(F.col("good").isNull(), "never").when(F.col("newest") > F.col("good"), "failed").when(old, "stale")
+    return counted.select(
+        *TARGET, reason.alias("reason"), F.col("good.requested_at").alias("last_usable"), "attempts_since"
+    ).where("reason is not null")
+
+
 def orphan_references(known: DataFrame, used: dict[str, DataFrame]) -> DataFrame:
     """Fetch ids used by a landed table but unknown to the log, with row counts."""
     known_ids = known.select("fetch_id").distinct()

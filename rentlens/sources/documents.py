@@ -43,10 +43,11 @@ def _as_cells(element: Column) -> Column:
 def cell_text(cell: Column) -> Column:
     """A JSON cell as text: strings unchanged, numbers as plain decimal text, null as NULL."""
     text = F.try_variant_get(cell, "$", "string")
-    # Large and small numbers read as 1.5E7; written out they stay readable to the parsing rules.
+    # Numbers with an exponent read as 1.5E7 or 1000.0; written out they stay readable to the parsing rules.
     plain = F.regexp_replace(F.try_variant_get(cell, "$", "decimal(38,12)").cast("string"), r"[.]?0+\z", "")
-    scientific = text.rlike(r"^-?[0-9.]+E-?[0-9]+\z") & (F.schema_of_variant(cell) == "DOUBLE")
-    return F.when(scientific & plain.isNotNull() & (plain != ""), plain).otherwise(text)
+    rewritten = text.rlike(r"^-?[0-9.]+(E-?[0-9]+)?\z") & (F.schema_of_variant(cell) == "DOUBLE")
+    exact = plain.try_cast("double") == F.try_variant_get(cell, "$", "double")
+    return F.when(rewritten & exact, plain).otherwise(text)
 
 
 def distinct_documents(docs: DataFrame) -> DataFrame:
@@ -214,8 +215,13 @@ def price_records(classified: DataFrame) -> DataFrame:
 
 
 def code_list_entries(classified: DataFrame) -> DataFrame:
-    """Every (level, code, name) entry of the code lists of distinct documents."""
-    levels = classified.select("fetch_id", F.explode("code_list").alias("level", "codes")).select(
+    """Every (level, code, name) entry of the code lists of distinct documents.
+
+    ``explode`` would add a filter on its map that Spark moves below the parse step, where
+    it parses each body again; ``explode_outer`` adds none.
+    """
+    levels = classified.select("fetch_id", F.explode_outer("code_list").alias("level", "codes")).select(
         "fetch_id", "level", F.try_variant_get("codes", "$", "map<string,string>").alias("codes")
     )
-    return levels.select("fetch_id", "level", F.explode("codes").alias("code", "name"))
+    entries = levels.select("fetch_id", "level", F.explode_outer("codes").alias("code", "name"))
+    return entries.where(F.col("code").isNotNull())
