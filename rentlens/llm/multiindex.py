@@ -101,17 +101,21 @@ def linked(vectors: DataFrame, cosine: float = 0.98) -> DataFrame:
 
     Vectors of equal, non-null ``label`` are linked from ``cosine`` on. Vectors that are null,
     zero or hold null or non-finite parts link with nothing. Equal vectors are compared once and
-    counted as often as they occur. Other columns are ignored; no vectors give an empty result.
+    counted as often as they occur; repeated rows come out each. Other columns are ignored; no
+    vectors give an empty result.
     """
     given = vectors.select(F.col("vec_id").cast("long"), F.col("label"), F.col("embedding").cast("array<double>"))
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    valid = given.where(F.col("label").isNotNull() & finite & F.exists("embedding", lambda x: x != 0))
+    comparable = F.coalesce(F.col("label").isNotNull() & finite & F.exists("embedding", lambda x: x != 0), F.lit(False))
+    valid = given.where(comparable)
     classes = valid.groupBy("label", "embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
     classes = tables.store(classes.withColumn("width", F.size("embedding")), "vectors")
     found = [_links_of_width(classes.where(F.col("width") == r.width), r.width, r.n, r.labels, cosine)
              for r in classes.groupBy("width").agg(F.count("*").alias("n"), F.approx_count_distinct("label").alias("labels")).collect()]
+    alone = given.where(~comparable).select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
+    kept = F.col("vec_id") == F.col("component_id")
     if not found:
-        return given.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
+        return alone.withColumn("kept", kept)
     met = found[0]
     for more in found[1:]:
         met = met.unionByName(more)
@@ -119,12 +123,11 @@ def linked(vectors: DataFrame, cosine: float = 0.98) -> DataFrame:
     groups = components(met.select(F.col("node").alias("a"), F.col("other").alias("b")))
     of_class = classes.join(met.groupBy("node").agg(F.sum("n").alias("n")), "node", "left").join(groups, "node", "left")
     of_class = of_class.select(
-        "label", "embedding", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "node").alias("component_id")
+        "label", "embedding", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).cast("long").alias("n_links"),
+        F.coalesce("component", "node").alias("component_id"),
     )
     members = valid.join(of_class, ["label", "embedding"]).select("vec_id", "n_links", "component_id")
-    return given.select("vec_id").join(members, "vec_id", "left").select(
-        "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id")
-    ).withColumn("kept", F.col("vec_id") == F.col("component_id"))
+    return members.unionByName(alone).withColumn("kept", kept)
 
 
 def _unit(embeddings: list) -> np.ndarray:

@@ -38,3 +38,10 @@ def test_links_match_all_pairs(spark, monkeypatch, cell, block):
     df = spark.createDataFrame(table, "vec_id long, embedding array<double>, label int, n_links int")
     assert {r.vec_id: (r.n_links, r.component_id, r.kept) for r in multiindex.linked(df).collect()} == brute(table)
     assert multiindex.linked(df.limit(0)).collect() == []
+
+
+def test_repeated_and_incomparable_rows_come_out_once_each(spark):
+    rows = [(1, "a", [1.0, 0.0]), (1, "a", [1.0, 0.0]), (2, "a", [0.0, 1.0]), (3, None, [1.0, 0.0]), (3, None, [1.0, 0.0]), (4, "a", None), (5, "a", [0.0, 0.0]), (6, "a", [1.0, None])]
+    found = multiindex.linked(spark.createDataFrame(rows, "vec_id long, label string, embedding array<double>"))
+    got = sorted(tuple(r) for r in found.collect())
+    assert got == [(1, 1, 1, True)] * 2 + [(2, 0, 2, True)] + [(3, 0, 3, True)] * 2 + [(i, 0, i, True) for i in (4, 5, 6)]
