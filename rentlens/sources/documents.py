@@ -60,19 +60,34 @@ def landing_copies(docs: DataFrame) -> DataFrame:
     return docs.groupBy("fetch_id").agg(F.count(F.lit(1)).alias("copies"))
 
 
+# Members read from bodies that a VARIANT can't hold; nested values stay JSON text.
+LARGE_TYPE = f"struct<id_ind:string,COD:string,`{CODE_LIST}`:string,{ROWS}:array<string>,{PRICE_DATA}:array<string>>"
+
+
 def parse(docs: DataFrame) -> DataFrame:
-    """Distinct landed documents with the parsed body as ``doc`` (NULL when not one JSON value).
+    """Distinct landed documents with the parsed body as ``doc``, or its members as ``members``.
+
+    Parsers ignore what follows the first complete value, so the body is parsed as the only
+    element of an array that has another member after it: only a body that is exactly one
+    value, blanks aside, leaves both in place.
 
-    ``try_parse_json`` ignores what follows the first complete value, so the body is
-    parsed as a member of an object that has another member after it: only a body that
-    is exactly one value, blanks aside, leaves that last member in place.
+    VARIANT values are limited in size and refuse objects that repeat a key. Such bodies are
+    read with a declared type instead, where the last of repeated keys counts. Both columns
+    are NULL when the body is not one JSON value.
     """
-    framed = F.try_parse_json(F.concat(F.lit('{"body":'), F.col("body"), F.lit(',"end":true}')))
-    return distinct_documents(docs).select("fetch_id", "received_at", "content_type", framed.alias("framed")).select(
+    frame = F.concat(F.lit('{"body":['), F.col("body"), F.lit('],"end":true}'))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    typed = F.from_json(frame, f"struct<body:array<{LARGE_TYPE}>,end:boolean>", strict)
+    framed = distinct_documents(docs).select(
+        "fetch_id", "received_at", "content_type", "body", F.try_parse_json(frame).alias("framed")
+    ).withColumn("typed", F.when(F.col("framed").isNull(), typed))
+    alone = F.try_variant_get("framed", "$.end", "boolean") & F.try_variant_get("framed", "$.body[1]", "variant").isNull()
+    return framed.select(
         "fetch_id",
         "received_at",
         "content_type",
-        F.when(member("framed", "end", "boolean"), member("framed", "body", "variant")).alias("doc"),
+        F.when(alone, F.try_variant_get("framed", "$.body[0]", "variant")).alias("doc"),
+        F.when(F.col("typed.end") & (F.size("typed.body") == 1), F.get("typed.body", F.lit(0))).alias("members"),
     )
 
 
@@ -91,12 +106,12 @@ def classify(parsed: DataFrame) -> DataFrame:
     (NULL for an element that is not an array); the parsed body itself is
     not kept, so what is stored or shuffled afterwards is plain typed data.
     """
-    doc = F.col("doc")
-    rows = member(doc, ROWS, "array<variant>")
-    data = member(doc, PRICE_DATA, "array<variant>")
-    code_list = member(doc, CODE_LIST, "variant")
+    doc, members = F.col("doc"), F.col("members")
+    rows = F.coalesce(member(doc, ROWS, "array<variant>"), F.transform(members[ROWS], F.try_parse_json))
+    data = F.coalesce(member(doc, PRICE_DATA, "array<variant>"), F.transform(members[PRICE_DATA], F.try_parse_json))
+    code_list = F.coalesce(member(doc, CODE_LIST, "variant"), F.try_parse_json(members[CODE_LIST]))
     status = (
-        F.when(doc.isNull(), F.lit(STATUS_NOT_JSON))
+        F.when(doc.isNull() & members.isNull(), F.lit(STATUS_NOT_JSON))
         .when(rows.isNotNull(), F.lit(STATUS_INDICATOR))
         .when(data.isNotNull(), F.lit(STATUS_PRICE))
         .when(code_list.isNotNull(), F.lit(STATUS_MISSING_ROWS))
@@ -108,13 +123,13 @@ def classify(parsed: DataFrame) -> DataFrame:
         "received_at",
         "content_type",
         status.alias("status"),
-        member(doc, "id_ind", "int").alias("indicator_id"),
+        F.coalesce(member(doc, "id_ind", "int"), members["id_ind"].try_cast("int")).alias("indicator_id"),
         F.transform(rows, lambda e: F.transform(_as_cells(e), cell_text)).alias("rows"),
         F.size(data).alias("n_data"),
-        member(doc, "COD", "string").alias("series"),
+        F.coalesce(member(doc, "COD", "string"), members["COD"]).alias("series"),
         data.alias("records"),
         is_object.alias("code_list_is_object"),
-        F.when(is_object, member(doc, CODE_LIST, CODE_LIST_TYPE)).alias("code_list"),
+        F.when(is_object, F.try_variant_get(code_list, "$", CODE_LIST_TYPE)).alias("code_list"),
     )
 
 

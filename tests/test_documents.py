@@ -145,3 +145,24 @@ def test_a_body_is_one_json_value(spark):
     found = {r.fetch_id: r for r in documents.classify(documents.parse(docs)).collect()}
     assert [found[i].status for i in range(len(bodies))] == ["indicator", *["not_json"] * 5, "indicator", "not_json"]
     assert found[0].rows[0][4] == "15000000"
+
+
+def test_repeated_keys_and_very_large_bodies_are_read(spark):
+    # Made-up bodies: one repeats a key, one exceeds what a VARIANT can hold.
+    repeated = '{"note":1,"note":2,"id_ind":1660,"Àmbits":{"107":{"1":"Nord"}},"valors":[["104","1","2020","-1",1.5e7],["104"],5]}'
+    price = '{"note":1,"note":2,"COD":"CPI-NAT-GEN","Data":[{"Anyo":2005,"FK_Periodo":12,"FK_TipoDato":1,"Valor":2.5}]}'
+    bodies = [repeated, price, repeated + ",1", repeated[:-1]]
+    table = [(i, None, "application/json", b) for i, b in enumerate(bodies)]
+    schema = "fetch_id long, received_at timestamp, content_type string, body string"
+    classified = documents.classify(documents.parse(spark.createDataFrame(table, schema)))
+    found = {r.fetch_id: r for r in classified.collect()}
+    assert [found[i].status for i in range(4)] == ["indicator", "price", "not_json", "not_json"]
+    assert found[0].indicator_id == 1660 and found[0].rows == [["104", "1", "2020", "-1", "15000000"], ["104"], None]
+    assert [tuple(r) for r in codes.level_codes(documents.code_list_entries(classified), "107").collect()] == [("1", "Nord")]
+    assert [r.value for r in documents.price_records(classified).collect()] == [2.5]
+    length = (F.col("id") + 80_000_000).cast("int")  # not a constant, which would end up in the plan
+    body = F.concat(F.lit('{"description":"'), F.repeat(F.lit("x"), length), F.lit('","more":"'), F.repeat(F.lit("y"), length),
+                    F.lit('","valors":[["104","1","2020","-1","7"]]}'))
+    large = spark.range(1).select(F.col("id").alias("fetch_id"), F.lit(None).cast("timestamp").alias("received_at"),
+                                  F.lit("application/json").alias("content_type"), body.alias("body"))
+    assert documents.classify(documents.parse(large)).select("status", "rows").collect() == [("indicator", [["104", "1", "2020", "-1", "7"]])]
