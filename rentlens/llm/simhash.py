@@ -144,9 +144,19 @@ def groups(docs: DataFrame, shingle: int = 3, dense: int = DENSE) -> DataFrame:
 
 
 def deduplicated(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """The documents that stand for their group: those with its smallest id, all columns kept."""
-    kept = groups(docs.select("doc_id", "text"), shingle).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """One document of every group, the one with its smallest id; all columns kept.
+
+    Of rows that repeat both id and text one stays. Different texts under one id stay or go
+    together. Documents without id can't be told apart from others and all stay.
+    """
+    found = groups(docs.select("doc_id", "text"), shingle)
+    ids = found.groupBy("doc_id").agg(F.max(F.col("doc_id") == F.col("component_id")).alias("first"), F.count("*").alias("n"))
+    ids = tables.store(ids.where("not first or n > 1"), "simhash-copies")
+    kept = docs.join(ids, "doc_id", "left_anti")
+    repeated = ids.where("first")
+    if repeated.isEmpty():
+        return kept
+    return kept.unionByName(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def simhash_groups(spark: SparkSession, root: str) -> DataFrame:

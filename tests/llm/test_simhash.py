@@ -86,3 +86,9 @@ def test_groups_of_odd_documents(spark):
     assert kept.columns == docs.columns
     assert {r.doc_id for r in kept.collect()} == {i for i, g in grouped(fps).items() if i == g}
     assert simhash.groups(docs.limit(0)).collect() == []
+
+
+def test_repeated_rows_and_missing_ids(spark):
+    rows = [(3, "a b c d e", 1), (3, "a b c d e", 1), (4, "A b c d e", 2), (5, "v w x y z", 3), (None, "k l m n o", 4), (6, None, 5), (6, None, 5), (7, "", 6)]
+    kept = simhash.deduplicated(spark.createDataFrame(rows, "doc_id long, text string, n long"))
+    assert sorted((r.doc_id or 0, r.text, r.n) for r in kept.collect()) == [(0, "k l m n o", 4), (3, "a b c d e", 1), (5, "v w x y z", 3), (6, None, 5)]
