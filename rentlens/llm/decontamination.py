@@ -1,9 +1,9 @@
 """Finding benchmark items in training texts, also as edited copies.
 
-Runs of five words that a text shares with an item are seeds. Of the item's runs only the
-rarest in the corpus are used, but one of every few consecutive ones, so any copied stretch
-holds a seed. Around each seed the text is aligned with the item by the Smith-Waterman method,
-which forgives changed, missing and added words.
+Every run of up to three words that a text shares with an item is a seed. Runs are so short that
+any copy which scores high enough holds one, however its edits are spread. Around each seed the
+text is aligned with the item by the Smith-Waterman method, which forgives changed, missing and
+added words.
 """
 
 from __future__ import annotations
@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from rentlens.llm import tables, words
 
-RUN = 5
-#: Of so many consecutive runs of an item, the rarest is a seed.
-STRETCH = 4
+#: Words of a seed, fewer where a short item needs it.
+RUN = 3
+#: Items of fewer words match nothing.
+MIN_WORDS = 5
 #: Share of an item's words the alignment must win: a right word counts 1, an edit -1.
 #: At 0.6, four of five words agree.
 MIN_SCORE = 0.6
@@ -47,50 +48,56 @@ def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     return out
 
 
+def most_edits(words: int, min_score: float) -> int:
+    """How many edits a copy of an item of ``words`` words may hold."""
+    return int((1 - min_score) * words + 1e-9)
+
+
+def seed_length(words: int, min_score: float) -> int:
+    """Words of the seeds of an item: some run of so many is whole in any copy that scores enough.
+
+    With e edits a copy keeps at least ``min_score * words + e`` words in at most e + 1 runs. The
+    longest run is shortest for the most edits, which leave all words in place.
+    """
+    return min(RUN, -(-words // (most_edits(words, min_score) + 1)))
+
+
 @dataclass
 class Items:
     """Benchmark items as word hashes, and their runs: hash, item and position, by hash."""
 
     ids: list[int]
     texts: list[np.ndarray]
+    lengths: list[int]
     runs: np.ndarray
     item: np.ndarray
     position: np.ndarray
 
     @classmethod
-    def of(cls, ids: list[int], texts: list[str | None]) -> Items:
+    def of(cls, ids: list[int], texts: list[str | None], min_score: float = MIN_SCORE) -> Items:
         hashes, bounds = word_hashes(pa.array(texts, pa.string()))
         own = [hashes[a:b] for a, b in zip(bounds, bounds[1:], strict=False)]
-        runs = [run_hashes(h, RUN) for h in own]
+        lengths = [seed_length(len(h), min_score) if len(h) >= MIN_WORDS else 0 for h in own]
+        runs = [run_hashes(h, n) if n else h[:0] for h, n in zip(own, lengths, strict=True)]
         flat = np.concatenate([np.zeros(0, np.uint64), *runs])
         order = np.argsort(flat, kind="stable")
         item = np.repeat(np.arange(len(own)), [len(r) for r in runs])
         position = np.concatenate([np.zeros(0, np.int64), *(np.arange(len(r)) for r in runs)])
-        return cls(ids, own, flat[order], item[order], position[order])
+        return cls(ids, own, sorted({*lengths} - {0}), flat[order], item[order], position[order])
 
     def hits(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Word hashes and bounds of the texts; where runs of items stand, and which they are first."""
         hashes, bounds = word_hashes(column)
-        own = run_hashes(hashes, RUN)
-        if not len(self.runs) or not len(own):
-            return hashes, bounds, np.zeros(0, np.int64), np.zeros(0, np.int64)
-        first = np.minimum(np.searchsorted(self.runs, own), len(self.runs) - 1)
-        at = np.flatnonzero(self.runs[first] == own)
-        text = np.searchsorted(bounds, at, side="right") - 1
-        at = at[at + RUN <= bounds[text + 1]]
-        return hashes, bounds, at, first[at]
-
-    def rarest(self, counts: np.ndarray) -> Items:
-        """Keep, of every STRETCH consecutive runs of an item, the one that the corpus holds least often."""
-        keep = np.zeros(len(self.runs), bool)
-        order = np.lexsort((self.position, self.item))
-        bounds = np.searchsorted(self.item[order], np.arange(len(self.ids) + 1))
-        for a, b in zip(bounds, bounds[1:], strict=False):
-            own = order[a:b]
-            for k in range(max(len(own) - STRETCH + 1, min(len(own), 1))):
-                some = own[k : k + STRETCH]
-                keep[some[np.argmin(counts[some])]] = True
-        return Items(self.ids, self.texts, self.runs[keep], self.item[keep], self.position[keep])
+        places, firsts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for length in self.lengths:
+            own = run_hashes(hashes, length)
+            first = np.minimum(np.searchsorted(self.runs, own), len(self.runs) - 1)
+            at = np.flatnonzero(self.runs[first] == own)
+            text = np.searchsorted(bounds, at, side="right") - 1
+            at = at[at + length <= bounds[text + 1]]
+            places.append(at)
+            firsts.append(first[at])
+        return hashes, bounds, np.concatenate(places), np.concatenate(firsts)
 
 
 def align(item: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -119,16 +126,22 @@ def _matches(items: Items, column: pa.Array, min_score: float) -> Iterator[tuple
     repeat = last - run  # several items may share a run
     at = np.repeat(at, repeat)
     run = np.repeat(run, repeat) + np.arange(len(at)) - np.repeat(np.cumsum(repeat) - repeat, repeat)
-    item, text = items.item[run], np.searchsorted(bounds, at, side="right") - 1
-    for k in np.unique(item):
+    order = np.argsort(items.item[run], kind="stable")
+    at, run = at[order], run[order]
+    item, text, diagonal = items.item[run], np.searchsorted(bounds, at, side="right") - 1, at - items.position[run]
+    found, edges = np.unique(item, return_index=True)
+    for k, a, b in zip(found, edges, np.append(edges[1:], len(item)), strict=False):
         own = items.texts[k]
-        spare = len(own) // 4 + 2
+        spare = most_edits(len(own), min_score) + 1  # as far as added words can move a copy's ends
         # Seeds of one copy lie on nearby diagonals and need one window.
-        begin = np.unique(np.stack([text[item == k], (at - items.position[run])[item == k] // spare * spare]), axis=1)
+        begin = np.unique(np.stack([text[a:b], diagonal[a:b] // spare * spare]), axis=1)
         inside = begin[1][:, None] + np.arange(-spare, len(own) + 2 * spare)
         low, high = bounds[begin[0]][:, None], bounds[begin[0] + 1][:, None]
         valid = (inside >= low) & (inside < high)
         windows = np.where(valid, hashes[np.clip(inside, 0, len(hashes) - 1)], ~own[0])
+        # Where too few words are the item's, no alignment can score enough.
+        near = np.isin(windows, own).sum(1) >= min_score * len(own)
+        begin, inside, windows = begin[:, near], inside[near], windows[near]
         for lot in range(0, len(windows), 2_000):
             score, end = align(own, windows[lot : lot + 2_000])
             for j in np.flatnonzero(score >= min_score * len(own)):
@@ -136,40 +149,27 @@ def _matches(items: Items, column: pa.Array, min_score: float) -> Iterator[tuple
                 yield int(begin[0][row]), int(k), float(score[j] / len(own)), int(inside[row, end[j] - 1] - bounds[begin[0][row]])
 
 
-def _blocks(benchmark: DataFrame) -> Iterator[Items]:
+def _blocks(benchmark: DataFrame, min_score: float) -> Iterator[Items]:
     """The benchmark in blocks of bounded size."""
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where("item_id is not null")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     count = 1 + size // BLOCK_BYTES
     for block in range(count):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == block).distinct().orderBy("item_id").collect()
-        yield Items.of([r.item_id for r in rows], [r.text for r in rows])
+        yield Items.of([r.item_id for r in rows], [r.text for r in rows], min_score)
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     """Benchmark items found in documents: ``doc_id``, ``item_id``, ``similarity`` and ``last_word``.
 
     One row per document and item, for the best alignment; ``last_word`` is the position in the
-    document where it ends. Items and texts of fewer than five words, and null ones, match
+    document where it ends. Items of fewer than five words, and null items and texts, match
     nothing. Repeated rows give repeated rows; other columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     context, found = docs.sparkSession.sparkContext, None
-    for items in _blocks(benchmark):
-        every = context.broadcast(items)
-
-        def count(batches: Iterator[pa.RecordBatch], every=every) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(len(every.value.runs), np.int64)
-            for part in words.slices(batches):
-                total += np.bincount(every.value.hits(part.column("text"))[3], minlength=len(total))
-            some = np.flatnonzero(total)
-            yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["run", "n"])
-
-        counts = np.zeros(len(items.runs), np.int64)
-        for r in texts.mapInArrow(count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n")).collect():
-            counts[r.run] = r.n
-        first = np.searchsorted(items.runs, items.runs)  # equal runs were counted under the first
-        seeds = context.broadcast(items.rarest(counts[first]))
+    for items in _blocks(benchmark, min_score):
+        seeds = context.broadcast(items)
 
         def search(batches: Iterator[pa.RecordBatch], seeds=seeds) -> Iterator[pa.RecordBatch]:
             for part in words.slices(batches):

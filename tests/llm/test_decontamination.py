@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
+import pytest
 
 from rentlens.llm import decontamination
 
@@ -52,3 +54,27 @@ def test_copies_are_found_and_clean_texts_left(spark):
     assert sorted(kept.columns) == sorted(docs.columns)
     assert decontamination.leaks(docs.limit(0), bench).collect() == []
     assert decontamination.leaks(docs, bench.limit(0)).collect() == []
+
+
+@pytest.mark.parametrize("every", [5, 6, 7, 8])
+def test_copies_with_an_edit_every_few_words_are_found(spark, every):
+    items = [[f"i{k}w{n}" for n in range(size)] for k, size in enumerate((10, 24, 40, 60))]
+    copies = [[f"new{n}" if n % every == every - 1 else w for n, w in enumerate(item)] for item in items]
+    docs = spark.createDataFrame([(k, " ".join(["before", *c, "after"])) for k, c in enumerate(copies)], "doc_id long, text string")
+    bench = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(items)], "item_id long, text string")
+    assert sorted((r.doc_id, r.item_id) for r in decontamination.leaks(docs, bench).collect()) == [(k, k) for k in range(4)]
+
+
+def test_every_text_that_scores_enough_is_found():
+    rng = random.Random(3)
+    for size in [5, 6, 8, 10, 11, 15, 30] * 60:
+        item = [f"w{n}" for n in range(size)]
+        text = list(item)
+        for _ in range(rng.randint(1, size // 2)):  # changed, missing and added words anywhere
+            at = rng.randrange(len(text))
+            text[at : at + 1] = [["x"], [], ["x", text[at]]][rng.choice([0, 1, 2, 2, 2])]
+            text = text or ["x"]
+        score = plain_score(item, text)
+        seeds = decontamination.Items.of([1], [" ".join(item)])
+        found = decontamination._matches(seeds, pa.array([" ".join(text)]), decontamination.MIN_SCORE)
+        assert max((f[2] for f in found), default=0) == (score / size if score >= decontamination.MIN_SCORE * size else 0), text
