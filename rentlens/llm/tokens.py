@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 
 from rentlens.llm import tables, words
 
-#: Entries of the broadcast table of frequent pieces, and pieces a worker remembers.
+#: Entries of the broadcast table of frequent pieces, and pieces and token ids a worker remembers.
 FREQUENT = 1 << 15
 REMEMBERED = 1 << 22
+REMEMBERED_IDS = 1 << 25
 
 _SLOTS = 4 * FREQUENT
 # White space outside ASCII, where texts can't be cut at ASCII white space alone.
@@ -54,7 +55,7 @@ class Encoder:
     def _forget(self) -> None:
         self.hashes = np.zeros(0, np.uint64)  # sorted
         self.begins = np.zeros(0, np.uint32)  # where a piece's ids start in ``ids``
-        self.sizes = np.zeros(0, np.uint16)
+        self.sizes = np.zeros(0, np.uint32)
         self.ids = np.zeros(0, np.uint32)
 
     @classmethod
@@ -70,7 +71,7 @@ class Encoder:
 
     def entries(self, hashes: np.ndarray, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Positions in ``begins`` and ``sizes`` of distinct pieces, given with ascending hashes."""
-        if len(self.hashes) + len(hashes) > REMEMBERED:
+        if len(self.hashes) + len(hashes) > REMEMBERED or len(self.ids) > REMEMBERED_IDS:
             self._forget()
         at = np.searchsorted(self.hashes, hashes)
         new = np.ones(len(hashes), bool)
@@ -85,8 +86,6 @@ class Encoder:
                 sizes.append(np.fromiter(map(len, found), np.int64, len(found)))
                 ids.append(np.fromiter(chain.from_iterable(found), np.uint32, int(sizes[-1].sum())))
             sizes = np.concatenate(sizes)
-            if sizes.max() > 0xFFFF:
-                raise ValueError("a piece without white space holds more tokens than its size field")
             begins = len(self.ids) + np.cumsum(sizes) - sizes
             self.ids = np.concatenate([self.ids, *ids])
             self.hashes = np.insert(self.hashes, at[new], hashes[new])

@@ -69,6 +69,17 @@ def test_packing_loses_no_token(spark, rows, capacity):
     check(packing.packed(docs, tokens.specification("word_bpe_49k.json"), capacity).collect(), rows, capacity)
 
 
+@pytest.mark.parametrize("text", ["漢字仮名交文章" * 5_200, "0123456789abcdef" * 11_000])
+def test_one_long_line_without_spaces(spark, text):
+    """Over 65,535 tokens in one piece."""
+    docs = spark.createDataFrame([(0, text), (1, "a b")], "doc_id long, text string")
+    counted = {r.doc_id: r.n_tokens for r in tokens.token_counts(docs, tokens.specification("byte_bpe_50k.json")).collect()}
+    assert counted[0] == len(library("byte_bpe_50k.json").encode(text, add_special_tokens=False).ids) > 0xFFFF
+    found = packing.packed(docs, tokens.specification("word_bpe_49k.json")).collect()
+    assert max(r.doc_tokens for r in found) > 0xFFFF
+    check(found, [(0, text), (1, "a b")], 4096)
+
+
 def test_packing_repeated_rows_and_none(spark):
     docs = spark.createDataFrame([(1, "a b c")] * 3, "doc_id long, text string")
     found = packing.packed(docs, tokens.specification("word_bpe_49k.json"), 8).collect()
