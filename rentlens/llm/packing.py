@@ -27,7 +27,7 @@ from rentlens.llm.tokens import Encoder, bare_pieces, specification, uncut
 #: Rows up to which the table of cut documents is broadcast (about 30 bytes each).
 BROADCAST_ROWS = 200_000
 
-_PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
+_PIECES = "key long, doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
 
 def token_ids(encoder: Encoder, column: pa.Array, end_id: int) -> Iterator[np.ndarray]:
@@ -53,21 +53,21 @@ def _crc(ids: np.ndarray) -> int:
 
 
 def pieces(docs: DataFrame, spec: str, capacity: int, end_id: int) -> DataFrame:
-    """Each document cut into pieces of ``capacity`` tokens and one rest."""
+    """Each document, with its ``key``, cut into pieces of ``capacity`` tokens and one rest."""
     shared = docs.sparkSession.sparkContext.broadcast(spec)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder.shared(shared.value)
         for part in words.slices(batches):
             rows = [
-                (doc_id, start, min(capacity, len(ids) - start), _crc(ids[start : start + capacity]), len(ids))
-                for doc_id, ids in zip(part.column("doc_id").to_pylist(), token_ids(encoder, part.column("text"), end_id), strict=True)
+                (key, doc_id, start, min(capacity, len(ids) - start), _crc(ids[start : start + capacity]), len(ids))
+                for key, doc_id, ids in zip(part.column("key").to_pylist(), part.column("doc_id").to_pylist(), token_ids(encoder, part.column("text"), end_id), strict=True)
                 for start in range(0, len(ids), capacity)
             ]
-            names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
+            names = ["key", "doc_id", "start", "length", "ids_crc32", "doc_tokens"]
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows, strict=True)], names)
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, _PIECES)
+    return docs.mapInArrow(run, _PIECES)
 
 
 def closest_set(counts: dict[int, int], room: int) -> dict[int, int]:
@@ -170,9 +170,9 @@ def place(rows: pd.DataFrame, plan: Plan, capacity: int) -> pd.DataFrame:
                 number, offset = number + step, offset - (int(plan.ends[step - 1]) if step else 0)
             size = min(left, room)
             crc = row.ids_crc32 if size == row.length else None
-            parts.append((row.doc_id, start, size, crc, row.doc_tokens, plan.sequences + number, offset))
+            parts.append((row.key, row.doc_id, start, size, crc, row.doc_tokens, plan.sequences + number, offset))
             at, start, left = at + size, start + size, left - size
-    names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
+    names = ["key", "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
     parts = pd.DataFrame(parts, columns=names).astype({"ids_crc32": "Int64"})
     return pd.concat([whole[names].astype({"ids_crc32": "Int64"}), parts]) if len(whole) else parts
 
@@ -184,29 +184,29 @@ def ranked(cut: DataFrame, rows: int) -> DataFrame:
     numbered apart and then shifted by the sizes of the lots before them.
     """
     lots = math.isqrt(rows) + 1
-    dealt = cut.withColumn("lot", F.pmod(F.xxhash64("doc_id", "start"), F.lit(lots)))
+    dealt = cut.withColumn("lot", F.pmod(F.xxhash64("key", "start"), F.lit(lots)))
     sizes = dealt.groupBy("length", "lot").agg(F.count("*").alias("n"))
     before = Window.partitionBy("length").orderBy("lot").rowsBetween(Window.unboundedPreceding, -1)
     sizes = sizes.select("length", "lot", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
-    own = F.row_number().over(Window.partitionBy("length", "lot").orderBy("doc_id", "start"))
+    own = F.row_number().over(Window.partitionBy("length", "lot").orderBy("key", "start"))
     return dealt.withColumn("own", own).join(sizes, ["length", "lot"]).withColumn("rank", F.col("before") + F.col("own") - 1)
 
 
 def _checksums(docs: DataFrame, parts: DataFrame, spec: str, end_id: int, few: bool) -> DataFrame:
     """CRC-32 of the token ids of given parts of documents."""
-    wanted = parts.groupBy("doc_id").agg(F.collect_set(F.struct("start", "length")).alias("parts"))
-    texts = docs.select("doc_id", "text").join(F.broadcast(wanted) if few else wanted, "doc_id")
+    wanted = parts.groupBy("key").agg(F.collect_set(F.struct("start", "length")).alias("parts"))
+    texts = docs.select("key", "text").join(F.broadcast(wanted) if few else wanted, "key")
     shared = docs.sparkSession.sparkContext.broadcast(spec)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder.shared(shared.value)
         for part in words.slices(batches):
-            found = zip(part.column("doc_id").to_pylist(), part.column("parts").to_pylist(), token_ids(encoder, part.column("text"), end_id), strict=True)
+            found = zip(part.column("key").to_pylist(), part.column("parts").to_pylist(), token_ids(encoder, part.column("text"), end_id), strict=True)
             rows = [(i, p["start"], p["length"], _crc(ids[p["start"] : p["start"] + p["length"]])) for i, own, ids in found for p in own]
-            names = ["doc_id", "start", "length", "crc"]
+            names = ["key", "start", "length", "crc"]
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows, strict=True)], names)
 
-    return texts.mapInArrow(run, "doc_id long, start long, length long, crc long").distinct()
+    return texts.mapInArrow(run, "key long, start long, length long, crc long").distinct()
 
 
 def packed(docs: DataFrame, spec: str, capacity: int = 4096, end_id: int = 2) -> DataFrame:
@@ -218,6 +218,8 @@ def packed(docs: DataFrame, spec: str, capacity: int = 4096, end_id: int = 2) ->
     gives an empty result; other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    # Ids may be missing or stand for several texts; rows that share a key hold the same tokens.
+    docs = docs.withColumn("key", F.xxhash64("doc_id", "text"))
     cut = tables.store(pieces(docs, spec, capacity, end_id), "packing-pieces")
     counts = {r.length: r.n for r in cut.groupBy("length").agg(F.count("*").alias("n")).collect()}
     made = plan(counts, capacity)
@@ -227,14 +229,16 @@ def packed(docs: DataFrame, spec: str, capacity: int = 4096, end_id: int = 2) ->
         for rows in frames:
             yield place(rows, shared.value, capacity)
 
-    placed = ranked(cut, sum(counts.values())).select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "rank")
-    placed = placed.mapInPandas(run, _PIECES + ", sequence_id long, offset long")
+    # As numbers, ids beside missing ones would pass through pandas as floats and be rounded.
+    placed = ranked(cut, sum(counts.values())).select("key", F.col("doc_id").cast("string"), "start", "length", "ids_crc32", "doc_tokens", "rank")
+    placed = placed.mapInPandas(run, _PIECES.replace("doc_id long", "doc_id string") + ", sequence_id long, offset long")
+    placed = placed.withColumn("doc_id", F.col("doc_id").cast("long"))
     if not made.spread:
-        return placed
+        return placed.drop("key")
     placed = tables.store(placed, "packing-placed")
     crcs = _checksums(docs, placed.where("ids_crc32 is null"), spec, end_id, few=made.cuts <= BROADCAST_ROWS)
-    done = placed.where("ids_crc32 is null").drop("ids_crc32").join(crcs, ["doc_id", "start", "length"])
-    return placed.where("ids_crc32 is not null").unionByName(done.withColumnRenamed("crc", "ids_crc32"))
+    done = placed.where("ids_crc32 is null").drop("ids_crc32").join(crcs, ["key", "start", "length"])
+    return placed.where("ids_crc32 is not null").unionByName(done.withColumnRenamed("crc", "ids_crc32")).drop("key")
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -80,6 +80,23 @@ def test_one_long_line_without_spaces(spark, text):
     check(found, [(0, text), (1, "a b")], 4096)
 
 
+def test_packing_without_ids_and_with_shared_ids(spark):
+    texts = [f"w{n} " * (n % 7 + 3) for n in range(40)]
+    large = 2**60 + 1
+    ids = [None if n % 2 else large for n in range(40)]
+    docs = spark.createDataFrame(list(zip(ids, texts, strict=True)), "doc_id long, text string")
+    found = packing.packed(docs, tokens.specification("word_bpe_49k.json"), 16).collect()
+    want = [[*library("word_bpe_49k.json").encode(t, add_special_tokens=False).ids, 2] for t in texts]
+    for doc_id in (None, large):
+        own = [w for i, w in zip(ids, want, strict=True) if i == doc_id]
+        rows = [r for r in found if r.doc_id == doc_id]
+        assert sum(r.length for r in rows) == sum(map(len, own))
+        crcs = {(len(w), r.start, r.length, zlib.crc32(np.array(w[r.start : r.start + r.length], "<u4").tobytes())) for r in rows for w in own}
+        assert all((r.doc_tokens, r.start, r.length, r.ids_crc32) in crcs for r in rows)
+    places = sorted((r.sequence_id, r.offset, r.length) for r in found)
+    assert all(b[1] == (a[1] + a[2] if a[0] == b[0] else 0) for a, b in zip(places, places[1:], strict=False))
+
+
 def test_packing_repeated_rows_and_none(spark):
     docs = spark.createDataFrame([(1, "a b c")] * 3, "doc_id long, text string")
     found = packing.packed(docs, tokens.specification("word_bpe_49k.json"), 8).collect()
