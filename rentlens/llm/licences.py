@@ -46,17 +46,23 @@ FAMILIES = (
     ("php", "php", "php", "3.0 3.01"),
     ("zpl", "zope public", "zope public", "1.1 2.0 2.1"),
     ("cecill", "cecill", "cecill", "1.0 1.1 2.0 2.1"),
-    ("cc-by", "by", "(?:cc|creative commons) (?:by|attribution)", "1.0 2.0 2.5 3.0 4.0"),
-    ("cc-by-sa", "by", "(?:cc|creative commons) (?:by|attribution) (?:sa|share ?alike)", "1.0 2.0 2.5 3.0 4.0"),
-    ("cc-by-nd", "by", "(?:cc|creative commons) (?:by|attribution) (?:nd|no ?deriv(?:ative)?s)", "1.0 2.0 2.5 3.0 4.0"),
-    ("cc-by-nc", "by", "(?:cc|creative commons) (?:by|attribution) (?:nc|non ?commercial)", "1.0 2.0 2.5 3.0 4.0"),
-    ("cc-by-nc-sa", "by", "(?:cc|creative commons) (?:by|attribution) (?:nc|non ?commercial) (?:sa|share ?alike)", "1.0 2.0 2.5 3.0 4.0"),
-    ("cc-by-nc-nd", "by", "(?:cc|creative commons) (?:by|attribution) (?:nc|non ?commercial) (?:nd|no ?deriv(?:ative)?s)", "1.0 2.0 2.5 3.0 4.0"),
+    *(
+        (f"cc-by{label}", f" {name} ", f"{name} (?:by|attribution){terms}", "1.0 2.0 2.5 3.0 4.0")
+        for label, terms in (
+            ("", ""),
+            ("-sa", " (?:sa|share ?alike)"),
+            ("-nd", " (?:nd|no ?deriv(?:ative)?s)"),
+            ("-nc", " (?:nc|non ?commercial)"),
+            ("-nc-sa", " (?:nc|non ?commercial) (?:sa|share ?alike)"),
+            ("-nc-nd", " (?:nc|non ?commercial) (?:nd|no ?deriv(?:ative)?s)"),
+        )
+        for name in ("cc", "creative commons")
+    ),
 )
 
 #: Other notices: label, keyword, pattern over words, confidence.
 NOTICES = (
-    ("mit", "mit", "(?:the )?(?:mit|expat) licen[cs]e", 0.9),
+    ("mit", "licen", "(?:the )?(?:mit|expat) licen[cs]e", 0.9),
     ("mit", "permission", "permission is hereby granted free of charge to any person obtaining a copy of this software", 1.0),
     ("isc", "isc", "isc licen[cs]e", 0.9),
     ("isc", "permission", "permission to use copy modify and or distribute this software for any purpose", 1.0),
@@ -78,8 +84,6 @@ NOTICES = (
     ("postgresql", "postgresql", "postgresql licen[cs]e", 0.9),
 )
 
-# Any rule or phrase needs one of these.
-_GATE = "licen|gpl|permission|redistribution|public domain|unencumbered|rights reserved|proprietary|cc0|clause|confidential|spdx"
 _NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
@@ -97,6 +101,17 @@ def rules() -> list[tuple[str, str, str, float]]:
     return [*tags, *later, *exact, *NOTICES, *bare]
 
 
+def _gate() -> str:
+    """A pattern over lower-case text that every text with a rule or phrase matches.
+
+    It holds the name that each rule begins with, after any separator and with any between its words.
+    """
+    # Creative Commons names with more terms begin like the one without.
+    names = [name for label, _, name, _ in FAMILIES if not label.startswith("cc-by-")]
+    heads = "|".join(dict.fromkeys(["spdx", *names, *(pattern for _, _, pattern, _ in NOTICES), *PHRASES]))
+    return f"[^0-9a-z](?:{heads.replace(' ?', f'(?:{_NOT_WORD})?').replace(' ', _NOT_WORD)})"
+
+
 def _rule_table() -> Column:
     rows = [
         F.struct(F.lit(n).alias("priority"), F.lit(label).alias("label"), F.lit(keyword).alias("keyword"),
@@ -117,7 +132,7 @@ def detected(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     lowered = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    gated = F.lower("text").rlike(rf"{_GATE}|cc{_NOT_WORD}by")
+    gated = F.concat(F.lit(" "), F.lower("text")).rlike(_gate())
     rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", text.alias("text")).select(
         "row", "doc_id", F.regexp_count("text", F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")).cast("long").alias("n_words"),
         # All words with one space around each, or null where no rule can apply.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from itertools import product
 
 import pytest
 
@@ -51,3 +52,36 @@ def test_longest_signature_wins(spark, text, labels):
     docs = spark.createDataFrame([(1, text)] * 2, "doc_id long, text string")
     assert [r.labels for r in licences.scanned(docs).collect()] == [labels] * 2
     assert len(licences.rules()) > 200
+
+
+def matches(pattern):
+    """Texts that match a rule's pattern: every choice of its innermost groups, optional parts left out or kept."""
+    pattern = pattern.replace("[cs]", "s").replace("[a-z]+", "what").replace(r"\(?", "").replace(r"\)?", "")
+    group = re.search(r"\(\?:([^()]*)\)(\??)", pattern)
+    if group:
+        choices = group[1].split("|")
+        choices = [choices[0], ""] if group[2] else choices
+        return {m for c in choices for m in matches(pattern[: group.start()] + c + pattern[group.end() :])}
+    return {pattern.replace(" ?", " "), pattern.replace(" ?", "")}
+
+
+def test_every_rule_applies_to_a_text_that_holds_nothing_else(spark):
+    cases = []
+    for label, _, pattern, _ in licences.rules():
+        found = sorted(matches(pattern), key=lambda m: (len(m), m))
+        cases += [(label, m.replace(" ", gap)) for m, gap in product({*found[:4], found[-1]}, (" ", "-\n"))]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(cases)], "doc_id long, text string")
+    got = {(r.doc_id, r.label) for r in licences.detected(docs).select("doc_id", "label").collect()}
+    assert [case for i, case in enumerate(cases) if (i, case[0]) not in got] == []
+
+
+@pytest.mark.parametrize("text,labels", [
+    ("Released under Apache 2.0", "apache-2.0"),
+    ("MPL 2.0", "mpl-2.0"),
+    ("Creative Commons Attribution 4.0", "cc-by-4.0"),
+    ("All rights\nreserved", "proprietary"),
+    ("Expat License", "mit"),
+])
+def test_short_notices_are_found(spark, text, labels):
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert [r.labels for r in licences.scanned(docs).collect()] == [labels]
