@@ -197,7 +197,9 @@ def groups(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
 
     rows = texts.mapInArrow(digest, "doc_id long, key long, digest binary, n_bytes long")
     rows = tables.store(rows.withColumn("row", F.monotonically_increasing_id()), "duplicates-rows")
-    repeated = rows.groupBy("key").agg(F.count("*").alias("n"), F.max("n_bytes").alias("n_bytes")).where("n > 1").drop("n")
+    # A key can't be split, so a very frequent one counts as half a bucket.
+    weight = F.least(F.sum("n_bytes"), F.lit(bucket_bytes // 2)).alias("n_bytes")
+    repeated = rows.groupBy("key").agg(F.count("*").alias("n"), weight).where("n > 1").drop("n")
     index = _index(texts, tables.store(repeated, "duplicates-keys"), bucket_bytes)
     found = rows.join(index, "digest", "left")
     kept = F.col("size").isNull() | F.col("doc_id").eqNullSafe(F.col("keep_id"))
