@@ -489,9 +489,8 @@ def labelled_rent_panel(spark: SparkSession, root: str) -> DataFrame:
 
 def neighbourhood_rent_panel(spark: SparkSession, root: str) -> DataFrame:
     """Annual rent of every neighbourhood with its canonical name."""
-    rent = annual_series_all_indicators(spark, root).where(
-        (F.col("indicator_id") == bronze.RENT_INDICATOR) & (F.col("area") == documents.NEIGHBOURHOOD_LEVEL)
-    )
+    panel = indicator_snapshot(spark, root, bronze.RENT_INDICATOR).where(F.col("area") == documents.NEIGHBOURHOOD_LEVEL)
+    rent = silver.annual_series(panel, Landing(spark, root).indicators)
     named = codes.attach_names(rent, code_list_all_levels(spark, root), level_col=None, level=documents.NEIGHBOURHOOD_LEVEL)
     return named.select("sub_area", "name", "year", F.col("value").alias("amount"), "source")
 

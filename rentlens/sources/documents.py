@@ -8,9 +8,8 @@ wrong shape simply reads as NULL. This keeps JSON cells exactly as written
 ``ARRAY<ARRAY<STRING>>`` schema cannot do when rows have the wrong length.
 
 Repeated landings of one fetch are identical, so documents are first reduced
-to one per fetch_id. That single shuffle also spreads the CPU-heavy parsing
-over all shuffle partitions however few files the bodies were landed in;
-after it, parsing and flattening are narrow, per-document steps.
+to one per fetch_id (see :func:`distinct_documents`); after it, parsing and
+flattening are narrow, per-document steps.
 """
 
 from __future__ import annotations
@@ -50,9 +49,46 @@ def cell_text(cell: Column) -> Column:
     return F.when(rewritten & exact, plain).otherwise(text)
 
 
-def distinct_documents(docs: DataFrame) -> DataFrame:
-    """One landed row per fetch_id (repeated landings are identical copies)."""
-    return docs.dropDuplicates(["fetch_id"])
+#: Bits of the map of repeated ids: 64 MB at most, in rows of 4 KB.
+REPEATED_BITS = 1 << 29
+
+
+def fills_the_cores(docs: DataFrame) -> bool:
+    """Whether the landed bodies make at least one full input partition for every core."""
+    spark = docs.sparkSession
+    full = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    size = docs._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size >= full * spark.sparkContext.defaultParallelism
+
+
+def split_by_landings(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Landed rows whose fetch_id landed once, and those of the others, told apart where they are read.
+
+    A scan of the ids alone finds those that landed repeatedly. They are broadcast as a bitmap of
+    bounded size, so a few rows that landed once may share a bit and come with the others.
+    """
+    bit = F.pmod(F.xxhash64("fetch_id"), F.lit(REPEATED_BITS)) + 1
+    bucket, position = F.bitmap_bucket_number(bit), F.bitmap_bit_position(bit)
+    repeated = landing_copies(docs).where(F.col("copies") > 1).groupBy(bucket.alias("bucket"))
+    bitmap = repeated.agg(F.bitmap_construct_agg(position).alias("bitmap"))
+    marked = docs.join(F.broadcast(bitmap), bucket == F.col("bucket"), "left")
+    byte = F.conv(F.hex(F.substring("bitmap", (position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = F.coalesce(F.getbit(byte, (position % 8).cast("int")) == 1, F.lit(False))
+    return marked.where(~is_set).select(*docs.columns), marked.where(is_set).select(*docs.columns)
+
+
+def distinct_documents(docs: DataFrame, in_place: bool | None = None) -> DataFrame:
+    """One landed row per fetch_id (repeated landings are identical copies).
+
+    ``in_place`` leaves bodies where they are read and shuffles only those that landed repeatedly
+    (see :func:`split_by_landings`). By default that is done once the bodies fill the cores. Fewer
+    are all shuffled by id, which costs little and spreads the parsing, as they may lie in a single
+    row group.
+    """
+    if not (fills_the_cores(docs) if in_place is None else in_place):
+        return docs.dropDuplicates(["fetch_id"])
+    once, repeated = split_by_landings(docs)
+    return once.unionByName(repeated.dropDuplicates(["fetch_id"]))
 
 
 def landing_copies(docs: DataFrame) -> DataFrame:
@@ -64,7 +100,7 @@ def landing_copies(docs: DataFrame) -> DataFrame:
 LARGE_TYPE = f"struct<id_ind:string,COD:string,`{CODE_LIST}`:string,{ROWS}:array<string>,{PRICE_DATA}:array<string>>"
 
 
-def parse(docs: DataFrame) -> DataFrame:
+def parse(docs: DataFrame, in_place: bool | None = None) -> DataFrame:
     """Distinct landed documents with the parsed body as ``doc``, or its members as ``members``.
 
     Parsers ignore what follows the first complete value, so the body is parsed as the only
@@ -72,22 +108,31 @@ def parse(docs: DataFrame) -> DataFrame:
     value, blanks aside, leaves both in place.
 
     VARIANT values are limited in size and refuse objects that repeat a key. Such bodies are
-    read with a declared type instead, where the last of repeated keys counts. Both columns
-    are NULL when the body is not one JSON value.
+    read with a declared type instead, where the last of repeated keys counts; one that isn't
+    an object has no members there. Both columns are NULL when the body is not one JSON value.
+
+    ``in_place``: see :func:`distinct_documents`.
     """
     frame = F.concat(F.lit('{"body":['), F.col("body"), F.lit('],"end":true}'))
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    typed = F.from_json(frame, f"struct<body:array<{LARGE_TYPE}>,end:boolean>", strict)
-    framed = distinct_documents(docs).select(
+    framed = distinct_documents(docs, in_place).select(
         "fetch_id", "received_at", "content_type", "body", F.try_parse_json(frame).alias("framed")
-    ).withColumn("typed", F.when(F.col("framed").isNull(), typed))
+    )
+    for name, body in (("typed", LARGE_TYPE), ("list", "array<string>")):
+        declared = F.from_json(frame, f"struct<body:array<{body}>,end:boolean>", strict)
+        framed = framed.withColumn(name, F.when(F.col("framed").isNull(), declared))
     alone = F.try_variant_get("framed", "$.end", "boolean") & F.try_variant_get("framed", "$.body[1]", "variant").isNull()
+
+    def only(name: str) -> Column:
+        return F.when(F.col(f"{name}.end") & (F.size(f"{name}.body") == 1), F.get(f"{name}.body", F.lit(0)))
+
+    no_members = F.from_json(F.lit("{}"), LARGE_TYPE)
     return framed.select(
         "fetch_id",
         "received_at",
         "content_type",
         F.when(alone, F.try_variant_get("framed", "$.body[0]", "variant")).alias("doc"),
-        F.when(F.col("typed.end") & (F.size("typed.body") == 1), F.get("typed.body", F.lit(0))).alias("members"),
+        F.coalesce(only("typed"), F.when(only("list").isNotNull(), no_members)).alias("members"),
     )
 
 
@@ -107,9 +152,11 @@ def classify(parsed: DataFrame) -> DataFrame:
     not kept, so what is stored or shuffled afterwards is plain typed data.
     """
     doc, members = F.col("doc"), F.col("members")
+    # Read once here, as three columns below build on it.
+    parsed = parsed.withColumn("listed", F.coalesce(member(doc, CODE_LIST, "variant"), F.try_parse_json(members[CODE_LIST])))
+    code_list = F.col("listed")
     rows = F.coalesce(member(doc, ROWS, "array<variant>"), F.transform(members[ROWS], F.try_parse_json))
     data = F.coalesce(member(doc, PRICE_DATA, "array<variant>"), F.transform(members[PRICE_DATA], F.try_parse_json))
-    code_list = F.coalesce(member(doc, CODE_LIST, "variant"), F.try_parse_json(members[CODE_LIST]))
     status = (
         F.when(doc.isNull() & members.isNull(), F.lit(STATUS_NOT_JSON))
         .when(rows.isNotNull(), F.lit(STATUS_INDICATOR))

@@ -1,9 +1,10 @@
 """Stored datasets of the bronze, silver and gold layers.
 
-Each dataset is a Parquet directory ``<root>/<layer>/<name>``. Writes replace
-the whole dataset, so a rerun leaves the same tables behind. Spark writes
-through a job commit protocol: a failed or killed write leaves no partial
-dataset visible under the name, and a rerun simply overwrites it.
+Each dataset is a folder ``<root>/<layer>/<name>`` of versions. A write adds a version and
+names it complete last, with one small marker file; readers take the newest complete version.
+So a write that stops halfway leaves the dataset as it was, a job may replace what it reads,
+and queries that began earlier go on with the version they opened. Older versions stay until
+the owner of the storage removes them (:func:`superseded_versions` lists them).
 
 Where a job needs scratch storage it takes it from the session's
 ``spark.checkpoint.dir`` (a shared folder on a cluster), never from a
@@ -18,6 +19,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 LAYERS = ("bronze", "silver", "gold")
+COMPLETE = "complete-"  # a marker's name: this and the version
 
 
 def dataset_path(root: str, layer: str, name: str) -> str:
@@ -26,27 +28,60 @@ def dataset_path(root: str, layer: str, name: str) -> str:
     return f"{root.rstrip('/')}/{layer}/{name}"
 
 
-def read_dataset(spark: SparkSession, root: str, layer: str, name: str) -> DataFrame:
-    """Scan a stored dataset."""
-    return spark.read.parquet(dataset_path(root, layer, name))
+def _file_system(spark: SparkSession, path: str) -> tuple:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def overwrite_dataset(df: DataFrame, root: str, layer: str, name: str, partition_by: list[str] | None = None) -> str:
-    """Replace a stored dataset with ``df`` and return its path."""
-    path = dataset_path(root, layer, name)
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return path
+def complete_versions(spark: SparkSession, folder: str) -> list[str]:
+    """Paths of the complete versions below ``folder``, oldest first."""
+    fs, hpath = _file_system(spark, folder)
+    if not fs.exists(hpath):
+        return []
+    names = sorted(status.getPath().getName() for status in fs.listStatus(hpath))
+    return [f"{folder}/{name.removeprefix(COMPLETE)}" for name in names if name.startswith(COMPLETE)]
+
+
+def current_version(spark: SparkSession, folder: str) -> str | None:
+    """Path of the newest complete version below ``folder``; None before the first."""
+    return next(reversed(complete_versions(spark, folder)), None)
+
+
+def superseded_versions(spark: SparkSession, folder: str) -> list[str]:
+    """Paths of complete versions that a newer one replaced."""
+    return complete_versions(spark, folder)[:-1]
+
 
+def next_version(spark: SparkSession, folder: str) -> str:
+    """An unused path for the version after the current one."""
+    current = current_version(spark, folder)
+    number = int(current.rpartition("/")[2].split("-")[1]) + 1 if current else 1
+    return f"{folder}/version-{number:08d}-{uuid.uuid4().hex[:8]}"
 
-def dataset_exists(spark: SparkSession, path: str) -> bool:
-    """True when a committed Parquet dataset exists at ``path``."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")))
+
+def complete_version(spark: SparkSession, version: str) -> None:
+    """Make a written version the current one."""
+    folder, _, name = version.rpartition("/")
+    fs, marker = _file_system(spark, f"{folder}/{COMPLETE}{name}")
+    fs.create(marker, False).close()
+
+
+def read_dataset(spark: SparkSession, root: str, layer: str, name: str) -> DataFrame:
+    """Scan the current version of a stored dataset."""
+    folder = dataset_path(root, layer, name)
+    version = current_version(spark, folder)
+    if version is None:
+        raise FileNotFoundError(f"no complete dataset in {folder}")
+    return spark.read.parquet(version)
+
+
+def overwrite_dataset(df: DataFrame, root: str, layer: str, name: str, partition_by: list[str] | None = None) -> str:
+    """Replace a stored dataset with ``df``, which may read the dataset itself; returns the new version's path."""
+    spark = df.sparkSession
+    version = next_version(spark, dataset_path(root, layer, name))
+    df.write.parquet(version, partitionBy=partition_by)
+    complete_version(spark, version)
+    return version
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -56,9 +91,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     marker; their partitions only appear once committed, so existence of the
     folder is the test for them.
     """
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _file_system(spark, path)
     return bool(fs.exists(hpath))
 
 

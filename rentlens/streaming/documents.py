@@ -51,7 +51,7 @@ class DocumentIngest:
         earlier = self._earlier_ids(batch_id)
         if earlier is not None:
             batch = batch.join(earlier.distinct(), "fetch_id", "left_anti")
-        classified = documents.classify(documents.parse(batch)).checkpoint(eager=True)
+        classified = documents.classify(documents.parse(batch, in_place=False)).checkpoint(eager=True)
         elements = documents.positional_elements(classified)
         self._write(documents.panel_rows(elements), "panel", batch_id)
         self._write(documents.malformed_rows(elements), "quarantine_rows", batch_id)

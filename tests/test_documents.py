@@ -166,3 +166,28 @@ def test_repeated_keys_and_very_large_bodies_are_read(spark):
     large = spark.range(1).select(F.col("id").alias("fetch_id"), F.lit(None).cast("timestamp").alias("received_at"),
                                   F.lit("application/json").alias("content_type"), body.alias("body"))
     assert documents.classify(documents.parse(large)).select("status", "rows").collect() == [("indicator", [["104", "1", "2020", "-1", "7"]])]
+
+
+def test_an_array_that_repeats_keys_is_json_of_another_kind(spark):
+    # Made-up bodies: arrays of objects, with and without a repeated key, and one cut short.
+    bodies = ['[{"a":1,"a":2}]', '[{"a":1}]', '[{"a":1,"a":2}', '[{"a":1,"a":2}],[]']
+    docs = landed(spark, [(i, "application/json", b) for i, b in enumerate(bodies)])
+    found = {r.fetch_id: r.status for r in documents.classify(documents.parse(docs)).collect()}
+    assert found == {0: "other", 1: "other", 2: "not_json", 3: "not_json"}
+
+
+def test_only_bodies_that_landed_repeatedly_are_shuffled(spark, tmp_path):
+    # Made-up bodies: every seventh fetch landed three times, and one has no id.
+    rows = spark.range(500).select(F.col("id").alias("fetch_id"), F.lit(None).cast("timestamp").alias("received_at"),
+                                   F.lit("application/json").alias("content_type"), F.concat(F.lit("text "), F.col("id")).alias("body"))
+    more = rows.where("fetch_id % 7 = 0")
+    unnamed = rows.limit(1).withColumn("fetch_id", F.lit(None).cast("long"))
+    rows.unionByName(more).unionByName(more).unionByName(unnamed).write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    found = documents.distinct_documents(docs, in_place=True)
+    want = sorted(map(repr, documents.distinct_documents(docs, in_place=False).collect()))
+    assert sorted(map(repr, found.collect())) == want and len(want) == 501
+    once, repeated = documents.split_by_landings(docs)
+    assert repeated.count() == 72 * 3 and repeated.select("fetch_id").distinct().count() == 72
+    plan = once._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "ReadSchema: struct<fetch_id:bigint>" in plan

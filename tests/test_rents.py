@@ -50,9 +50,11 @@ def test_bronze_build_is_repeatable_and_keeps_names(spark, odd, scratch):
     assert names == {tuple(r) for r in jobs.bronze_neighborhoods(spark, odd).collect()}
 
 
-def test_code_lists_are_parsed_once(spark, small):
+def test_bodies_and_code_lists_are_parsed_once(spark, small):
     plan = jobs.code_list_all_levels(spark, small)._jdf.queryExecution().optimizedPlan().toString().lower()
-    assert plan.count("parsejson") + plan.count("parse_json") == 1
+    of_body = plan.count('parsejson(concat({"body":[')
+    assert of_body == 1
+    assert plan.count("parsejson") - of_body == 1  # the list of a body that only a declared type can read
 
 
 def test_numbers_in_one_spelling(spark):
