@@ -10,8 +10,6 @@ import uuid
 import numpy as np
 from pyarrow import fs
 
-_LOCAL_COPIES: dict[str, str] = {}
-
 
 def _open(path: str) -> tuple[fs.FileSystem, str]:
     if "://" not in path and not path.startswith("file:"):
@@ -32,14 +30,15 @@ def save(path: str, array: np.ndarray) -> None:
 
 
 def load(path: str) -> np.ndarray:
-    """The array at ``path``, mapped from the file itself or, for remote stores, from one copy per worker."""
+    """The array at ``path``, mapped into memory until it is no longer used.
+
+    Files of remote stores are copied for it; the copy has no name and goes with the mapping.
+    """
     system, where = _open(path)
-    if not isinstance(system, fs.LocalFileSystem):
-        if path not in _LOCAL_COPIES:
-            handle, copy = tempfile.mkstemp(suffix=".npy")
-            with os.fdopen(handle, "wb") as out, system.open_input_stream(where) as source:
-                while block := source.read(1 << 24):
-                    out.write(block)
-            _LOCAL_COPIES[path] = copy
-        where = _LOCAL_COPIES[path]
-    return np.load(where, mmap_mode="r")
+    if isinstance(system, fs.LocalFileSystem):
+        return np.load(where, mmap_mode="r")
+    with tempfile.NamedTemporaryFile(suffix=".npy") as copy, system.open_input_stream(where) as source:
+        while block := source.read(1 << 24):
+            copy.write(block)
+        copy.flush()
+        return np.load(copy.name, mmap_mode="r")

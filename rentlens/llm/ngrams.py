@@ -1,17 +1,23 @@
-"""Language-model scores from a word-pair trie in Elias-Fano form.
+"""Language-model scores from an n-gram trie in Elias-Fano form.
 
-The trie has two levels. Level one holds the words, found by their hash: the hash's upper bits
-choose a range of entries and the lower ones are searched within it. Level two holds, for each
-word, the words seen after it; a pair is found by searching the successors of its first word.
-Where each range begins is a rising sequence, kept in Elias-Fano form at about two bits an
-entry. Probabilities are smoothed by absolute discounting and quantised to 16 bits.
+Level n of the trie holds the n-grams of the training texts with their quantised frequencies. An
+n-gram's key joins 32 bits of its context, the words before the last one, with 32 bits of the
+n-gram itself, so keys in order list each context's successors together. Where a context's range
+of successors begins is a rising sequence, kept in Elias-Fano form at about two bits an entry;
+a successor is searched within the range of its context.
 
-Both levels are cut into parts by hash, built by one task each and written to the shared
-folder; scoring tasks map them into memory, so only the pages they touch are read.
+All levels are cut into parts by the hash of the key. Each part holds its share of every context's
+successors, so frequent contexts burden no part more than others, and is built by one task alone
+as one file on the shared folder. Scoring tasks map the parts that their texts need into memory,
+so only the pages they touch are read.
+
+Probabilities are put together when a text is scored: each level's frequencies are smoothed by
+those of the level below.
 """
 
 from __future__ import annotations
 
+from collections import OrderedDict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,16 +30,22 @@ from pyspark.sql import functions as F
 from rentlens.llm import arrays, tables, words
 from rentlens.sources.storage import fresh_root
 
-#: Taken off every pair's count and given to unseen pairs.
-DISCOUNT = 0.75
-#: Steps of one in log10 that a stored probability can take; it reaches down to 10**-16.
+#: Longest n-grams.
+ORDER = 3
+#: Occurrences that the level below counts for, in a context of pairs and of longer n-grams.
+SMOOTHING = 4.0
+#: Steps of one in log10 that a stored frequency can take; it reaches up to 10**16.
 PRECISION = 4000
 #: Bytes of training text for each part of the trie.
-PART_BYTES = 24_000_000
+PART_BYTES = 16_000_000
 #: Entries a counting task gathers before it passes them on.
 GATHERED = 1_500_000
+#: Parts that a worker keeps mapped.
+KEPT = 500
 
 _END = np.uint64(0x5EED0F0E2D0F7E87)  # stands for the end of a text
+_HIGH = np.uint64(0xFFFFFFFF00000000)
+_MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Rising:
@@ -95,89 +107,97 @@ def find(begins: Rising, entries: np.ndarray, context: np.ndarray, wanted: np.nd
     return np.where(found, low, -1)
 
 
-def _quantised(log10: np.ndarray) -> np.ndarray:
-    return np.round(np.clip(-log10, 0, 16) * PRECISION).astype(np.uint16)
+class Level:
+    """Keys of one level within a part, and how often each occurred."""
+
+    TYPES = ("u1", "u8", "i8", "i8", "i8", "u4", "u8")
+
+    def __init__(self, fields: list[np.ndarray]):
+        *begins, buckets, self.entries, self.frequencies = fields
+        self.begins, self.buckets = Rising(*begins), int(buckets[0])
+
+    @staticmethod
+    def fields(keys: np.ndarray, counts: np.ndarray, exact: bool) -> list[np.ndarray]:
+        """What is stored for distinct keys: counts as they are, or packed four to a number on a log scale."""
+        buckets = 1 + len(keys) // 4
+        bucket = Level.bucket(keys, buckets)
+        order = np.lexsort((keys.astype(np.uint32), bucket))
+        begins = Rising.of(np.searchsorted(bucket[order], np.arange(buckets + 1)))
+        counts = counts[order].astype(np.uint64)
+        if not exact:
+            steps = np.round(np.log10(np.maximum(counts, 1)) * PRECISION).astype("<u2")
+            counts = np.append(steps, np.zeros(-len(steps) % 4, "<u2")).view(np.uint64)
+        return [*(getattr(begins, f) for f in Rising.FIELDS), np.array([buckets]), keys[order].astype(np.uint32), counts]
+
+    @staticmethod
+    def bucket(keys: np.ndarray, buckets: int) -> np.ndarray:
+        """The range of successors that holds a key: one or a few neighbouring contexts."""
+        return (keys >> np.uint64(32)).astype(np.int64) * buckets >> 32
+
+    def counts(self, keys: np.ndarray, exact: bool) -> np.ndarray:
+        at = find(self.begins, self.entries, self.bucket(keys, self.buckets), keys.astype(np.uint32))
+        out = np.zeros(len(keys))
+        if exact:
+            out[at >= 0] = self.frequencies[at[at >= 0]]
+        else:
+            out[at >= 0] = 10.0 ** (self.frequencies.view("<u2")[at[at >= 0]] / PRECISION)
+        return out
 
 
 @dataclass
 class Trie:
-    """Where the trie's files are, and the sizes known of its parts."""
+    """Where the trie's parts are, and what is known of all of them."""
 
     root: str
     parts: int
-    buckets: int
-    offsets: np.ndarray | None = None  # number of words in the parts before each part
+    written: np.ndarray | None = None  # for each part whether it has entries
+    vocabulary: int = 0
     total: int = 0
 
     def __post_init__(self) -> None:
-        self._open: dict[str, np.ndarray | Rising] = {}
+        self._open: OrderedDict[int, list[Level]] = OrderedDict()
 
     def __getstate__(self) -> dict:
-        return self.__dict__ | {"_open": {}}
-
-    def __setstate__(self, state: dict) -> None:
-        self.__dict__.update(state)
-
-    @property
-    def vocabulary(self) -> int:
-        return int(self.offsets[-1])
-
-    def write(self, part: int, name: str, value: np.ndarray | Rising) -> None:
-        if isinstance(value, Rising):
-            for field in Rising.FIELDS:
-                arrays.save(f"{self.root}/{part}/{name}-{field}.npy", getattr(value, field))
-        else:
-            arrays.save(f"{self.root}/{part}/{name}.npy", value)
-
-    def read(self, part: int, name: str) -> np.ndarray:
-        return self._kept(f"{self.root}/{part}/{name}.npy")
-
-    def _kept(self, path: str) -> np.ndarray:
-        if path not in self._open:
-            self._open[path] = arrays.load(path)
-        return self._open[path]
-
-    def begins(self, part: int, name: str) -> Rising:
-        return Rising(*(self._kept(f"{self.root}/{part}/{name}-{field}.npy") for field in Rising.FIELDS))
-
-    def part_of(self, hashes: np.ndarray) -> np.ndarray:
-        return (hashes >> np.uint64(32)).astype(np.int64) * self.parts >> 32
-
-    def keys(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Range and entry of a hash within its part."""
-        spread = (hashes * np.uint64(0x9E3779B97F4A7C15)) ^ (hashes >> np.uint64(29))
-        return (spread >> np.uint64(32)).astype(np.int64) * self.buckets >> 32, hashes.astype(np.uint32)
-
-    def lookup(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Number (-1: unknown) and count of each word."""
-        ids, counts = np.full(len(hashes), -1), np.zeros(len(hashes), np.int64)
-        parts = self.part_of(hashes)
-        for part in np.flatnonzero(np.diff(self.offsets) > 0):
-            rows = np.flatnonzero(parts == part)
-            if len(rows):
-                at = find(self.begins(part, "words"), self.read(part, "entries"), *self.keys(hashes[rows]))
-                ids[rows[at >= 0]] = at[at >= 0] + self.offsets[part]
-                counts[rows[at >= 0]] = self.read(part, "counts")[at[at >= 0]]
-        return ids, counts
-
-    def base(self, counts: np.ndarray) -> np.ndarray:
-        """log10 probability of words by add-one smoothing, which knows unseen words too."""
-        return np.log10(counts + 1) - np.log10(self.total + self.vocabulary + 1)
-
-    def after(self, before: np.ndarray, word: np.ndarray, alone: np.ndarray) -> np.ndarray:
-        """log10 probability of known words after known words; ``alone`` is that of the word by itself."""
-        out = alone.copy()
-        parts = np.searchsorted(self.offsets, before, side="right") - 1
-        for part in np.unique(parts[before >= 0]):
-            rows = np.flatnonzero(parts == part)
-            context = before[rows] - self.offsets[part]
-            at = np.full(len(rows), -1)
-            known = word[rows] >= 0
-            at[known] = find(self.begins(part, "pairs"), self.read(part, "successors"), context[known], word[rows][known].astype(np.uint32))
-            out[rows] = np.where(
-                at >= 0, self.read(part, "scores")[np.maximum(at, 0)] / -PRECISION, alone[rows] - self.read(part, "unseen")[context] / PRECISION
-            )
-        return out
+        return self.__dict__ | {"_open": OrderedDict()}
+
+    def write(self, part: int, levels: list[list[np.ndarray]]) -> None:
+        """Store a part as one file: where each field begins, then all fields on borders of 8 bytes."""
+        raw = [np.ascontiguousarray(field).view(np.uint8) for fields in levels for field in fields]
+        begins = 8 * (2 * len(raw)) + np.cumsum([0, *(-(-len(r) // 8) * 8 for r in raw[:-1])])
+        out = np.zeros(int(begins[-1]) + len(raw[-1]), np.uint8)
+        out[: 16 * len(raw)] = np.stack([begins, [len(r) for r in raw]], axis=1).astype(np.int64).ravel().view(np.uint8)
+        for begin, field in zip(begins, raw, strict=True):
+            out[begin : begin + len(field)] = field
+        arrays.save(f"{self.root}/{part}.npy", out)
+
+    def levels(self, part: int) -> list[Level]:
+        """The mapped levels of a part; the part unused for longest is closed for it."""
+        if part not in self._open:
+            if len(self._open) >= KEPT:
+                self._open.popitem(last=False)
+            raw, width = arrays.load(f"{self.root}/{part}.npy"), len(Level.TYPES)
+            places = raw[: 16 * width * ORDER].view(np.int64).reshape(-1, 2).tolist()
+            fields = [raw[a : a + n].view(Level.TYPES[k % width]) for k, (a, n) in enumerate(places)]
+            self._open[part] = [Level(fields[k : k + width]) for k in range(0, len(fields), width)]
+        self._open.move_to_end(part)
+        return self._open[part]
+
+    def part_of(self, keys: np.ndarray) -> np.ndarray:
+        return (keys * _MIX >> np.uint64(32)).astype(np.int64) * self.parts >> 32
+
+    def counts(self, keys: list[np.ndarray]) -> list[np.ndarray]:
+        """How often each level's keys occurred; every part that holds some is visited once."""
+        found = [np.zeros(len(k)) for k in keys]
+        owners = [self.part_of(k) for k in keys]
+        orders = [np.argsort(o, kind="stable") for o in owners]
+        owners = [o[order] for o, order in zip(owners, orders, strict=True)]
+        for part in np.unique(np.concatenate(owners)).tolist():
+            if self.written[part]:
+                for n, level in enumerate(self.levels(part)):
+                    a, b = np.searchsorted(owners[n], [part, part + 1])
+                    rows = orders[n][a:b]
+                    found[n][rows] = level.counts(keys[n][rows], exact=n == 0)
+        return found
 
 
 def tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -187,140 +207,110 @@ def tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes, found.bounds + np.arange(len(found.bounds))
 
 
-def _counted(docs: DataFrame, parts: int, gather) -> DataFrame:
-    """Counts of 64-bit keys, summed within each task and bundled by part.
+def grams(hashes: np.ndarray, bounds: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each level the keys of all n-grams within a text, and the positions of their last words."""
+    out, whole = [(hashes, np.arange(len(hashes)))], hashes
+    within = np.arange(len(hashes)) - np.repeat(bounds[:-1], np.diff(bounds))
+    for n in range(1, ORDER):
+        context = np.concatenate([whole[:1], whole[:-1]])
+        whole = (context * _MIX ^ hashes) * _MIX
+        whole ^= whole >> np.uint64(29)
+        last = np.flatnonzero(within >= n)
+        out.append((((context & _HIGH) | (whole >> np.uint64(32)))[last], last))
+    return out
 
-    ``gather`` gives the keys of a text column, ascending or not, and their parts.
-    """
 
-    def bundle(keys: list[np.ndarray], counts: list[np.ndarray], owners: list[np.ndarray]) -> pa.RecordBatch:
-        key, first, which = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
+def _counted(docs: DataFrame, trie: Trie) -> DataFrame:
+    """Counts of the n-grams of all levels, summed within each task and bundled by part."""
+
+    def bundles(level: int, keys: list[np.ndarray], counts: list[np.ndarray]) -> Iterator[tuple[int, int, bytes, bytes]]:
+        key, which = np.unique(np.concatenate(keys), return_inverse=True)
         n = np.bincount(which, np.concatenate(counts)).astype(np.uint32)
-        owner = np.concatenate(owners)[first]
-        some = np.unique(owner)
-        rows = [(int(p), key[owner == p].tobytes(), n[owner == p].tobytes()) for p in some]
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int32(), pa.binary(), pa.binary()), strict=True)], ["part", "keys", "counts"])
+        owner = trie.part_of(key)
+        order = np.argsort(owner, kind="stable")
+        some, edges = np.unique(owner[order], return_index=True)
+        for part, rows in zip(some.tolist(), np.split(order, edges[1:]), strict=True):
+            yield part, level, key[rows].tobytes(), n[rows].tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts, owners = [], [], []
-        for piece in words.slices(batches):
-            key, owner = gather(piece.column("text"))
-            if len(key):
-                key, first, n = np.unique(key, return_index=True, return_counts=True)
-                keys.append(key), counts.append(n), owners.append(owner[first])
-            if sum(map(len, keys)) > GATHERED:
-                yield bundle(keys, counts, owners)
-                keys, counts, owners = [], [], []
-        if keys:
-            yield bundle(keys, counts, owners)
+        gathered: list[list[tuple[np.ndarray, np.ndarray]]] = [[] for _ in range(ORDER)]
 
-    return docs.select(F.col("text").cast("string")).mapInArrow(run, "part int, keys binary, counts binary").repartition(parts, "part")
+        def passed_on() -> Iterator[pa.RecordBatch]:
+            for level, parts in enumerate(gathered):
+                if parts:
+                    columns = zip(*bundles(level, *map(list, zip(*parts, strict=True))), strict=True)
+                    kinds = (pa.int32(), pa.int32(), pa.binary(), pa.binary())
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], ["part", "level", "keys", "counts"])
+                parts.clear()
 
+        for piece in words.slices(batches):
+            for parts, (keys, _) in zip(gathered, grams(*tokens(piece.column("text"))), strict=True):
+                if len(keys):
+                    parts.append(np.unique(keys, return_counts=True))
+            if sum(len(keys) for parts in gathered for keys, _ in parts) > GATHERED:
+                yield from passed_on()
+        yield from passed_on()
 
-def _summed(group: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    keys = np.frombuffer(b"".join(group["keys"]), np.uint64)
-    key, which = np.unique(keys, return_inverse=True)
-    return key, np.bincount(which, np.frombuffer(b"".join(group["counts"]), np.uint32)).astype(np.int64)
+    found = docs.select(F.col("text").cast("string")).mapInArrow(run, "part int, level int, keys binary, counts binary")
+    return found.repartition(trie.parts, "part")
 
 
 def build(docs: DataFrame) -> Trie:
-    """Count all words and word pairs of the texts and store them as a trie."""
+    """Count all n-grams of the texts and store them as a trie."""
     spark = docs.sparkSession
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = 1 + size // PART_BYTES
-    trie = Trie(fresh_root(spark, "ngrams"), parts, buckets=1 << 17)
-
-    def all_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        hashes, _ = tokens(column)
-        return hashes, trie.part_of(hashes)
-
-    def write_words(group: pd.DataFrame) -> pd.DataFrame:
-        hashes, counts = _summed(group)
-        part = int(group["part"].iloc[0])
-        bucket, entry = trie.keys(hashes)
-        order = np.lexsort((entry, bucket))
-        trie.write(part, "words", Rising.of(np.searchsorted(bucket[order], np.arange(trie.buckets + 1))))
-        trie.write(part, "entries", entry[order])
-        trie.write(part, "counts", counts[order])
-        return pd.DataFrame({"part": [part], "words": [len(hashes)], "total": [int(counts.sum())]})
-
-    known = _counted(docs, parts, all_words).groupBy("part").applyInPandas(write_words, "part int, words long, total long").collect()
-    sizes = np.zeros(parts, np.int64)
-    for r in known:
-        sizes[r.part] = r.words
-    trie.offsets, trie.total = np.concatenate([[0], np.cumsum(sizes)]), sum(r.total for r in known)
-    if trie.vocabulary >= 2**32:
-        raise ValueError("the vocabulary is too large for 32-bit word numbers")
-    words_known = spark.sparkContext.broadcast(trie)
-
-    def all_pairs(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        hashes, bounds = tokens(column)
-        distinct, which = np.unique(hashes, return_inverse=True)
-        ids = words_known.value.lookup(distinct)[0][which]
-        first = np.ones(len(ids), bool)
-        first[1:] = False
-        first[bounds[:-1]] = True
-        second = np.flatnonzero(~first)
-        pairs = ids[second - 1].astype(np.uint64) << np.uint64(32) | ids[second].astype(np.uint64)
-        return pairs, words_known.value.part_of(hashes[second - 1])
-
-    def write_pairs(group: pd.DataFrame) -> pd.DataFrame:
-        trie, part = words_known.value, int(group["part"].iloc[0])
-        pairs, counts = _summed(group)
-        offset, width = trie.offsets[part], trie.offsets[part + 1] - trie.offsets[part]
-        context = (pairs >> np.uint64(32)).astype(np.int64) - offset
-        successor = pairs.astype(np.uint32)
-        seen = np.bincount(context, counts, width)
-        unseen = np.where(seen > 0, DISCOUNT * np.bincount(context, minlength=width) / np.maximum(seen, 1), 1.0)
-        order = np.argsort(successor, kind="stable")  # other parts are then read from front to back
-        owner = np.searchsorted(trie.offsets, successor[order], side="right") - 1
-        alone = np.zeros(len(pairs))
-        for other in np.unique(owner):
-            rows = order[owner == other]
-            alone[rows] = 10 ** trie.base(trie.read(other, "counts")[successor[rows] - trie.offsets[other]])
-        chance = (counts - DISCOUNT) / seen[context] + unseen[context] * alone
-        trie.write(part, "pairs", Rising.of(np.searchsorted(context, np.arange(width + 1))))
-        trie.write(part, "successors", successor)
-        trie.write(part, "scores", _quantised(np.log10(chance)))
-        trie.write(part, "unseen", _quantised(np.log10(unseen)))
-        return pd.DataFrame({"part": [part]})
-
-    written = {r.part for r in _counted(docs, parts, all_pairs).groupBy("part").applyInPandas(write_pairs, "part int").collect()}
-    for part in set(np.flatnonzero(sizes).tolist()) - written:  # words, but nothing after them
-        trie.write(part, "pairs", Rising.of(np.zeros(sizes[part] + 1, np.int64)))
-        trie.write(part, "successors", np.zeros(0, np.uint32))
-        trie.write(part, "scores", np.zeros(1, np.uint16))
-        trie.write(part, "unseen", np.zeros(sizes[part], np.uint16))
+    trie = Trie(fresh_root(spark, "ngrams"), 1 + size // PART_BYTES)
+
+    def write(group: pd.DataFrame) -> pd.DataFrame:
+        part, levels, known = int(group["part"].iloc[0]), [], (0, 0)
+        for level in range(ORDER):
+            rows = group[group["level"] == level]
+            keys, which = np.unique(np.frombuffer(b"".join(rows["keys"]), np.uint64), return_inverse=True)
+            counts = np.bincount(which, np.frombuffer(b"".join(rows["counts"]), np.uint32), len(keys))
+            if level == 0:
+                known = len(keys), int(counts.sum())
+            levels.append(Level.fields(keys, counts, exact=level == 0))
+        trie.write(part, levels)
+        return pd.DataFrame({"part": [part], "words": [known[0]], "total": [known[1]]})
+
+    parts = _counted(docs, trie).groupBy("part").applyInPandas(write, "part int, words long, total long").collect()
+    trie.written = np.zeros(trie.parts, bool)
+    trie.written[[r.part for r in parts]] = True
+    trie.vocabulary, trie.total = sum(r.words for r in parts), sum(r.total for r in parts)
     return trie
 
 
+def _probabilities(trie: Trie, hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every token its count, its probability alone, and that after the words before it."""
+    levels = grams(hashes, bounds)
+    distinct = [np.unique(keys, return_inverse=True) for keys, _ in levels]
+    found = trie.counts([keys for keys, _ in distinct])
+    counts = [np.zeros(len(hashes)) for _ in levels]
+    for own, known, (_, which), (_, last) in zip(counts, found, distinct, levels, strict=True):
+        own[last] = known[which]
+    alone = (counts[0] + 1) / (trie.total + trie.vocabulary + 1)
+    chance = alone.copy()
+    for n, (_, last) in enumerate(levels[1:], start=1):
+        # Every word has one after it, if only the end, so a context occurs as often as all its successors.
+        chance[last] = (counts[n][last] + SMOOTHING * chance[last]) / (counts[n - 1][last - 1] + SMOOTHING)
+    return counts[0], alone, chance
+
+
 def scored(docs: DataFrame, trie: Trie) -> DataFrame:
     """Scores of every whole text: tokens, known tokens, and log10 probabilities.
 
-    ``base_score`` counts words alone with add-one smoothing, ``score`` is that of the word-pair
+    ``base_score`` counts words alone with add-one smoothing, ``score`` is that of the n-gram
     model. Null and empty texts consist of the end token; repeated rows are scored each; an
     empty table gives an empty result; other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(trie)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie = shared.value
         for part in words.slices(batches):
             hashes, bounds = tokens(part.column("text"))
-            distinct, which = np.unique(hashes, return_inverse=True)
-            ids, counts = trie.lookup(distinct)
-            base = trie.base(counts)
-            before = np.full(len(which), -1)
-            before[1:] = ids[which[:-1]]
-            before[bounds[:-1]] = -1  # the first word stands alone
-            pair, back = np.unique(np.stack([before + 1, which]).T @ np.array([len(distinct), 1]), return_inverse=True)
-            context, word = pair // len(distinct) - 1, pair % len(distinct)
-            model = trie.after(context, ids[word], base[word])[back]
-
-            def per_text(values: np.ndarray, bounds=bounds) -> pa.Array:
-                return pa.array(np.add.reduceat(values, bounds[:-1]))
-
-            columns = [pa.array(np.diff(bounds)), per_text((counts[which] > 0).astype(np.int64)), per_text(base[which]), per_text(model)]
+            counts, alone, chance = _probabilities(shared.value, hashes, bounds)
+            known, base, model = (np.add.reduceat(v, bounds[:-1]) for v in ((counts > 0).astype(np.int64), np.log10(alone), np.log10(chance)))
+            columns = [pa.array(c) for c in (np.diff(bounds), known, base, model)]
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), *columns], ["doc_id", "n_tokens", "n_known", "base_score", "score"])
 
     found = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
