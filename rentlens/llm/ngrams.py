@@ -32,8 +32,8 @@ from rentlens.sources.storage import fresh_root
 
 #: Longest n-grams.
 ORDER = 3
-#: Occurrences that the level below counts for, in a context of pairs and of longer n-grams.
-SMOOTHING = 4.0
+#: Occurrences that the level below counts for, after one word and after two.
+SMOOTHING = (300.0, 3.0)
 #: Steps of one in log10 that a stored frequency can take; it reaches up to 10**16.
 PRECISION = 4000
 #: Bytes of training text for each part of the trie.
@@ -292,7 +292,8 @@ def _probabilities(trie: Trie, hashes: np.ndarray, bounds: np.ndarray) -> tuple[
     chance = alone.copy()
     for n, (_, last) in enumerate(levels[1:], start=1):
         # Every word has one after it, if only the end, so a context occurs as often as all its successors.
-        chance[last] = (counts[n][last] + SMOOTHING * chance[last]) / (counts[n - 1][last - 1] + SMOOTHING)
+        smoothing = SMOOTHING[n - 1]
+        chance[last] = (counts[n][last] + smoothing * chance[last]) / (counts[n - 1][last - 1] + smoothing)
     return counts[0], alone, chance
 
 

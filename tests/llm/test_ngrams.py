@@ -42,7 +42,8 @@ def test_scores_match_plain_counts(spark, monkeypatch, part_bytes):
     def chance(gram):
         if len(gram) == 1:
             return (count[gram] + 1) / (seen + vocabulary + 1)
-        return (count[gram] + ngrams.SMOOTHING * chance(gram[1:])) / (count[gram[:-1]] + ngrams.SMOOTHING)
+        smoothing = ngrams.SMOOTHING[len(gram) - 2]
+        return (count[gram] + smoothing * chance(gram[1:])) / (count[gram[:-1]] + smoothing)
 
     everything = [(w,) for (w, *more) in count if not more]
     for context in ((), ("the",), ("the", "cat"), ("the", "unknown")):  # known words and an unknown one share all chances
