@@ -1,8 +1,8 @@
 """Licence detection by ordered signature rules, in Spark expressions alone.
 
 Texts that hold any licence keyword are reduced to their lower-case words; every rule whose own
-keyword occurs is matched against them. Where detections overlap, one inside another is dropped,
-and of two that cross, the one whose rule comes first stays.
+keyword occurs is matched against them. A detection inside another is dropped. Those that still
+cross are settled in order of priority: one stays unless it crosses one that stayed before it.
 """
 
 from __future__ import annotations
@@ -22,15 +22,22 @@ PHRASES = {
 
 #: Licences with versions: label, keyword, name as it stands in texts, versions.
 FAMILIES = (
-    ("gpl", "g", "(?:gnu )?(?:general public|gpl)", "1.0 2.0 3.0 2 3"),
-    ("lgpl", "l", "(?:gnu )?(?:(?:lesser|library) general public|lgpl)", "2.0 2.1 3.0 2 3"),
-    ("agpl", "a", "(?:gnu )?(?:affero general public|agpl)", "1.0 3.0 3"),
+    ("gpl", "general public", "(?:gnu )?general public", "1.0 2.0 3.0 2 3"),
+    ("gpl", "gpl", "(?:gnu )?gpl", "1.0 2.0 3.0 2 3"),
+    ("lgpl", "general public", "(?:gnu )?(?:lesser|library) general public", "2.0 2.1 3.0 2 3"),
+    ("lgpl", "lgpl", "(?:gnu )?lgpl", "2.0 2.1 3.0 2 3"),
+    ("agpl", "affero", "(?:gnu )?affero general public", "1.0 3.0 3"),
+    ("agpl", "agpl", "(?:gnu )?agpl", "1.0 3.0 3"),
     ("gfdl", "free documentation", "(?:gnu )?free documentation", "1.1 1.2 1.3"),
     ("apache", "apache", "apache(?: software)?", "1.0 1.1 2.0 2"),
-    ("mpl", "m", "(?:mozilla public|mpl)", "1.0 1.1 2.0"),
-    ("epl", "e", "(?:eclipse public|epl)", "1.0 2.0"),
-    ("eupl", "eu", "(?:european union public|eupl)", "1.0 1.1 1.2"),
-    ("cddl", "c", "(?:common development and distribution|cddl)", "1.0 1.1"),
+    ("mpl", "mozilla", "mozilla public", "1.0 1.1 2.0"),
+    ("mpl", "mpl", "mpl", "1.0 1.1 2.0"),
+    ("epl", "eclipse", "eclipse public", "1.0 2.0"),
+    ("epl", "epl", "epl", "1.0 2.0"),
+    ("eupl", "european union", "european union public", "1.0 1.1 1.2"),
+    ("eupl", "eupl", "eupl", "1.0 1.1 1.2"),
+    ("cddl", "common development", "common development and distribution", "1.0 1.1"),
+    ("cddl", "cddl", "cddl", "1.0 1.1"),
     ("cpl", "common public", "common public", "1.0"),
     ("artistic", "artistic", "artistic", "1.0 2.0"),
     ("bsl", "boost software", "boost software", "1.0"),
@@ -82,8 +89,30 @@ NOTICES = (
     ("openssl", "openssl", "openssl licen[cs]e", 0.9),
     ("vim", "vim", "vim licen[cs]e", 0.9),
     ("postgresql", "postgresql", "postgresql licen[cs]e", 0.9),
+    ("apache-2.0", "apache org", "apache org licenses license 2 0", 1.0),
+    ("apache-2.0", "contributor", "under one or more contributor licen[cs]e agreements", 0.7),
+    ("gpl-2-or-later", "version 2 of", "either version 2 of the licen[cs]e or at your option any later version", 0.8),
+    ("gpl-3-or-later", "version 3 of", "either version 3 of the licen[cs]e or at your option any later version", 0.8),
+    ("cc0", "publicdomain", "creativecommons org publicdomain zero 1 0", 1.0),
+    ("public-domain", "publicdomain", "creativecommons org publicdomain mark 1 0", 1.0),
+    ("pddl", "public domain dedication", "public domain dedication and licen[cs]e", 1.0),
+    ("ncsa", "university of illinois", "university of illinois ncsa open source licen[cs]e", 1.0),
+    ("json", "good not evil", "shall be used for good not evil", 1.0),
+    ("hpnd", "historical permission", "historical permission notice and disclaimer", 1.0),
+    ("ijg", "independent jpeg", "independent jpeg group licen[cs]e", 0.9),
+    ("freetype", "freetype", "freetype (?:project )?licen[cs]e", 0.9),
+    ("w3c", "w3c", "w3c software (?:notice and )?licen[cs]e", 0.9),
+    ("sleepycat", "sleepycat", "sleepycat licen[cs]e", 0.9),
+    ("qpl", "q public", "q public licen[cs]e", 0.9),
+    ("elastic", "elastic", "elastic licen[cs]e", 0.9),
+    ("sspl", "server side public", "server side public licen[cs]e", 1.0),
+    ("busl", "business source", "business source licen[cs]e", 1.0),
+    ("commons-clause", "commons clause", "commons clause licen[cs]e condition", 1.0),
+    ("ogl", "open government", "open government licen[cs]e", 0.9),
+    ("rail", "responsible ai", "responsible ai licen[cs]e", 0.9),
 )
 
+_TAG = "spdx licen[cs]e identifier"
 _NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
@@ -96,9 +125,13 @@ def rules() -> list[tuple[str, str, str, float]]:
             full = rf"{name}(?: (?:public |software |source )?licen[cs]e)?(?: international| unported)?(?: version| v)? ?{spaced}"
             later.append((f"{label}-{version}-or-later", keyword, rf"{full} or (?:\(?at your option\)? )?(?:any )?later", 1.0))
             exact.append((f"{label}-{version}", keyword, full, 1.0))
-            tags.append((f"{label}-{version}", "spdx", rf"spdx licen[cs]e identifier {label.replace('-', ' ')} {spaced}", 1.0))
+            tag = rf"{_TAG} {label.replace('-', ' ')} {spaced}"
+            tags += [(f"{label}-{version}-or-later", "spdx", f"{tag} or later", 1.0), (f"{label}-{version}", "spdx", f"{tag}(?: only)?", 1.0)]
+            if label.startswith("cc-by"):
+                tags.append((f"{label}-{version}", "creativecommons", rf"creativecommons org licenses {label[3:].replace('-', ' ')} {spaced}", 1.0))
         bare.append((label, keyword, rf"{name} (?:public |software )?licen[cs]e" if "cc" not in label else name, 0.8))
-    return [*tags, *later, *exact, *NOTICES, *bare]
+    tags += [(label, "spdx", f"{_TAG} {label.replace('-', ' ').replace('.', ' ')}", 1.0) for label, *_ in NOTICES]
+    return [*dict.fromkeys(tags), *later, *exact, *NOTICES, *bare]
 
 
 def _gate() -> str:
@@ -108,7 +141,7 @@ def _gate() -> str:
     """
     # Creative Commons names with more terms begin like the one without.
     names = [name for label, _, name, _ in FAMILIES if not label.startswith("cc-by-")]
-    heads = "|".join(dict.fromkeys(["spdx", *names, *(pattern for _, _, pattern, _ in NOTICES), *PHRASES]))
+    heads = "|".join(dict.fromkeys(["spdx", "creativecommons org licenses", *names, *(pattern for _, _, pattern, _ in NOTICES), *PHRASES]))
     return f"[^0-9a-z](?:{heads.replace(' ?', f'(?:{_NOT_WORD})?').replace(' ', _NOT_WORD)})"
 
 
@@ -125,6 +158,10 @@ def _spaces(text: Column) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))
 
 
+#: What is known of a text beside its detections.
+FACTS = ("doc_id", "n_words", "n_base", "first_word", "last_word", "base")
+
+
 def detected(docs: DataFrame) -> DataFrame:
     """One row per detection of a rule: ``row``, ``doc_id``, facts on phrases, and the detection.
 
@@ -169,13 +206,22 @@ def _applies(rule: Column) -> Column:
 
 
 def resolved(detections: DataFrame) -> DataFrame:
-    """Drop detections inside others, then of two that cross the one of the later rule."""
+    """Detections that stay, as arrays ``kept`` of those that lie close together, with the facts of their row."""
     by_start = Window.partitionBy("row").orderBy("start", F.desc("end"), "priority")
-    covered = F.max("end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
-    outer = detections.withColumn("covered", covered).where("label is null or covered is null or end > covered").drop("covered")
-    crossed = F.coalesce((F.lag("end").over(by_start) > F.col("start")) & (F.lag("priority").over(by_start) < F.col("priority")), F.lit(False))
-    crosses = F.coalesce((F.lead("start").over(by_start) < F.col("end")) & (F.lead("priority").over(by_start) < F.col("priority")), F.lit(False))
-    return outer.withColumn("label", F.when(~(crossed | crosses), F.col("label")))
+    before = F.max("end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    outer = detections.withColumn("before", before).where("label is null or before is null or end > before")
+    # Only neighbours that cross share a cluster, so clusters are short however long the text is.
+    apart = F.coalesce(F.col("start") >= F.col("before"), F.lit(True)).cast("long")
+    clustered = outer.withColumn("cluster", F.sum(apart).over(by_start))
+    found = F.array_sort(F.collect_list(F.struct("priority", "start", "end", "label", "confidence")))
+    clusters = clustered.groupBy("row", "cluster").agg(*(F.first(c).alias(c) for c in FACTS), found.alias("found"))
+
+    def settle(kept: Column, new: Column) -> Column:
+        crosses = F.exists(kept, lambda old: (old.start < new.end) & (new.start < old.end))
+        return F.when(crosses, kept).otherwise(F.array_append(kept, new))
+
+    nothing = F.filter("found", lambda x: F.lit(False))
+    return clusters.select("row", *FACTS, F.aggregate("found", nothing, settle).alias("kept"))
 
 
 def scanned(docs: DataFrame) -> DataFrame:
@@ -187,9 +233,10 @@ def scanned(docs: DataFrame) -> DataFrame:
     an empty result; other columns are ignored.
     """
     rows = resolved(detected(docs))
-    one = [F.first(c).alias(c) for c in ("doc_id", "n_words", "n_base", "first_word", "last_word", "base")]
-    sure = F.max(F.when(F.col("label").isNotNull(), F.col("confidence"))).alias("sure")
-    joined = rows.groupBy("row").agg(*one, F.collect_set("label").alias("more"), sure)
+    labels = F.array_sort(F.array_distinct(F.array_compact(F.col("kept.label"))))
+    more = F.array_distinct(F.flatten(F.collect_set(labels))).alias("more")
+    sure = F.max(F.array_max("kept.confidence")).alias("sure")
+    joined = rows.groupBy("row").agg(*(F.first(c).alias(c) for c in FACTS), more, sure)
     surest = F.greatest(F.coalesce("sure", F.lit(0.0)), F.when(F.col("n_base") > 0, 0.8).otherwise(0.0))
     return joined.select(
         "doc_id", "n_words", "n_base", "first_word", "last_word", F.array_join("base", ",").alias("base_labels"),

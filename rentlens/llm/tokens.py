@@ -3,7 +3,8 @@
 Texts are cut at spaces, where the tokenizers' own patterns never let a token continue,
 and the pieces are told apart by their 64-bit hashes. A counting run first looks a piece up
 in a small broadcast table of frequent pieces, then in the worker's cache; only pieces new to
-the worker are encoded. No piece is ever shuffled.
+the worker are encoded. No piece is ever shuffled: which ones are frequent is learned from a
+sample of the texts, and affects the speed alone.
 """
 
 from __future__ import annotations
@@ -22,8 +23,10 @@ from pyspark.sql import functions as F
 
 from rentlens.llm import tables, words
 
-#: Entries of the broadcast table of frequent pieces, and pieces and token ids a worker remembers.
+#: Entries of the broadcast table of frequent pieces, and the texts they are learned from.
 FREQUENT = 1 << 15
+SAMPLE_ROWS = 5_000
+#: Pieces and token ids a worker remembers.
 REMEMBERED = 1 << 22
 REMEMBERED_IDS = 1 << 25
 
@@ -142,28 +145,27 @@ def uncut(column: pa.Array, special: list[str], spaced: bool) -> np.ndarray:
     return pc.fill_null(pc.match_substring_regex(column, pattern), False).to_numpy(zero_copy_only=False)
 
 
-def frequent_pieces(docs: DataFrame, limit: int = FREQUENT) -> list[str]:
-    """About the ``limit`` most frequent pieces of all texts.
+def frequent_pieces(docs: DataFrame, limit: int = FREQUENT, rows: int = SAMPLE_ROWS) -> list[str]:
+    """The ``limit`` most frequent pieces in a sample of about ``rows`` texts, without a shuffle.
 
-    Each task counts its own pieces and reports its most frequent ones, so the shuffle is
-    bounded by the number of tasks.
+    Each slice of the sample reports its most frequent short pieces, and the driver adds them up.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in words.slices(batches):
             data, starts, lengths, _ = spaced_pieces(part.column("text"))
+            short = np.flatnonzero(lengths <= 64)
+            starts, lengths = starts[short], lengths[short]
             _, first, n = np.unique(words.xxh64(data, starts, lengths), return_index=True, return_counts=True)
             top = np.argsort(-n, kind="stable")[: limit // 8]
             raw = data.tobytes()
-            pieces = [raw[a : a + m] for a, m in zip(starts[first[top]].tolist(), lengths[first[top]].tolist(), strict=True)]
-            short = [i for i, p in enumerate(pieces) if len(p) <= 64]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([pieces[i].decode() for i in short], pa.string()), pa.array(n[top][short])], ["piece", "n"]
-            )
-
-    counted = docs.select(F.col("text").cast("string")).mapInArrow(count, "piece string, n long")
-    top = counted.groupBy("piece").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "piece").limit(limit)
-    return [r.piece for r in top.select("piece").collect()]
+            pieces = [raw[a : a + m].decode() for a, m in zip(starts[first[top]].tolist(), lengths[first[top]].tolist(), strict=True)]
+            yield pa.RecordBatch.from_arrays([pa.array(pieces, pa.string()), pa.array(n[top], pa.int64())], ["piece", "n"])
+
+    fraction = min(1.0, rows / max(docs.count(), 1))
+    counted = docs.select(F.col("text").cast("string")).sample(fraction, seed=0).mapInArrow(count, "piece string, n long").toArrow()
+    total = counted.group_by("piece").aggregate([("n", "sum")]).sort_by([("n_sum", "descending"), ("piece", "ascending")])
+    return total.column("piece").slice(0, limit).to_pylist()
 
 
 def token_counts(docs: DataFrame, spec: str, max_tokens: int = 512) -> DataFrame:

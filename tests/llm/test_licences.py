@@ -47,6 +47,8 @@ def test_phrases_match_a_plain_search(spark, data_dir):
     ("SPDX-License-Identifier: MPL-2.0", "mpl-2.0"),
     ("3-clause BSD license. All rights reserved", "bsd-3-clause,proprietary"),
     ("GNU Lesser General Public License", "lgpl"),
+    ("SPDX-License-Identifier: CC-BY-SA-4.0", "cc-by,cc-by-sa-4.0"),
+    ("https://creativecommons.org/licenses/by-nc/4.0/", "cc-by-nc-4.0"),
 ])
 def test_longest_signature_wins(spark, text, labels):
     docs = spark.createDataFrame([(1, text)] * 2, "doc_id long, text string")
@@ -54,6 +56,27 @@ def test_longest_signature_wins(spark, text, labels):
     assert len(licences.rules()) > 200
 
 
+@pytest.mark.parametrize("name", ["GPL-2.0-or-later", "LGPL-2.1-or-later", "MIT", "ISC", "Apache-2.0", "BSD-3-Clause", "MPL-2.0", "GPL-3.0-only"])
+def test_identifier_lines_name_their_licence(spark, name):
+    docs = spark.createDataFrame([(1, f"# SPDX-License-Identifier: {name}\nimport os")], "doc_id long, text string")
+    assert [r.labels for r in licences.scanned(docs).collect()] == [name.lower().removesuffix("-only")]
+
+
+def test_only_detections_that_stay_suppress_others(spark):
+    # Made-up detections: each crosses the next. The first beats the second, which then can't drop the third.
+    rows = [(1, 0, 10, 0, "a"), (1, 8, 20, 1, "b"), (1, 18, 30, 2, "c"), (1, 40, 50, 9, "d"), (1, 42, 48, 0, "inside"), (2, None, None, None, None)]
+    found = spark.createDataFrame(rows, "row long, start int, end int, priority int, label string").selectExpr(
+        "*", "1.0D as confidence", "row as doc_id", "0L as n_words", "0L as n_base", "0L as first_word", "0L as last_word", "array('') as base")
+    kept = {}
+    for r in licences.resolved(found).collect():
+        kept.setdefault(r.row, []).extend(k.label for k in r.kept if k.label)
+    assert {row: sorted(labels) for row, labels in kept.items()} == {1: ["a", "c", "d"], 2: []}
+
+
+def test_keywords_tell_something():
+    assert min(len(keyword.strip()) for _, keyword, _, _ in licences.rules()) >= 2
+
+
 def matches(pattern):
     """Texts that match a rule's pattern: every choice of its innermost groups, optional parts left out or kept."""
     pattern = pattern.replace("[cs]", "s").replace("[a-z]+", "what").replace(r"\(?", "").replace(r"\)?", "")
