@@ -1,15 +1,16 @@
 """Finding benchmark items in training texts, also as edited copies.
 
-Every run of up to three words that a text shares with an item is a seed. Runs are so short that
-any copy which scores high enough holds one, however its edits are spread. Around each seed the
-text is aligned with the item by the Smith-Waterman method, which forgives changed, missing and
-added words.
+Runs of up to three words that a text shares with an item are seeds. How often every run occurs is
+counted over the whole corpus, and an item leaves out its commonest ones: stock phrases, which many
+texts and items share, would have them all compared. Runs are so short, and so few are left out,
+that copies keep a seed however their edits are spread. Around each seed the text is aligned with
+the item by the Smith-Waterman method, which forgives changed, missing and added words.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,11 @@ MIN_WORDS = 5
 #: Share of an item's words the alignment must win: a right word counts 1, an edit -1.
 #: At 0.6, four of five words agree.
 MIN_SCORE = 0.6
+#: Share of its runs that an item leaves out at most, and how many times more comparisons than the
+#: item's median run such a run must cause. Items of fewer words keep all runs.
+COMMON_SHARE = 0.25
+COMMON_TIMES = 4
+COMMON_WORDS = 20
 #: Bytes of benchmark text searched for at once, which bounds what is broadcast.
 BLOCK_BYTES = 8_000_000
 
@@ -85,9 +91,30 @@ class Items:
         position = np.concatenate([np.zeros(0, np.int64), *(np.arange(len(r)) for r in runs)])
         return cls(ids, own, sorted({*lengths} - {0}), flat[order], item[order], position[order])
 
+    def rare(self, counts: np.ndarray) -> Items:
+        """These items without their commonest runs; ``counts`` holds the corpus count of each run.
+
+        A copy that keeps over COMMON_SHARE of an item's runs whole always keeps a seed.
+        """
+        _, which, sharing = np.unique(self.runs, return_inverse=True, return_counts=True)
+        cost = counts * sharing[which]
+        order = np.lexsort((-cost, self.item))
+        sizes = np.bincount(self.item, minlength=len(self.texts))
+        begins = np.cumsum(sizes) - sizes
+        owner = self.item[order]
+        rank = np.arange(len(order)) - begins[owner]
+        long = np.array([len(t) >= COMMON_WORDS for t in self.texts], bool)
+        median = cost[order][np.minimum(begins + sizes // 2, max(len(order) - 1, 0))] if len(order) else cost
+        common = long[owner] & (rank < (COMMON_SHARE * sizes).astype(int)[owner]) & (cost[order] > COMMON_TIMES * np.maximum(median, 1)[owner])
+        kept = np.ones(len(order), bool)
+        kept[order[common]] = False
+        return replace(self, runs=self.runs[kept], item=self.item[kept], position=self.position[kept])
+
     def hits(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Word hashes and bounds of the texts; where runs of items stand, and which they are first."""
         hashes, bounds = word_hashes(column)
+        if not len(self.runs):
+            return hashes, bounds, np.zeros(0, np.int64), np.zeros(0, np.int64)
         places, firsts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for length in self.lengths:
             own = run_hashes(hashes, length)
@@ -149,14 +176,32 @@ def _matches(items: Items, column: pa.Array, min_score: float) -> Iterator[tuple
                 yield int(begin[0][row]), int(k), float(score[j] / len(own)), int(inside[row, end[j] - 1] - bounds[begin[0][row]])
 
 
-def _blocks(benchmark: DataFrame, min_score: float) -> Iterator[Items]:
-    """The benchmark in blocks of bounded size."""
+def _run_counts(items: Items, docs: DataFrame) -> np.ndarray:
+    """How often each run of the items occurs in all documents."""
+    seeds = docs.sparkSession.sparkContext.broadcast(items)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(len(seeds.value.runs), np.int64)
+        for part in words.slices(batches):
+            total += np.bincount(seeds.value.hits(part.column("text"))[3], minlength=len(total))
+        found = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["run", "n"])
+
+    counted = docs.select(F.col("text").cast("string")).mapInArrow(count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
+    found, counts = counted.toArrow(), np.zeros(len(items.runs), np.int64)
+    counts[found.column("run").to_numpy()] = found.column("n").to_numpy()
+    return counts[np.searchsorted(items.runs, items.runs)]  # equal runs are counted at the first of them
+
+
+def _blocks(docs: DataFrame, benchmark: DataFrame, min_score: float) -> Iterator[Items]:
+    """The benchmark in blocks of bounded size, with the seeds that are rare in ``docs``."""
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where("item_id is not null")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     count = 1 + size // BLOCK_BYTES
     for block in range(count):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == block).distinct().orderBy("item_id").collect()
-        yield Items.of([r.item_id for r in rows], [r.text for r in rows], min_score)
+        found = Items.of([r.item_id for r in rows], [r.text for r in rows], min_score)
+        yield found.rare(_run_counts(found, docs))
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
@@ -168,7 +213,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = MIN_SCORE) -
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     context, found = docs.sparkSession.sparkContext, None
-    for items in _blocks(benchmark, min_score):
+    for items in _blocks(docs, benchmark, min_score):
         seeds = context.broadcast(items)
 
         def search(batches: Iterator[pa.RecordBatch], seeds=seeds) -> Iterator[pa.RecordBatch]:
@@ -187,10 +232,24 @@ def leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = MIN_SCORE) -
     return found
 
 
-def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item, all columns kept."""
-    leaking = tables.store(leaks(docs, benchmark).select("doc_id").distinct(), "leaks")
-    return docs.join(leaking, "doc_id", "left_anti")
+def without_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
+    """The documents that hold no benchmark item, all columns kept.
+
+    Every row is judged by its own text, so ids may be missing or shared. Null texts and an empty
+    benchmark leave documents alone; of repeated rows all stay or go.
+    """
+    context, left = docs.sparkSession.sparkContext, docs
+    for items in _blocks(docs, benchmark, min_score):
+        seeds = context.broadcast(items)
+
+        def clean(batches: Iterator[pa.RecordBatch], seeds=seeds) -> Iterator[pa.RecordBatch]:
+            for part in words.slices(batches):
+                stays = np.ones(part.num_rows, bool)
+                stays[[row for row, *_ in _matches(seeds.value, part.column("text"), min_score)]] = False
+                yield part.filter(pa.array(stays))
+
+        left = left.mapInArrow(clean, docs.schema)
+    return left
 
 
 def leaked_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -78,3 +78,27 @@ def test_every_text_that_scores_enough_is_found():
         seeds = decontamination.Items.of([1], [" ".join(item)])
         found = decontamination._matches(seeds, pa.array([" ".join(text)]), decontamination.MIN_SCORE)
         assert max((f[2] for f in found), default=0) == (score / size if score >= decontamination.MIN_SCORE * size else 0), text
+
+
+def test_documents_are_judged_by_their_text_not_their_id(spark):
+    item = " ".join(f"w{n}" for n in range(20))
+    rows = [(None, item), (None, "clean text"), (5, f"before {item} after"), (5, "other clean text"), (6, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = decontamination.without_leaks(docs, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=repr) == sorted([rows[1], rows[3], rows[4]], key=repr)
+
+
+@pytest.mark.parametrize("every", [5, 6, 7, 8])
+def test_stock_phrases_are_no_seeds_and_edited_copies_are_still_found(every):
+    opening = "read the passage and choose the best answer".split()
+    items = [opening + [f"i{k}w{n}" for n in range(40)] for k in range(50)]
+    texts = [" ".join(opening)] * 300  # made-up texts that hold the opening alone
+    texts += [" ".join(f"new{n}" if n % every == every - 1 else w for n, w in enumerate(item)) for item in items]
+    seeds = decontamination.Items.of(list(range(50)), [" ".join(i) for i in items])
+    column = pa.array(texts)
+    counts = np.bincount(seeds.hits(column)[3], minlength=len(seeds.runs))[np.searchsorted(seeds.runs, seeds.runs)]
+    rare = seeds.rare(counts)
+    assert len(seeds.runs) - len(rare.runs) == 50 * (len(opening) - 2)
+    assert rare.hits(pa.array(texts[:300]))[2].size == 0
+    found = {(row - 300, item) for row, item, *_ in decontamination._matches(rare, column, decontamination.MIN_SCORE)}
+    assert found == {(k, k) for k in range(50)}
