@@ -64,7 +64,11 @@ def statistics(column: pa.Array) -> np.ndarray:
 
 
 def with_statistics(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and the statistics of every whole text; null texts count as empty."""
+    """``doc_id`` and the statistics of every whole text.
+
+    Null texts count as empty; repeated rows come out each; an empty table gives an empty result;
+    other columns are ignored.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in words.slices(batches):
@@ -159,11 +163,17 @@ def fit(x: np.ndarray, y: np.ndarray, trees: int = 40, depth: int = 3, penalty:
 
 
 def trained(docs: DataFrame, labels: DataFrame, folds: int = 4, held_out: int = 2) -> Rules:
-    """Rules learned from the quality labels outside the held-out fold."""
+    """Rules learned from the quality labels outside the held-out fold.
+
+    Rows of ``labels`` without a text, and null labels, are ignored; repeated ones count once. With
+    labels of one kind, or fewer than 20, all texts get the same score.
+    """
     known = labels.where(F.col("quality").isNotNull() & (tables.fold("doc_id", folds) != held_out))
-    sample = tables.sampled(known.select("doc_id", F.col("quality").cast("double").alias("label")), SAMPLE_ROWS)
-    picked = docs.select("doc_id", "text").join(sample, "doc_id")
-    rows = with_statistics(picked).join(sample, "doc_id").select(*STATISTICS, "label").toPandas().to_numpy(np.float64)
+    known = known.select("doc_id", F.col("quality").cast("double").alias("label"))
+    texts = tables.picked(docs.select("doc_id", "text"), known, SAMPLE_ROWS)
+    # The label stands in for the id, which the rules never see.
+    rows = with_statistics(texts.select(F.col("label").alias("doc_id"), "text")).select(*STATISTICS, "doc_id")
+    rows = rows.toPandas().to_numpy(np.float64).reshape(-1, len(STATISTICS) + 1)
     return fit(rows[:, :-1], rows[:, -1])
 
 

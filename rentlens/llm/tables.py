@@ -31,6 +31,16 @@ def fold(doc_id: str, folds: int) -> F.Column:
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % F.lit(folds)
 
 
-def sampled(ids: DataFrame, rows: int) -> DataFrame:
-    """A fixed sample of at most ``rows`` rows of a table with ``doc_id``, small enough to broadcast."""
-    return F.broadcast(ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
+def sampled(df: DataFrame, rows: int) -> DataFrame:
+    """About ``rows`` random rows of ``df``, or all if it has no more."""
+    count = df.select(F.lit(1)).count()
+    return df.sample(rows / count, seed=0) if count > rows else df
+
+
+def picked(docs: DataFrame, ids: DataFrame, rows: int) -> DataFrame:
+    """About ``rows`` rows of ``docs`` at most whose ``doc_id`` is among ``ids``, with the other columns of ``ids``.
+
+    Ids may repeat on either side, also very often; null ids match nothing.
+    """
+    some = ids.distinct().orderBy(F.xxhash64("doc_id"), *ids.columns).limit(rows)
+    return sampled(docs.join(F.broadcast(some), "doc_id"), rows)

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from rentlens.llm import tables, words
 
 #: Texts the classifier is fitted on, and words it may use.
-POSITIVE_ROWS = 2_000
-UNLABELLED_ROWS = 6_000
+POSITIVE_ROWS = 3_000
+UNLABELLED_ROWS = 9_000
 VOCABULARY = 5_000
 
 
@@ -87,13 +87,10 @@ def fit(docs: DataFrame, positives: DataFrame, prior: float, steps: int = 300) -
     ``prior`` is the share of toxic texts among all. Without any positive text the model
     calls everything clean.
     """
-    positive = tables.sampled(positives.select("doc_id"), POSITIVE_ROWS)
-    unlabelled = tables.sampled(docs.select("doc_id"), UNLABELLED_ROWS)
     texts = docs.select("doc_id", F.col("text").cast("string"))
-    picked = texts.join(positive, "doc_id").withColumn("positive", F.lit(True)).unionByName(
-        texts.join(unlabelled, "doc_id").withColumn("positive", F.lit(False))
-    )
-    bags = _bags(picked)
+    positive = tables.picked(texts, positives.select("doc_id"), POSITIVE_ROWS)
+    unlabelled = tables.sampled(texts, UNLABELLED_ROWS)
+    bags = _bags(positive.withColumn("positive", F.lit(True)).unionByName(unlabelled.withColumn("positive", F.lit(False))))
     positive = bags.positive.to_numpy(bool)
     if not positive.any() or positive.all():
         return Model(np.zeros(0, np.uint64), np.zeros(0), -5.0)
@@ -137,7 +134,11 @@ def _descend(rows: np.ndarray, columns: np.ndarray, width: int, positive: np.nda
 
 
 def scored(docs: DataFrame, model: Model) -> DataFrame:
-    """``doc_id`` and toxicity ``score`` of every whole text; null texts count as empty."""
+    """``doc_id`` and toxicity ``score`` of every whole text.
+
+    Null texts count as empty; repeated rows are scored each; an empty table gives an empty result;
+    other columns are ignored.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,16 +148,25 @@ def scored(docs: DataFrame, model: Model) -> DataFrame:
     return docs.select("doc_id", F.col("text").cast("string")).mapInArrow(run, f"doc_id {dict(docs.dtypes)['doc_id']}, score double")
 
 
-def trained(docs: DataFrame, labels: DataFrame, folds: int = 5, held_out: int = 0) -> Model:
-    """A model from the toxic labels outside the held-out fold; their share serves as prior."""
+def trained(docs: DataFrame, labels: DataFrame, folds: int = 5, held_out: int = 0, prior: float | None = None) -> Model:
+    """A model from the toxic labels outside the held-out fold.
+
+    ``prior`` is the share of toxic texts among all. By default it is taken from the labels, which
+    must then cover clean texts too. Rows of ``labels`` without a text, and null labels, are ignored;
+    repeated ones count once.
+    """
     known = labels.where(F.col("toxic").isNotNull() & (tables.fold("doc_id", folds) != held_out)).select("doc_id", "toxic")
-    prior = known.agg(F.avg((F.col("toxic") == 1).cast("double"))).first()[0] or 0.0
+    if prior is None:
+        prior = known.distinct().agg(F.avg((F.col("toxic") == 1).cast("double"))).first()[0] or 0.0
     train = docs.where(tables.fold("doc_id", folds) != held_out)
     return fit(train, known.where("toxic = 1").select("doc_id").distinct(), prior)
 
 
 def clean(docs: DataFrame, model: Model, threshold: float = 0.5) -> DataFrame:
-    """The documents scored below ``threshold``, all columns kept."""
+    """The documents scored below ``threshold``, all columns kept.
+
+    Null texts count as empty; of repeated rows all stay or go; an empty table gives an empty result.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
