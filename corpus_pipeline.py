@@ -1,7 +1,9 @@
 """Preparing a text corpus for training, stage by stage.
 
 Each stage takes the documents its predecessor kept and is stored before the next one
-begins, so a run that loses executors repeats single tasks only.
+begins, so a run that loses executors repeats single tasks only. In every stage null texts count
+as empty, rows without id or with a shared one are judged by their own text, and an empty table
+stays empty. Repeated rows share their fate but for the near-duplicate stage, which keeps one.
 """
 
 from __future__ import annotations
