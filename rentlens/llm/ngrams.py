@@ -1,7 +1,7 @@
 """Language-model scores from an n-gram trie in Elias-Fano form.
 
 Level n of the trie holds the n-grams of the training texts with their quantised frequencies. An
-n-gram's key joins 32 bits of its context, the words before the last one, with 32 bits of the
+n-gram's key joins 16 bits of its context, the words before the last one, with 32 bits of the
 n-gram itself, so keys in order list each context's successors together. Where a context's range
 of successors begins is a rising sequence, kept in Elias-Fano form at about two bits an entry;
 a successor is searched within the range of its context.
@@ -34,8 +34,9 @@ from rentlens.sources.storage import fresh_root
 ORDER = 3
 #: Occurrences that the level below counts for, after one word and after two.
 SMOOTHING = (300.0, 3.0)
-#: Steps of one in log10 that a stored frequency can take; it reaches up to 10**16.
-PRECISION = 4000
+#: The frequencies that pairs and longer n-grams can have in the trie, told by one byte: exact up
+#: to 40, then in steps of 15 %.
+FREQUENCIES = np.concatenate([np.arange(1, 41), np.geomspace(40, 1e15, 217)[1:]])
 #: Bytes of training text for each part of the trie.
 PART_BYTES = 16_000_000
 #: Entries a counting task gathers before it passes them on.
@@ -110,7 +111,7 @@ def find(begins: Rising, entries: np.ndarray, context: np.ndarray, wanted: np.nd
 class Level:
     """Keys of one level within a part, and how often each occurred."""
 
-    TYPES = ("u1", "u8", "i8", "i8", "i8", "u4", "u8")
+    TYPES = ("u1", "u8", "i8", "i8", "i8", "u4", "u1")
 
     def __init__(self, fields: list[np.ndarray]):
         *begins, buckets, self.entries, self.frequencies = fields
@@ -118,29 +119,28 @@ class Level:
 
     @staticmethod
     def fields(keys: np.ndarray, counts: np.ndarray, exact: bool) -> list[np.ndarray]:
-        """What is stored for distinct keys: counts as they are, or packed four to a number on a log scale."""
+        """What is stored for distinct keys: counts as they are, or the bytes of the nearest FREQUENCIES."""
         buckets = 1 + len(keys) // 4
         bucket = Level.bucket(keys, buckets)
         order = np.lexsort((keys.astype(np.uint32), bucket))
         begins = Rising.of(np.searchsorted(bucket[order], np.arange(buckets + 1)))
         counts = counts[order].astype(np.uint64)
         if not exact:
-            steps = np.round(np.log10(np.maximum(counts, 1)) * PRECISION).astype("<u2")
-            counts = np.append(steps, np.zeros(-len(steps) % 4, "<u2")).view(np.uint64)
+            counts = np.searchsorted((FREQUENCIES[1:] + FREQUENCIES[:-1]) / 2, counts).astype(np.uint8)
         return [*(getattr(begins, f) for f in Rising.FIELDS), np.array([buckets]), keys[order].astype(np.uint32), counts]
 
     @staticmethod
     def bucket(keys: np.ndarray, buckets: int) -> np.ndarray:
         """The range of successors that holds a key: one or a few neighbouring contexts."""
-        return (keys >> np.uint64(32)).astype(np.int64) * buckets >> 32
+        return (keys >> np.uint64(32)).astype(np.int64) * buckets >> 16
 
     def counts(self, keys: np.ndarray, exact: bool) -> np.ndarray:
         at = find(self.begins, self.entries, self.bucket(keys, self.buckets), keys.astype(np.uint32))
         out = np.zeros(len(keys))
         if exact:
-            out[at >= 0] = self.frequencies[at[at >= 0]]
+            out[at >= 0] = self.frequencies.view(np.uint64)[at[at >= 0]]
         else:
-            out[at >= 0] = 10.0 ** (self.frequencies.view("<u2")[at[at >= 0]] / PRECISION)
+            out[at >= 0] = FREQUENCIES[self.frequencies[at[at >= 0]]]
         return out
 
 
@@ -183,6 +183,7 @@ class Trie:
         return self._open[part]
 
     def part_of(self, keys: np.ndarray) -> np.ndarray:
+        """The part of each 64-bit hash; see ``grams``."""
         return (keys * _MIX >> np.uint64(32)).astype(np.int64) * self.parts >> 32
 
     def counts(self, keys: list[np.ndarray]) -> list[np.ndarray]:
@@ -196,7 +197,7 @@ class Trie:
                 for n, level in enumerate(self.levels(part)):
                     a, b = np.searchsorted(owners[n], [part, part + 1])
                     rows = orders[n][a:b]
-                    found[n][rows] = level.counts(keys[n][rows], exact=n == 0)
+                    found[n][rows] = level.counts(short(keys[n][rows]), exact=n == 0)
         return found
 
 
@@ -207,6 +208,26 @@ def tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes, found.bounds + np.arange(len(found.bounds))
 
 
+def short(keys: np.ndarray) -> np.ndarray:
+    """The 48 bits of a key that tell it apart within its part."""
+    return (keys >> np.uint64(48) << np.uint64(32)) | keys & np.uint64(0xFFFFFFFF)
+
+
+def _bytes(values: np.ndarray, width: int) -> bytes:
+    """The low ``width`` bytes of all values, first bytes first, which compresses well."""
+    return values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+
+
+def _values(data: pd.Series, width: int) -> np.ndarray:
+    out = np.zeros((sum(map(len, data)) // width, 8), np.uint8)
+    at = 0
+    for some in data:
+        n = len(some) // width
+        out[at : at + n, :width] = np.frombuffer(some, np.uint8).reshape(width, n).T
+        at += n
+    return out.view("<u8").ravel()
+
+
 def grams(hashes: np.ndarray, bounds: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each level the keys of all n-grams within a text, and the positions of their last words."""
     out, whole = [(hashes, np.arange(len(hashes)))], hashes
@@ -230,7 +251,7 @@ def _counted(docs: DataFrame, trie: Trie) -> DataFrame:
         order = np.argsort(owner, kind="stable")
         some, edges = np.unique(owner[order], return_index=True)
         for part, rows in zip(some.tolist(), np.split(order, edges[1:]), strict=True):
-            yield part, level, key[rows].tobytes(), n[rows].tobytes()
+            yield part, level, _bytes(short(key[rows]), 6), _bytes(n[rows], 4)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gathered: list[list[tuple[np.ndarray, np.ndarray]]] = [[] for _ in range(ORDER)]
@@ -265,8 +286,8 @@ def build(docs: DataFrame) -> Trie:
         part, levels, known = int(group["part"].iloc[0]), [], (0, 0)
         for level in range(ORDER):
             rows = group[group["level"] == level]
-            keys, which = np.unique(np.frombuffer(b"".join(rows["keys"]), np.uint64), return_inverse=True)
-            counts = np.bincount(which, np.frombuffer(b"".join(rows["counts"]), np.uint32), len(keys))
+            keys, which = np.unique(_values(rows["keys"], 6), return_inverse=True)
+            counts = np.bincount(which, _values(rows["counts"], 4), len(keys))
             if level == 0:
                 known = len(keys), int(counts.sum())
             levels.append(Level.fields(keys, counts, exact=level == 0))
@@ -293,7 +314,8 @@ def _probabilities(trie: Trie, hashes: np.ndarray, bounds: np.ndarray) -> tuple[
     for n, (_, last) in enumerate(levels[1:], start=1):
         # Every word has one after it, if only the end, so a context occurs as often as all its successors.
         smoothing = SMOOTHING[n - 1]
-        chance[last] = (counts[n][last] + smoothing * chance[last]) / (counts[n - 1][last - 1] + smoothing)
+        after = (counts[n][last] + smoothing * chance[last]) / (counts[n - 1][last - 1] + smoothing)
+        chance[last] = np.minimum(after, 1.0)  # frequencies are rounded
     return counts[0], alone, chance
 
 

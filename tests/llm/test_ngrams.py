@@ -39,11 +39,17 @@ def test_scores_match_plain_counts(spark, monkeypatch, part_bytes):
         count.update(tuple(own[i : i + n]) for n in (1, 2, 3) for i in range(len(own) - n + 1))
     vocabulary, seen = (f(v for g, v in count.items() if len(g) == 1) for f in (lambda x: len(list(x)), sum))
 
-    def chance(gram):
+    def stored(gram):
+        """The count of a single word, and of others the nearest one that the trie can hold."""
+        if len(gram) == 1 or not count[gram]:
+            return count[gram]
+        return min(ngrams.FREQUENCIES, key=lambda f: abs(f - count[gram]))
+
+    def chance(gram, count=count.__getitem__):
         if len(gram) == 1:
-            return (count[gram] + 1) / (seen + vocabulary + 1)
+            return (count(gram) + 1) / (seen + vocabulary + 1)
         smoothing = ngrams.SMOOTHING[len(gram) - 2]
-        return (count[gram] + smoothing * chance(gram[1:])) / (count[gram[:-1]] + smoothing)
+        return min((count(gram) + smoothing * chance(gram[1:], count)) / (count(gram[:-1]) + smoothing), 1)
 
     everything = [(w,) for (w, *more) in count if not more]
     for context in ((), ("the",), ("the", "cat"), ("the", "unknown")):  # known words and an unknown one share all chances
@@ -55,8 +61,8 @@ def test_scores_match_plain_counts(spark, monkeypatch, part_bytes):
         own = split(TEXTS[r.doc_id])
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum((w,) in count for w in own), seen)
         assert r.base_score == pytest.approx(sum(math.log10(chance((w,))) for w in own))
-        model = sum(math.log10(chance(tuple(own[max(0, i - 2) : i + 1]))) for i in range(len(own)))
-        assert r.score == pytest.approx(model, abs=0.0005 * len(own))
+        model = sum(math.log10(chance(tuple(own[max(0, i - 2) : i + 1]), stored)) for i in range(len(own)))
+        assert r.score == pytest.approx(model)
     empty = docs.limit(0)
     assert ngrams.scored(empty, ngrams.build(empty)).collect() == []
     assert all(r.n_known == 0 for r in ngrams.scored(docs, ngrams.build(empty)).collect())
