@@ -30,9 +30,11 @@ from rentlens.plans import layers
 from rentlens.plans.ledger import merge_documents
 from rentlens.plans.merge import NewestTable, newest_price_months
 from rentlens.plans.ingest import ingest_documents
+from rentlens.plans.withdrawal import withdraw_from_panel
 from rentlens.sources import documents
 from rentlens.sources.landing import Landing
-from rentlens.sources.storage import fresh_root, read_dataset
+from rentlens.sources.storage import fresh_root, read_dataset, shared_scratch
+from rentlens.streaming.answers import maintain_answers
 from rentlens.streaming.cells import CELL_TABLE_COLUMNS, maintain_latest_cells
 from rentlens.streaming.documents import ingest_document_stream
 from rentlens.streaming.monitor import monitor_fetch_stream
@@ -133,6 +135,11 @@ def annual_series_all_indicators(spark: SparkSession, root: str) -> DataFrame:
     return silver.annual_series(current_snapshot(spark, root), land.indicators)
 
 
+def unfinished_year_estimate(spark: SparkSession, root: str) -> DataFrame:
+    """Full-year counts to expect where a series' latest year has only some quarters."""
+    return silver.unfinished_years(current_snapshot(spark, root, F.col("measure") == "quantity"))
+
+
 # ---------------------------------------------------------------- gold
 
 def gold_started_vs_finished(spark: SparkSession, root: str) -> DataFrame:
@@ -188,6 +195,13 @@ def cell_revisions(spark: SparkSession, root: str) -> DataFrame:
     return snapshot.cell_revisions(Landing(spark, root).indicator_rows)
 
 
+def figure_reliability(spark: SparkSession, root: str) -> DataFrame:
+    """How far figures published at each age, by rows or documents, still were from the latest ones."""
+    land = Landing(spark, root)
+    rows = land.indicator_rows.select(*layers.PANEL_COLUMNS)
+    return snapshot.figure_reliability(rows.unionByName(layers.document_panel_rows(land.landed_docs)))
+
+
 def exact_duplicate_rows(spark: SparkSession, root: str) -> DataFrame:
     """Rows repeated verbatim inside one fetch, with copy counts."""
     return snapshot.exact_duplicate_rows(Landing(spark, root).indicator_rows)
@@ -558,6 +572,16 @@ def panel_merge_ledger(spark: SparkSession, root: str, storage: str | None = Non
     return merge_documents(spark, Landing(spark, root), storage or fresh_root(spark, "panel-ledger"))
 
 
+def panel_fetch_withdrawal(spark: SparkSession, root: str, storage: str | None = None,
+                           fetches: DataFrame | None = None) -> DataFrame:
+    """Take ``fetches`` back out of the stored panel; return the cells they had set, before and after.
+
+    By default those are the fetches that the request log doesn't know. ``storage`` is the folder
+    of the panel to go on with; without it a new one is begun.
+    """
+    return withdraw_from_panel(spark, Landing(spark, root), storage or fresh_root(spark, "withdrawal"), fetches)
+
+
 PRICE_MONTH_COLUMNS = ["series", "year", "month", "value", "type", "fetch_id", "fetched_at"]
 
 
@@ -612,6 +636,14 @@ def streaming_fetch_monitor(spark: SparkSession, root: str) -> DataFrame:
     return monitor.report()
 
 
+def streaming_answers(spark: SparkSession, root: str, storage: str | None = None) -> DataFrame:
+    """Stream landed documents into the stored answers to the three questions.
+
+    ``storage`` is the folder of the answers to go on with; without it new ones are begun.
+    """
+    return maintain_answers(Landing(spark, root), storage or fresh_root(spark, "answers-stream")).answers()
+
+
 # ---------------------------------------------------------------- models
 
 def rent_drivers_regression(spark: SparkSession, root: str) -> DataFrame:
@@ -642,6 +674,17 @@ def rent_intervention_effect(spark: SparkSession, root: str) -> DataFrame:
     return rents.intervention_effect(municipal, Landing(spark, root).geographies)
 
 
+def gentrifying_neighbourhoods(spark: SparkSession, root: str) -> DataFrame:
+    """Neighbourhoods whose rents rise faster, or slower, than their municipality's."""
+    trends = rents.neighbourhood_trends(_indicator(spark, root, bronze.RENT_INDICATOR), Landing(spark, root).geographies)
+    level = documents.NEIGHBOURHOOD_LEVEL
+    names = code_list_all_levels(spark, root).where(F.col("level") == level)
+    named = codes.attach_names(trends, names, level_col=None, level=level)
+    return named.select(
+        "sub_area", "name", "municipality", "n_years", "first_year", "last_year", "first_ratio", "last_ratio", "trend"
+    )
+
+
 def geography_clustering(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
     """K-means segments of all municipalities by the shape of their yearly rent changes."""
     municipal = _indicator(spark, root, bronze.RENT_INDICATOR).where(F.col("area") == "105")
@@ -694,6 +737,15 @@ def answers_per_geography(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def answer_changes(spark: SparkSession, root: str) -> DataFrame:
+    """How the landed documents change every geography's answers, and how many figures behind them."""
+    shared_scratch(spark)
+    land = Landing(spark, root)
+    classified = _classified(spark, root).checkpoint()
+    old = layers.answer_series(land.indicator_rows, land.price_records)
+    return gold.answer_changes(old, layers.answer_series(*layers.everything_landed(land, classified)))
+
+
 def housing_shortfall(spark: SparkSession, root: str) -> DataFrame:
     """New households against homes finished per geography and year, with the shortage since 2005."""
     return gold.housing_shortfall(

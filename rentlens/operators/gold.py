@@ -13,6 +13,8 @@ are keyed by geography, so no step runs in a single partition.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -163,6 +165,35 @@ def answers(finished: DataFrame, rent: DataFrame, cpi: DataFrame) -> DataFrame:
     )
 
 
+def changed_years(old: DataFrame, new: DataFrame, measure: str) -> DataFrame:
+    """Per geography, the number of years whose largest ``measure`` differs between two series."""
+    sides = old.select(*GEOGRAPHY, "year", F.col(measure).alias("old")).unionByName(
+        new.select(*GEOGRAPHY, "year", F.col(measure).alias("new")), allowMissingColumns=True
+    )
+    years = sides.where(F.col("year").isNotNull()).groupBy(*GEOGRAPHY, "year").agg(F.max("old").alias("old"), F.max("new").alias("new"))
+    return years.where(~F.col("old").eqNullSafe(F.col("new"))).groupBy(*GEOGRAPHY).agg(F.count(F.lit(1)).alias("years"))
+
+
+def answer_changes(old: tuple[DataFrame, DataFrame, DataFrame], new: tuple[DataFrame, DataFrame, DataFrame]) -> DataFrame:
+    """The answers of every geography before and after, and how many yearly figures behind them moved.
+
+    ``old`` and ``new`` hold homes finished, rents and the consumer index. A geography that only
+    one of them knows has NULL answers on the other side.
+    """
+    parts = [
+        answers(*series).select(*GEOGRAPHY, *(F.col(c).alias(f"{side}_{c}") for c in ("building", "homes_rent_r", "share_above")))
+        for side, series in (("old", old), ("new", new))
+    ]
+    parts.append(changed_years(old[1], new[1], "amount").withColumnRenamed("years", "rents_changed"))
+    parts.append(changed_years(old[0], new[0], "quantity").withColumnRenamed("years", "homes_changed"))
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    answered = [f"{side}_{c}" for c in ("building", "homes_rent_r", "share_above") for side in ("old", "new")]
+    return rows.groupBy(*GEOGRAPHY).agg(
+        *(F.max(c).alias(c) for c in answered),
+        *(F.coalesce(F.max(c), F.lit(0)).alias(c) for c in ("rents_changed", "homes_changed")),
+    )
+
+
 def housing_shortfall(households: DataFrame, finished: DataFrame, first_year: int = FIRST_YEAR) -> DataFrame:
     """New households less homes finished, per year and summed up since ``first_year``."""
     keys = [*GEOGRAPHY, "year"]

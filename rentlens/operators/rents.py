@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from rentlens.functions.keys import null_safe_join
-from rentlens.functions.stats import complete_pairs, pearson
+from rentlens.functions.stats import complete_pairs, ols_slope, pearson
 
 GEOGRAPHY = ["area", "sub_area"]
 
@@ -40,6 +40,26 @@ def factor_screening(annual: DataFrame, indicators: DataFrame, rent_indicator: i
     )
 
 
+def neighbourhood_trends(rents: DataFrame, geographies: DataFrame) -> DataFrame:
+    """How each neighbourhood's rent moves against that of its municipality.
+
+    The ratio of the two rents is taken for every year that has both. ``trend`` is its least-squares
+    slope: above 0 the neighbourhood grows dearer than its municipality. It is NULL for a single year.
+    """
+    parents = geographies.select("sub_area", F.col("parent_sub_area").alias("municipality"))
+    local = rents.where(F.col("area") == "107").select("sub_area", "year", "value").join(parents, "sub_area")
+    municipal = rents.where(F.col("area") == "105").select(F.col("sub_area").alias("municipality"), "year", F.col("value").alias("around"))
+    ratios = local.join(municipal.where("around != 0"), ["municipality", "year"]).withColumn("ratio", F.col("value") / F.col("around"))
+    return ratios.groupBy("sub_area", "municipality").agg(
+        F.count(F.lit(1)).alias("n_years"),
+        F.min("year").alias("first_year"),
+        F.max("year").alias("last_year"),
+        F.min_by("ratio", "year").alias("first_ratio"),
+        F.max_by("ratio", "year").alias("last_ratio"),
+        ols_slope("ratio", "year").alias("trend"),
+    )
+
+
 def intervention_effect(municipal_rents: DataFrame, geographies: DataFrame, pivot: int = 2020, span: int = 3) -> DataFrame:
     """Each municipality's change of mean rent around ``pivot``, beside the others of its region.
 

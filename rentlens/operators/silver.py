@@ -7,10 +7,13 @@ Every geography is handled in the same job; the reference city is one slice.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentlens.functions.parsing import decimal_value, integer_part, is_annual, is_quarter
+from rentlens.functions.parsing import QUARTERS, decimal_value, integer_part, is_annual, is_quarter
 
 GEOGRAPHY = ["area", "sub_area"]
 
@@ -79,6 +82,41 @@ def annual_homes_prefer_published(bronze_homes: DataFrame) -> DataFrame:
     )
 
 
+def unfinished_years(snapshot: DataFrame) -> DataFrame:
+    """The full-year count to expect of every series whose latest year has only some quarters.
+
+    The quarters so far are scaled by the share that the same quarters had in the series' earlier
+    complete years. The latest year is left out when it is complete or has a published annual
+    count. The estimate is NULL without an earlier complete year, or where that share is 0.
+    """
+    series = ["indicator_id", *GEOGRAPHY]
+    typed = snapshot.select(*series, "quarter", integer_part("year").alias("year"), integer_part("value", "bigint").alias("count"))
+    years = typed.where(F.col("year").isNotNull() & F.col("count").isNotNull()).groupBy(*series, "year").agg(
+        *(F.max(F.when(F.col("quarter") == q, F.col("count"))).alias(f"q{q}") for q in QUARTERS),
+        F.coalesce(F.bool_or(is_annual("quarter")), F.lit(False)).alias("published"),
+    )
+    counts = [F.col(f"q{q}") for q in QUARTERS]
+    started = F.coalesce(*counts).isNotNull()
+    complete = reduce(lambda found, c: found & c.isNotNull(), counts, F.lit(True))
+    # A latest year that is kept isn't complete, so every complete year of its series is an earlier one.
+    per_series = years.groupBy(*series).agg(
+        F.max(F.when(started, F.struct("year", *counts, "published"))).alias("latest"),
+        *(F.sum(F.when(complete, c)).alias(f"usual{q}") for q, c in zip(QUARTERS, counts, strict=True)),
+    )
+    latest = per_series.select(*series, "latest.*", *(f"usual{q}" for q in QUARTERS)).where(~F.col("published") & ~complete)
+
+    usual = [F.col(f"usual{q}") for q in QUARTERS]
+    so_far = reduce(add, (F.coalesce(c, F.lit(0)) for c in counts))
+    same_quarters = reduce(add, (F.when(c.isNotNull(), u).otherwise(0) for c, u in zip(counts, usual, strict=True)))
+    all_quarters = reduce(add, usual)
+    present = F.array_compact(F.array(*(F.when(c.isNotNull(), int(q)) for q, c in zip(QUARTERS, counts, strict=True))))
+    shared = latest.select(
+        *series, "year", present.alias("quarters"), so_far.alias("so_far"),
+        F.when(all_quarters != 0, same_quarters / all_quarters).alias("usual_share"),
+    )
+    return shared.withColumn("estimate", F.when(F.col("usual_share") != 0, F.col("so_far") / F.col("usual_share")))
+
+
 def consumer_index(bronze_ci: DataFrame) -> DataFrame:
     """Monthly rates, one per (year, month), from the newest fetch carrying the month.
 

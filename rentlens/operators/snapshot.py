@@ -19,7 +19,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from rentlens.functions.keys import null_safe_condition
-from rentlens.functions.parsing import newest_first_key, utc_midnight, whole_days_between
+from rentlens.functions.parsing import (
+    decimal_value,
+    integer_part,
+    is_annual,
+    is_quarter,
+    newest_first_key,
+    utc_midnight,
+    utc_wall_clock,
+    whole_days_between,
+)
 
 SERIES = ["indicator_id", "area", "sub_area"]
 CELL = ["indicator_id", "area", "sub_area", "year", "quarter"]
@@ -130,6 +139,35 @@ def cell_revisions(rows: DataFrame) -> DataFrame:
     return paired.where(F.col("old_fetch_id").isNotNull() & ~F.col("old_value").eqNullSafe(F.col("new_value")))
 
 
+def figure_reliability(rows: DataFrame) -> DataFrame:
+    """How far figures published at each age still were from the latest ones, per indicator.
+
+    A figure's age is the calendar year (UTC) it was fetched in less the year it is about. Every
+    figure but a cell's newest is compared with that newest one. Cells without a readable year,
+    value or quarter code don't count. Like :func:`cell_revisions`, this shuffles the panel once.
+    """
+    typed = rows.where(is_annual("quarter") | is_quarter("quarter")).select(
+        "fetch_id", "fetched_at", *SERIES, integer_part("year").alias("year"), "quarter", decimal_value("value").alias("value")
+    )
+    known = typed.where(F.col("year").isNotNull() & F.col("value").isNotNull())
+    figures = cell_fetch_values(known.repartition(*CELL))
+    newest_first = Window.partitionBy(*CELL).orderBy(F.col("fetched_at").desc(), F.col("fetch_id").desc())
+    older = figures.select(
+        "indicator_id",
+        (F.year(utc_wall_clock("fetched_at")) - F.col("year")).alias("age"),
+        "value",
+        F.first("value").over(newest_first).alias("final"),
+        F.row_number().over(newest_first).alias("place"),
+    ).where(F.col("place") > 1)
+    revision = F.when(F.col("value") != 0, 100 * (F.col("final") / F.col("value") - 1))
+    return older.groupBy("indicator_id", "age").agg(
+        F.count(F.lit(1)).alias("figures"),
+        F.avg((F.col("value") != F.col("final")).cast("double")).alias("revised_share"),
+        F.avg(revision).alias("mean_revision_pct"),
+        F.avg(F.abs(revision)).alias("mean_abs_revision_pct"),
+    )
+
+
 def exact_duplicate_rows(rows: DataFrame) -> DataFrame:
     """Rows repeated verbatim inside one fetch, with their copy counts."""
     return (

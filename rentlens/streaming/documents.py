@@ -52,11 +52,15 @@ class DocumentIngest:
         if earlier is not None:
             batch = batch.join(earlier.distinct(), "fetch_id", "left_anti")
         classified = documents.classify(documents.parse(batch, in_place=False)).checkpoint(eager=True)
+        self.store(classified, batch_id)
+        self._write(classified.select("fetch_id").distinct(), "ingested", batch_id)
+
+    def store(self, classified: DataFrame, batch_id: int) -> None:
+        """Store what the batch's new documents hold."""
         elements = documents.positional_elements(classified)
         self._write(documents.panel_rows(elements), "panel", batch_id)
         self._write(documents.malformed_rows(elements), "quarantine_rows", batch_id)
         self._write(documents.unreadable_documents(classified), "quarantine_documents", batch_id)
-        self._write(classified.select("fetch_id").distinct(), "ingested", batch_id)
 
     def panel(self) -> DataFrame:
         return self.spark.read.parquet(self.path("panel"))
