@@ -3,6 +3,8 @@
 Every round joins each node to the smallest neighbour it knows, first for its larger
 neighbours, then for its smaller ones. Groups shrink to stars in a logarithmic number
 of rounds; a round only takes minima and joins on a node, so no group is gathered.
+Tables that grow with the edges are merge-joined: stored ones compress so well that Spark
+would take them for small and gather them on the driver to broadcast them.
 """
 
 from __future__ import annotations
@@ -19,10 +21,10 @@ def _stars(edges: DataFrame) -> DataFrame:
     least = both.groupBy("a").agg(F.min("b").alias("least"))
     least = least.select("a", F.least("a", "least").alias("least"))
     large = (
-        both.where(F.col("b") > F.col("a")).join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        both.where(F.col("b") > F.col("a")).join(least.hint("merge"), "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
     ).distinct()
     least = large.groupBy("a").agg(F.min("b").alias("least"))
-    moved = large.join(least, "a").where(F.col("b") != F.col("least"))
+    moved = large.join(least.hint("merge"), "a").where(F.col("b") != F.col("least"))
     return moved.select(F.col("b").alias("a"), F.col("least").alias("b")).unionByName(
         least.select("a", F.col("least").alias("b"))
     ).distinct()

@@ -6,6 +6,9 @@ bits agree in one 32-bit half up to a single bit, so each half is a table key: a
 fingerprint looks up its own half and the halves with one of its set bits cleared (the
 small Hamming ball; the other direction is found from the other side), and every match
 is verified over all 64 bits.
+
+Tables with a row per fingerprint or document are merge-joined. Their stored copies are small
+enough for Spark to broadcast them, but not for the driver to gather and index them.
 """
 
 from __future__ import annotations
@@ -103,7 +106,7 @@ def _dense_links(rows: DataFrame) -> DataFrame:
         (~F.col("cleared") & (F.bit_count("mask") <= 1)).alias("hub"),
     )
     hubs = rows.where("hub").groupBy("side", "half", "centre").agg(F.min("node").alias("b"))
-    return rows.join(hubs, ["side", "half", "centre"]).select(F.col("node").alias("a"), "b").where("a != b").distinct()
+    return rows.join(hubs.hint("merge"), ["side", "half", "centre"]).select(F.col("node").alias("a"), "b").where("a != b").distinct()
 
 
 def links(fps: DataFrame, dense: int = DENSE) -> DataFrame:
@@ -122,7 +125,7 @@ def links(fps: DataFrame, dense: int = DENSE) -> DataFrame:
         home = home.join(crowded, ["side", "half"], "left_anti")
     near = F.bit_count(F.col("fp").bitwiseXOR(F.col("fp_b"))) <= MAX_BITS
     pairs = (
-        probes.join(home, ["side", "half"])
+        probes.join(home.hint("merge"), ["side", "half"])
         .where((F.col("cleared") | (F.col("fp") < F.col("fp_b"))) & near)
         .select(F.col("node").alias("a"), F.col("node_b").alias("b"))
     )
@@ -139,8 +142,8 @@ def groups(docs: DataFrame, shingle: int = 3, dense: int = DENSE) -> DataFrame:
     stored = tables.store(with_fingerprints(docs, shingle), "simhash")
     distinct = tables.store(stored.groupBy("fp").agg(F.min("doc_id").alias("node")), "simhash-distinct")
     merged = components(links(distinct, dense=dense))
-    of_fp = distinct.join(merged, "node", "left").select("fp", F.coalesce("component", "node").alias("component_id"))
-    return stored.join(of_fp, "fp").select("doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
+    of_fp = distinct.join(merged.hint("merge"), "node", "left").select("fp", F.coalesce("component", "node").alias("component_id"))
+    return stored.join(of_fp.hint("merge"), "fp").select("doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
 
 
 def deduplicated(docs: DataFrame, shingle: int = 3) -> DataFrame:

@@ -10,7 +10,8 @@ import pyarrow as pa
 import pytest
 import xxhash
 
-from rentlens.llm import simhash, words
+from rentlens.llm import simhash, tables, words
+from rentlens.llm.components import _stars
 
 TEXTS = [
     "The cat  sat\ton the mat, and THE dog\x0b sat too.",
@@ -92,3 +93,13 @@ def test_repeated_rows_and_missing_ids(spark):
     rows = [(3, "a b c d e", 1), (3, "a b c d e", 1), (4, "A b c d e", 2), (5, "v w x y z", 3), (None, "k l m n o", 4), (6, None, 5), (6, None, 5), (7, "", 6)]
     kept = simhash.deduplicated(spark.createDataFrame(rows, "doc_id long, text string, n long"))
     assert sorted((r.doc_id or 0, r.text, r.n) for r in kept.collect()) == [(0, "k l m n o", 4), (3, "a b c d e", 1), (5, "v w x y z", 3), (6, None, 5)]
+
+
+def test_tables_that_grow_with_the_texts_are_not_broadcast(spark):
+    docs = spark.createDataFrame([(i, f"text number {i} of a few") for i in range(20)], "doc_id long, text string")
+    fps = tables.store(simhash.with_fingerprints(docs).withColumnRenamed("doc_id", "node"), "test-fingerprints")
+    edges = tables.store(spark.createDataFrame([(2, 1), (3, 2)], "a long, b long"), "test-edges")
+    for frame in (simhash.links(fps), simhash.groups(docs), _stars(edges)):
+        plan = frame._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan
+        assert "BroadcastHashJoin" not in plan
