@@ -14,11 +14,11 @@ row per (cell, fetch).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from rentlens.functions.keys import null_safe_condition
+from rentlens.functions.keys import null_safe_condition, null_safe_join
 from rentlens.functions.parsing import (
     decimal_value,
     integer_part,
@@ -35,53 +35,58 @@ CELL = ["indicator_id", "area", "sub_area", "year", "quarter"]
 PANEL_COLUMNS = ["fetch_id", "indicator_id", "area", "sub_area", "year", "quarter", "value", "fetched_at"]
 
 
-def newest_fetch_per_series(rows: DataFrame, series: list[str] = SERIES) -> DataFrame:
-    """One row per series: the id of its newest fetch.
+#: Rows of the table that marks the newest fetches, with 4,096 bits each: 75 MB at most.
+MARK_ROWS = 1 << 17
 
-    Newest means greatest ``fetched_at``, ties to the larger ``fetch_id``.
-    Rows are first reduced to distinct (series, fetch) pairs with a hash
-    aggregate combined map-side; only that small set is ordered by fetch.
-    """
-    fetches = rows.groupBy(*series, "fetch_id").agg(F.max("fetched_at").alias("fetched_at"))
-    return fetches.groupBy(*series).agg(F.max(newest_first_key()).alias("_newest")).select(
-        *series, F.col("_newest.fetch_id").alias("fetch_id")
-    )
 
+def _place(series: list[str]) -> tuple[Column, list[Column]]:
+    """Where a series' fetch is marked: the row, and three of its bits."""
+    key = F.xxhash64(*series, "fetch_id")
+    bits = [F.shiftrightunsigned(key, by).bitwiseAND(4095).cast("int") for by in (0, 12, 24)]
+    return F.pmod(F.shiftrightunsigned(key, 36), F.lit(MARK_ROWS)), bits
 
-def series_join_on(left: DataFrame, right: DataFrame, keys: list[str]):
-    """Join condition on series keys: NULL equals NULL for ``area`` only.
 
-    ``indicator_id``, ``sub_area`` and ``fetch_id`` are never NULL in the
-    landed panel, so plain equality gives the same result and lets Catalyst
-    carry a filter on one side (such as one indicator) over to the other and
-    down into its scan.
-    """
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k]) if k == "area" else left[k] == right[k]
-        cond = c if cond is None else cond & c
-    return cond
+def _marks(fetches: DataFrame, series: list[str]) -> DataFrame:
+    """Rows of 64 words (``marks``) with the bits of all ``fetches`` set."""
+    row, bits = _place(series)
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bit").bitwiseAND(63))
+    words = fetches.select(row.alias("mark_row"), F.explode(F.array(*bits)).alias("bit")).groupBy(
+        "mark_row", F.shiftright("bit", 6).alias("word")
+    ).agg(F.bit_or(mask).alias("set"))
+    of_row = words.groupBy("mark_row").agg(F.map_from_entries(F.collect_list(F.struct("word", "set"))).alias("words"))
+    every = F.transform(F.sequence(F.lit(0), F.lit(63)), lambda i: F.coalesce(F.try_element_at("words", i), F.lit(0).cast("long")))
+    return of_row.select("mark_row", every.alias("marks"))
+
+
+def _marked(rows: DataFrame, marks: DataFrame, series: list[str]) -> DataFrame:
+    """``rows`` of marked fetches, and of the few others whose bits are all set by chance."""
+    row, bits = _place(series)
+    found = rows.join(F.broadcast(marks), row == F.col("mark_row"))
+    for bit in bits:
+        found = found.where(F.getbit(F.get("marks", F.shiftright(bit, 6)), bit.bitwiseAND(63)) == 1)
+    return found.select(*rows.columns)
 
 
 def latest_series_snapshot(rows: DataFrame, series: list[str] = SERIES) -> DataFrame:
     """All rows of each series' newest fetch, repeats kept, columns unchanged.
 
+    Newest means greatest ``fetched_at``, ties to the larger ``fetch_id``.
     Rows of the same series from older fetches are dropped even when they
     carry cells the newest fetch lacks.
 
-    Plan: the winners table has one row per series. Every fetch repeats its
-    extract's full history, so most fetches win no series at all; a first
-    semi join on the (few) winning fetch ids drops their rows before any
-    shuffle of the panel. The exact per-series semi join then runs on what is
-    left. Adaptive execution broadcasts either side once it has measured it
-    small, and otherwise uses a shuffled join with skew splitting.
+    Only the distinct (series, fetch) pairs are shuffled. The panel's rows stay
+    where they are read: a bitmap of bounded size, sent to every task, tells which
+    of them belong to a newest fetch, and the few older fetches that it takes for
+    one by chance are left out by name.
     """
-    keyed = rows.where(F.col("fetch_id").isNotNull() & F.col("indicator_id").isNotNull() & F.col("sub_area").isNotNull())
-    winners = newest_fetch_per_series(keyed, series)
-    winning_fetches = winners.select("fetch_id").distinct()
-    candidates = rows.join(winning_fetches, "fetch_id", "left_semi")
     keys = [*series, "fetch_id"]
-    return candidates.join(winners, on=series_join_on(candidates, winners, keys), how="left_semi")
+    rows = rows.where(F.col("fetch_id").isNotNull() & F.col("indicator_id").isNotNull() & F.col("sub_area").isNotNull())
+    fetches = rows.groupBy(*keys).agg(F.max("fetched_at").alias("fetched_at"))
+    newest = F.max(newest_first_key()).over(Window.partitionBy(*series))
+    fetches = fetches.select(*keys, (newest["fetch_id"] == F.col("fetch_id")).alias("is_newest"))
+    marks = _marks(fetches.where("is_newest"), series)
+    mistaken = _marked(fetches.where("not is_newest"), marks, series).select(*keys)
+    return null_safe_join(_marked(rows, marks, series), F.broadcast(mistaken), keys, "left_anti").select(*rows.columns)
 
 
 def newest_cells(rows: DataFrame, cell: list[str] = CELL) -> DataFrame:

@@ -54,3 +54,12 @@ def test_no_pairing_joins_and_python_only_for_names(spark, small):
         assert "BatchEvalPython" not in text, name
         if name not in NAME_JOBS:
             assert "ArrowEvalPython" not in text, name
+
+
+def test_snapshot_leaves_the_panel_where_it_is_read(spark, small):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if no table were small
+    try:
+        text = plan_text(jobs.latest_series_snapshot(spark, small))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" not in text and "ShuffledHashJoin" not in text

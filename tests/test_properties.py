@@ -66,3 +66,17 @@ def test_panel_as_of_never_loses_cells(spark, odd):
     assert missing.count() == 0
     final = snapshot.panel_as_of(rows, "2100-01-01 00:00:00+00:00")
     assert rows_of(final) == rows_of(snapshot.newest_cells(rows))
+
+
+def test_snapshot_is_exact_where_marks_coincide(spark, monkeypatch):
+    monkeypatch.setattr(snapshot, "MARK_ROWS", 1)  # all fetches share 4,096 bits
+    rows = spark.range(3000).select(
+        F.explode(F.array(*[F.lit(k) for k in (1, 2, 2)])).alias("turn"), F.lit(7).alias("indicator_id"),
+        F.when(F.col("id") % 3 > 0, "105").alias("area"), F.col("id").cast("string").alias("sub_area"), (F.col("id") % 50).alias("n"),
+    ).select(
+        (F.col("turn") * 100 + F.col("n")).alias("fetch_id"), "indicator_id", "area", "sub_area",
+        F.timestamp_seconds(F.when(F.col("n") < 25, F.col("turn")).otherwise(-F.col("turn"))).alias("fetched_at"), "turn",
+    )
+    found = rows_of(snapshot.latest_series_snapshot(rows))
+    assert found == rows_of(rows.where(F.col("turn") == F.when(F.col("fetch_id") % 100 < 25, 2).otherwise(1)))
+    assert len(found) == 4500
