@@ -27,6 +27,8 @@ from rentlens.llm.components import components
 MAX_BITS = 3
 #: Fingerprints under one key up to which all lookups are verified singly.
 DENSE = 512
+#: Ids up to which they are sent to the texts, not the texts shuffled to them.
+BROADCAST_IDS = 500_000
 
 _BITS = [1 << b for b in range(32)]
 
@@ -155,6 +157,8 @@ def deduplicated(docs: DataFrame, shingle: int = 3) -> DataFrame:
     found = groups(docs.select("doc_id", "text"), shingle)
     ids = found.groupBy("doc_id").agg(F.max(F.col("doc_id") == F.col("component_id")).alias("first"), F.count("*").alias("n"))
     ids = tables.store(ids.where("not first or n > 1"), "simhash-copies")
+    if ids.count() > BROADCAST_IDS:
+        ids = ids.hint("merge")
     kept = docs.join(ids, "doc_id", "left_anti")
     repeated = ids.where("first")
     if repeated.isEmpty():

@@ -103,3 +103,12 @@ def test_tables_that_grow_with_the_texts_are_not_broadcast(spark):
         plan = frame._jdf.queryExecution().executedPlan().toString()
         assert "SortMergeJoin" in plan
         assert "BroadcastHashJoin" not in plan
+
+
+def test_many_copies_are_not_broadcast_by_id(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, f"text number {i // 2} of a few") for i in range(20)], "doc_id long, text string")
+    want = sorted(simhash.deduplicated(docs).collect())
+    monkeypatch.setattr(simhash, "BROADCAST_IDS", 0)
+    kept = simhash.deduplicated(docs)
+    assert "BroadcastHashJoin" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert sorted(kept.collect()) == want
