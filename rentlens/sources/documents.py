@@ -208,15 +208,19 @@ def validation_report(classified: DataFrame, copies: DataFrame) -> DataFrame:
 
 
 def positional_elements(classified: DataFrame) -> DataFrame:
-    """Every element of ``valors`` of indicator documents with its position."""
-    ind = classified.where(F.col("status") == STATUS_INDICATOR)
-    exploded = ind.select(
+    """Every element of ``valors`` of indicator documents with its position.
+
+    Only those documents have ``rows``. Neither their status nor the array is filtered on
+    before it is exploded: Spark would move that filter below the parse step, where it reads
+    each body again (see :func:`code_list_entries`).
+    """
+    exploded = classified.select(
         "fetch_id",
         "received_at",
         "indicator_id",
-        F.posexplode("rows").alias("position", "cells"),
+        F.posexplode_outer("rows").alias("position", "cells"),
     )
-    return exploded.select(
+    return exploded.where(F.col("position").isNotNull()).select(
         "fetch_id",
         "received_at",
         "indicator_id",
@@ -260,10 +264,13 @@ def price_records(classified: DataFrame) -> DataFrame:
     Each kept field is read with its declared type, record by record;
     ``Notas`` and the other dropped fields are never read, so their shape
     cannot affect the result, and one odd record does not hide the others.
-    Repeated records inside a document stay.
+    Repeated records inside a document stay. As in :func:`positional_elements`,
+    documents are filtered only after they are exploded.
     """
-    priced = classified.where((F.col("status") == STATUS_PRICE) & F.col("series").isNotNull())
-    exploded = priced.select("fetch_id", "received_at", "series", F.posexplode("records").alias("position", "r"))
+    priced = F.when((F.col("status") == STATUS_PRICE) & F.col("series").isNotNull(), F.col("records"))
+    exploded = classified.select("fetch_id", "received_at", "series", F.posexplode_outer(priced).alias("position", "r")).where(
+        F.col("position").isNotNull()
+    )
     field = {name: F.try_variant_get("r", f"$.{name}", type_name) for name, type_name in PRICE_FIELDS.items()}
     return exploded.select(
         "fetch_id",

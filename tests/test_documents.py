@@ -191,3 +191,11 @@ def test_only_bodies_that_landed_repeatedly_are_shuffled(spark, tmp_path):
     assert repeated.count() == 72 * 3 and repeated.select("fetch_id").distinct().count() == 72
     plan = once._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" not in plan and "ReadSchema: struct<fetch_id:bigint>" in plan
+
+
+def test_bodies_are_not_parsed_again_for_a_filter(spark):
+    classified = documents.classify(documents.parse(sample(spark)))
+    for rows in (documents.panel_rows(documents.positional_elements(classified)), documents.price_records(classified)):
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        assert "json" in plan.lower()
+        assert not [line for line in plan.splitlines() if "Filter" in line and "json" in line.lower()]
