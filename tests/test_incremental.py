@@ -103,3 +103,25 @@ def test_document_merge_is_a_no_op_the_second_time(spark, small, scratch):
     once = rows_of(table.read(), CELL_TABLE_COLUMNS)
     assert table.upsert(document_panel_rows(table.unmerged(docs)).select(*CELL_TABLE_COLUMNS)) == 0
     assert rows_of(table.read(), CELL_TABLE_COLUMNS) == once
+
+
+def test_a_table_merged_once_is_read_as_stored(spark, small, scratch):
+    rows = spark.read.parquet(f"{small}/indicator_rows.parquet").select(*CELL_TABLE_COLUMNS)
+    table = NewestTable(spark, f"{scratch}/panel", snapshot.newest_cells, ledger=False)
+    want = rows_of(snapshot.newest_cells(rows), CELL_TABLE_COLUMNS)
+
+    def regroups():
+        return "Aggregate" in table.read()._jdf.queryExecution().optimizedPlan().toString()
+
+    table.upsert(rows)
+    assert not regroups() and rows_of(table.read(), CELL_TABLE_COLUMNS) == want
+    table.upsert(rows)
+    assert regroups() and rows_of(table.read(), CELL_TABLE_COLUMNS) == want
+
+
+def test_a_table_without_counted_merges_is_resolved(spark, small, scratch):
+    rows = spark.read.parquet(f"{small}/indicator_rows.parquet").select(*CELL_TABLE_COLUMNS)
+    snapshot.newest_cells(rows).write.parquet(f"{scratch}/panel")
+    table = NewestTable(spark, f"{scratch}/panel", snapshot.newest_cells, ledger=False)
+    table.upsert(rows)
+    assert rows_of(table.read(), CELL_TABLE_COLUMNS) == rows_of(snapshot.newest_cells(rows), CELL_TABLE_COLUMNS)
