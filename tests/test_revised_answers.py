@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rentlens import jobs
 from rentlens.operators import gold
-from rentlens.operators.snapshot import CELL, newest_cells
+from rentlens.operators.snapshot import CELL, near_cells, newest_cells
 from rentlens.plans import layers
 from rentlens.plans.merge import NewestTable
 from rentlens.sources.landing import Landing
@@ -111,6 +111,15 @@ def test_withdrawn_fetches_leave_the_panel(spark, odd, scratch):
     assert panel_without(set()) != after
 
 
+def test_near_cells_are_all_rows_of_the_cells_and_few_others(spark, small):
+    rows = Landing(spark, small).indicator_rows.select(*CELL, "value", "fetch_id", "fetched_at")
+    cells = {tuple(r) for r in rows.select(*CELL).distinct().orderBy(*CELL).limit(50).collect()}
+    found = near_cells(rows, spark.createDataFrame(list(cells), rows.select(*CELL).schema)).collect()
+    want = [r for r in rows.collect() if tuple(r)[:5] in cells]
+    assert sorted(map(repr, (r for r in found if tuple(r)[:5] in cells))) == sorted(map(repr, want))
+    assert len(found) < len(want) + 20
+
+
 def test_a_fetch_withdrawn_before_it_lands_hides_nothing(spark, scratch):
     cell = (1660, "105", "1", "2020", "-1")
     columns = "indicator_id int, area string, sub_area string, year string, quarter string, value string, fetch_id bigint, fetched_at timestamp"
