@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentlens.functions.parsing import (
+    QUARTERS,
     has_fraction,
     integer_part,
     is_annual,
@@ -81,20 +82,21 @@ def annual_quarter_conflicts(snapshot: DataFrame, indicators: DataFrame) -> Data
 def quarter_completeness(snapshot: DataFrame, indicators: DataFrame) -> DataFrame:
     """Per quarterly series and year: the quarters present and whether an annual figure exists.
 
-    At most four distinct quarters are gathered per group.
+    Each quarter has a flag of its own: buffers of fixed width let Spark group by hash, not by sorting the panel.
     """
     r = with_catalog(snapshot, indicators).where(F.col("grain") == "quarterly")
     typed = r.select(
         *SERIES,
         integer_part("year").alias("year"),
-        F.when(is_quarter("quarter"), F.col("quarter").cast("int")).alias("q"),
+        "quarter",
         F.coalesce(is_annual("quarter"), F.lit(False)).alias("annual"),
     ).where(F.col("year").isNotNull())
     g = typed.groupBy(*SERIES, "year").agg(
-        F.array_sort(F.collect_set("q")).alias("quarters"),
-        F.max(F.col("annual")).alias("has_annual"),
+        *(F.bool_or(F.col("quarter") == q).alias(f"q{q}") for q in QUARTERS),
+        F.bool_or("annual").alias("has_annual"),
     )
-    return g.select(
+    present = F.array_compact(F.array(*(F.when(F.col(f"q{q}"), int(q)) for q in QUARTERS)))
+    return g.withColumn("quarters", present).select(
         *SERIES,
         "year",
         "quarters",
