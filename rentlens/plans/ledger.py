@@ -14,42 +14,55 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from rentlens.functions.keys import null_safe_join
 from rentlens.functions.parsing import plain_number
-from rentlens.operators.snapshot import CELL, PANEL_COLUMNS, cell_fetch_values, newest_cells
+from rentlens.operators.snapshot import CELL, PANEL_COLUMNS, newest_cells
 from rentlens.plans.layers import document_panel_rows
 from rentlens.plans.merge import NewestTable
 from rentlens.sources.landing import Landing
 from rentlens.sources.storage import path_exists, shared_scratch
 
 
-def merge_report(panel: DataFrame, document_rows: DataFrame) -> DataFrame:
-    """Cells that each document adds, changes, confirms or brings too late.
+def merged_cells(panel: DataFrame, document_rows: DataFrame) -> DataFrame:
+    """What each document does to every cell it brings: ``added``, ``changed``, ``unchanged`` or ``stale``.
 
     ``panel`` holds one row per cell; ``document_rows`` holds the documents' rows, of which the
-    greatest text counts where a document repeats a cell.
+    greatest text counts where a document repeats a cell. ``is_last`` marks the newest document
+    of a cell. Both inputs are shuffled once, together.
     """
-    before = Window.partitionBy(*CELL).orderBy("fetched_at", "fetch_id")
-    entry = F.struct(F.col("fetched_at"), F.col("fetch_id"), F.col("value"))
-    brought = cell_fetch_values(document_rows).withColumn("last", F.lag(entry).over(before))
-    stored = panel.select(*CELL, entry.alias("stored"))
-    met = null_safe_join(brought, stored, CELL, "left")
-    stale = F.struct("stored.fetched_at", "stored.fetch_id") > F.struct("fetched_at", "fetch_id")
-    # The panel then holds the later of the stored value and the last document's.
-    last_wins = F.struct("last.fetched_at", "last.fetch_id") > F.struct("stored.fetched_at", "stored.fetch_id")
-    found = F.when(F.col("stored").isNull() | (F.col("last").isNotNull() & last_wins), F.col("last")).otherwise(F.col("stored"))
-    met = met.withColumn("found", found)
+    columns = [*CELL, "fetched_at", "fetch_id", "value"]
+    rows = panel.select(*columns, F.lit(False).alias("is_document")).unionByName(
+        document_rows.select(*columns, F.lit(True).alias("is_document"))
+    )
+    # Grouped in the order of the window below, so rows are sorted once.
+    fetches = ["fetched_at", "fetch_id", "is_document"]
+    brought = rows.repartition(*CELL[:-1]).groupBy(*CELL, *fetches).agg(F.max("value").alias("value"))
+    cell = Window.partitionBy(*CELL)
+    in_order = cell.orderBy(*fetches)
+    fetch = F.struct("fetched_at", "fetch_id")
+    met = brought.select(
+        *columns,
+        "is_document",
+        # The panel then holds what came just before: its stored value or the last document's.
+        F.lag(F.struct("value")).over(in_order).alias("found"),
+        F.max(F.when(~F.col("is_document"), fetch)).over(cell).alias("stored"),
+        F.max(F.when(F.col("is_document"), fetch)).over(cell).alias("last"),
+    ).where("is_document")
     equal = F.col("value").eqNullSafe(F.col("found.value")) | F.coalesce(
         plain_number("value") == plain_number(F.col("found.value")), F.lit(False)
     )
     outcome = (
-        F.when(F.col("found").isNull(), "added")
-        .when(F.col("stored").isNotNull() & stale, "stale")
+        F.when(F.col("stored") > fetch, "stale")
+        .when(F.col("found").isNull(), "added")
         .when(equal, "unchanged")
         .otherwise("changed")
     )
+    return met.select(*columns, outcome.alias("outcome"), F.col("last").eqNullSafe(fetch).alias("is_last"))
+
+
+def merge_report(merged: DataFrame) -> DataFrame:
+    """Cells that each document adds, changes, confirms or brings too late, from :func:`merged_cells`."""
     counts = [F.count_if(F.col("outcome") == name).alias(name) for name in ("added", "changed", "unchanged", "stale")]
-    return met.withColumn("outcome", outcome).groupBy("fetch_id", "indicator_id", F.col("fetched_at").alias("received_at")).agg(
+    return merged.groupBy("fetch_id", "indicator_id", F.col("fetched_at").alias("received_at")).agg(
         F.count(F.lit(1)).alias("cells"), *counts
     )
 
@@ -65,11 +78,12 @@ def merge_documents(spark: SparkSession, land: Landing, storage: str) -> DataFra
     if not path_exists(spark, table.ledger_path):
         table.upsert(land.indicator_rows.select(*PANEL_COLUMNS))
     landed = table.unmerged(land.landed_docs)
-    rows = document_panel_rows(landed).select(*PANEL_COLUMNS).checkpoint()
-    new = merge_report(table.read(), rows)
+    merged = merged_cells(table.read(), document_panel_rows(landed)).checkpoint()
+    new = merge_report(merged)
     if path_exists(spark, report):
         reported = spark.read.schema(new.schema).parquet(report)
         new = new.join(reported, "fetch_id", "left_anti").select(*new.columns).checkpoint()
     new.write.mode("append").parquet(report)
-    table.upsert(rows, seen=landed)
+    newest = merged.where("is_last").select(*CELL, "value", "fetch_id", "fetched_at")
+    table.upsert(newest, seen=landed, resolved=True)
     return spark.read.schema(new.schema).parquet(report)

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from rentlens import jobs
+from rentlens.operators import snapshot
+from rentlens.plans.layers import document_panel_rows
+from rentlens.plans.ledger import merged_cells
 
 
 def plan_text(df) -> str:
@@ -63,3 +66,15 @@ def test_snapshot_leaves_the_panel_where_it_is_read(spark, small):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "SortMergeJoin" not in text and "ShuffledHashJoin" not in text
+
+
+def test_newest_cells_are_grouped_after_the_shuffle(spark, small):
+    text = plan_text(snapshot.newest_cells(spark.read.parquet(f"{small}/indicator_rows.parquet")))
+    assert text.count("Exchange") == 1 and text.rindex("SortAggregate") < text.index("Exchange")
+
+
+def test_documents_meet_the_panel_in_one_shuffle(spark, small):
+    panel = snapshot.newest_cells(spark.read.parquet(f"{small}/indicator_rows.parquet")).localCheckpoint()
+    rows = document_panel_rows(spark.read.parquet(f"{small}/landed_docs.parquet")).localCheckpoint()
+    text = plan_text(merged_cells(panel, rows))
+    assert text.count("Exchange") == 1 and "Join" not in text
