@@ -20,9 +20,8 @@ from pyspark.sql.window import Window
 
 from rentlens.functions.keys import null_safe_condition, null_safe_join
 from rentlens.functions.parsing import (
-    decimal_value,
-    integer_part,
     is_annual,
+    is_number_text,
     is_quarter,
     newest_first_key,
     utc_midnight,
@@ -162,23 +161,32 @@ def figure_reliability(rows: DataFrame) -> DataFrame:
 
     A figure's age is the calendar year (UTC) it was fetched in less the year it is about. Every
     figure but a cell's newest is compared with that newest one. Cells without a readable year,
-    value or quarter code don't count. Like :func:`cell_revisions`, this shuffles the panel once.
+    value or quarter code don't count. The panel is shuffled and sorted once; rows that repeat a
+    cell within a fetch follow its greatest value there and are passed over.
     """
-    typed = rows.where(is_annual("quarter") | is_quarter("quarter")).select(
-        "fetch_id", "fetched_at", *SERIES, integer_part("year").alias("year"), "quarter", decimal_value("value").alias("value")
-    )
-    known = typed.where(F.col("year").isNotNull() & F.col("value").isNotNull())
-    figures = cell_fetch_values(known.repartition(*CELL))
-    newest_first = Window.partitionBy(*CELL).orderBy(F.col("fetched_at").desc(), F.col("fetch_id").desc())
-    older = figures.select(
+    # The texts are judged before they are cast: a filter on cast columns would parse each of them twice.
+    readable = rows.where((is_annual("quarter") | is_quarter("quarter")) & is_number_text("year") & is_number_text("value"))
+    known = readable.select(
+        "fetch_id",
+        "fetched_at",
+        *SERIES,
+        F.substring_index(F.trim("year"), ".", 1).try_cast("int").alias("year"),
+        "quarter",
+        F.trim("value").try_cast("double").alias("value"),
+    ).where(F.col("year").isNotNull())
+    newest_first = Window.partitionBy(*CELL).orderBy(*(F.col(c).desc() for c in ("fetched_at", "fetch_id", "value")))
+    fetch = F.struct("fetched_at", "fetch_id")
+    older = known.repartition(*CELL[:-1]).select(
         "indicator_id",
-        (F.year(utc_wall_clock("fetched_at")) - F.col("year")).alias("age"),
+        "year",
         "value",
+        fetch.alias("fetch"),
         F.first("value").over(newest_first).alias("final"),
-        F.row_number().over(newest_first).alias("place"),
-    ).where(F.col("place") > 1)
+        F.lag(fetch).over(newest_first).alias("newer"),
+    ).where(F.col("newer").isNotNull() & ~F.col("newer").eqNullSafe(F.col("fetch")))
+    age = F.year(utc_wall_clock("fetch.fetched_at")) - F.col("year")
     revision = F.when(F.col("value") != 0, 100 * (F.col("final") / F.col("value") - 1))
-    return older.groupBy("indicator_id", "age").agg(
+    return older.groupBy("indicator_id", age.alias("age")).agg(
         F.count(F.lit(1)).alias("figures"),
         F.avg((F.col("value") != F.col("final")).cast("double")).alias("revised_share"),
         F.avg(revision).alias("mean_revision_pct"),

@@ -44,7 +44,8 @@ def cell_text(cell: Column) -> Column:
     text = F.try_variant_get(cell, "$", "string")
     # Numbers with an exponent read as 1.5E7 or 1000.0; written out they stay readable to the parsing rules.
     plain = F.regexp_replace(F.try_variant_get(cell, "$", "decimal(38,12)").cast("string"), r"[.]?0+\z", "")
-    rewritten = text.rlike(r"^-?[0-9.]+(E-?[0-9]+)?\z") & (F.schema_of_variant(cell) == "DOUBLE")
+    # The type is asked first: most cells are strings, whose text needs no look then.
+    rewritten = (F.schema_of_variant(cell) == "DOUBLE") & text.rlike(r"^-?[0-9.]+(E-?[0-9]+)?\z")
     exact = plain.try_cast("double") == F.try_variant_get(cell, "$", "double")
     return F.when(rewritten & exact, plain).otherwise(text)
 

@@ -78,3 +78,9 @@ def test_documents_meet_the_panel_in_one_shuffle(spark, small):
     rows = document_panel_rows(spark.read.parquet(f"{small}/landed_docs.parquet")).localCheckpoint()
     text = plan_text(merged_cells(panel, rows))
     assert text.count("Exchange") == 1 and "Join" not in text
+
+
+def test_reliability_sorts_figures_without_grouping_them_first(spark, small):
+    text = plan_text(snapshot.figure_reliability(spark.read.parquet(f"{small}/indicator_rows.parquet")))
+    assert text.count("HashAggregate(") == 2  # both for the report itself
+    assert text.count("Sort [") == 1
