@@ -99,11 +99,13 @@ def unfinished_years(snapshot: DataFrame) -> DataFrame:
     started = F.coalesce(*counts).isNotNull()
     complete = reduce(lambda found, c: found & c.isNotNull(), counts, F.lit(True))
     # A latest year that is kept isn't complete, so every complete year of its series is an earlier one.
-    per_series = years.groupBy(*series).agg(
-        F.max(F.when(started, F.struct("year", *counts, "published"))).alias("latest"),
+    # Single numbers, unlike a struct of the latest year, are grouped without sorting all years first.
+    per_series = years.where(started).groupBy(*series).agg(
+        F.max("year").alias("year"),
+        *(F.max_by(c, "year").alias(c) for c in (*(f"q{q}" for q in QUARTERS), "published")),
         *(F.sum(F.when(complete, c)).alias(f"usual{q}") for q, c in zip(QUARTERS, counts, strict=True)),
     )
-    latest = per_series.select(*series, "latest.*", *(f"usual{q}" for q in QUARTERS)).where(~F.col("published") & ~complete)
+    latest = per_series.where(~F.col("published") & ~complete)
 
     usual = [F.col(f"usual{q}") for q in QUARTERS]
     so_far = reduce(add, (F.coalesce(c, F.lit(0)) for c in counts))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from rentlens import jobs
-from rentlens.operators import snapshot
+from rentlens.operators import silver, snapshot
 from rentlens.plans.layers import document_panel_rows
 from rentlens.plans.ledger import merged_cells
 
@@ -84,3 +84,8 @@ def test_reliability_sorts_figures_without_grouping_them_first(spark, small):
     text = plan_text(snapshot.figure_reliability(spark.read.parquet(f"{small}/indicator_rows.parquet")))
     assert text.count("HashAggregate(") == 2  # both for the report itself
     assert text.count("Sort [") == 1
+
+
+def test_unfinished_years_are_grouped_without_sorting(spark, small):
+    text = plan_text(silver.unfinished_years(spark.read.parquet(f"{small}/indicator_rows.parquet")))
+    assert text.count("HashAggregate(") == 4 and "Sort" not in text
